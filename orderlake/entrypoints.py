@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import churn, intermediate, marts
+from orderlake.operators import checks, lookup, orphans
+from orderlake.plans import churn, history, marts, metrics, nested, quality, reports
 from orderlake.plans.model import RetailModel
 from orderlake.sources.tables import Tables
 
@@ -93,3 +94,138 @@ def metric_churn(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return churn.cohort_retention(model(spark, folder).lines)
+
+
+
+def gross_revenue_range(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.gross_revenue_range(model(spark, folder).mart_revenue_daily)
+
+
+def metric_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.metric_revenue(model(spark, folder).order_lines_enriched, grain="day", by_category=True)
+
+
+def category_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.category_performance(model(spark, folder).mart_order_lines)
+
+
+def inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.inactive_customers(model(spark, folder).customer_activity, 90)
+
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.seller_scorecard(model(spark, folder).lines)
+
+
+def revenue_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.revenue_by_state_month(model(spark, folder).mart_orders)
+
+
+def delivery_performance_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.delivery_performance_monthly(model(spark, folder).mart_order_lines)
+
+
+def revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.revenue_anomalies(model(spark, folder).mart_revenue_daily)
+
+
+def late_arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.late_arrival_monitor(Tables(spark, folder).raw_orders, 2)
+
+
+def entity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.entity_counts(t.raw_orders, t.raw_customers, t.raw_products)
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    m = model(spark, folder)
+    tables = {"raw_orders": m.raw_orders, "raw_customers": m.raw_customers, "raw_products": m.raw_products}
+    tables.update(m.marts())
+    return reports.table_row_counts(tables)
+
+
+def revenue_first_days(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_first_days(model(spark, folder).mart_revenue_daily, 5)
+
+
+def revenue_latest_days(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_latest_days(model(spark, folder).mart_revenue_daily, 10)
+
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_customers(model(spark, folder).mart_customers, 5)
+
+
+def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_categories(metrics.category_performance(model(spark, folder).mart_order_lines), 3)
+
+
+def churn_recent(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.churn_recent(model(spark, folder).churn_monthly_history, 3)
+
+
+def analytics_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.analytics_report(model(spark, folder))
+
+
+def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.batch_audit(t.raw_orders, t.raw_customers, t.raw_products)
+
+
+def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_non_negative(model(spark, folder).mart_revenue_daily)
+
+
+def check_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_bounds(model(spark, folder).churn_monthly_history)
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.duplicate_keys(Tables(spark, folder).raw_orders, ["order_id", "order_item_id"])
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(model(spark, folder).stg_orders)
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    m = model(spark, folder)
+    return quality.check_relationships(m.stg_orders, m.stg_customers, m.stg_products)
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_accepted_values(model(spark, folder).stg_orders)
+
+
+def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quality_suite(model(spark, folder))
+
+
+def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    m = model(spark, folder)
+    return quality.reconcile_revenue(m.stg_orders, m.mart_revenue_daily)
+
+
+def lookup_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    m = model(spark, folder)
+    return lookup.lookup_by_key(Tables(spark, folder).lookup_requests, m.stg_orders, m.stg_customers,
+                                m.stg_products)
+
+
+def page_slice(spark: SparkSession, folder: str) -> DataFrame:
+    return lookup.page_slice(model(spark, folder).stg_customers, page=1, limit=100)
+
+
+def resolve_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    m = model(spark, folder)
+    return orphans.resolve_orphans(m.stg_orders, m.stg_customers, "flag")
+
+
+def unnest_line_items(spark: SparkSession, folder: str) -> DataFrame:
+    return nested.unnest_line_items(Tables(spark, folder).nested_orders, model(spark, folder).stg_products)
+
+
+def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.customer_scd2_history(Tables(spark, folder).raw_customers)
