@@ -9,13 +9,23 @@ or count.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators import checks, lookup, orphans
-from orderlake.plans import churn, history, marts, metrics, nested, quality, reports
-from orderlake.plans.model import RetailModel
+from orderlake.plans import churn, extract, history, incremental, marts, metrics, nested, quality, reports
+from orderlake.plans.model import DEFAULT_AS_OF, RetailModel
+from orderlake.session import scratch_dir
+from orderlake.sources import api, landing
 from orderlake.sources.tables import Tables
 
+# Fixed lineage values for jobs run from the command line, so reruns are comparable.
+BATCH_SOURCE = "api"
+BATCH_ID = "batch-0001"
+BATCH_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
+
 
 def model(spark: SparkSession, folder: str, **params) -> RetailModel:
     """A RetailModel over the raw tables in `folder`."""
@@ -229,3 +239,77 @@ def unnest_line_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.customer_scd2_history(Tables(spark, folder).raw_customers)
+
+
+# ---- ingestion -------------------------------------------------------------
+
+def page_unnest(spark: SparkSession, folder: str) -> DataFrame:
+    return api.page_unnest(Tables(spark, folder).api_pages)
+
+
+def validate_records(spark: SparkSession, folder: str) -> DataFrame:
+    validated = api.validate_records(api.page_unnest(Tables(spark, folder).api_pages))
+    return validated.select("page_id", "record_index", "entity", "is_valid")
+
+
+def _stamped(spark: SparkSession, folder: str) -> DataFrame:
+    validated = api.validate_records(api.page_unnest(Tables(spark, folder).api_pages))
+    return api.stamp_lineage(validated.where("is_valid"), BATCH_SOURCE, BATCH_ID, BATCH_TIME)
+
+
+def stamp_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    return _stamped(spark, folder).select("page_id", "record_index", "_source", "_batch_id", "_ingested_at")
+
+
+def land_json(spark: SparkSession, folder: str, entity: str = "products") -> DataFrame:
+    stamped = _stamped(spark, folder).where(F.col("entity") == entity).checkpoint()
+    root = scratch_dir(spark, "landing")
+    day = BATCH_TIME.date()
+    landed_folder = landing.land_json(stamped, root, entity, day)
+    back = landing.read_back_landed(spark, stamped, landed_folder)
+    return back.select("page_id", "record_index", F.lit(day).alias("ingestion_date"), "line")
+
+
+def land_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    back = landing.land_parquet(Tables(spark, folder).raw_orders, scratch_dir(spark, "parquet"))
+    return back.select("order_id", "order_item_id", "order_status", "price_cents", "_batch_id", "_ingested_at")
+
+
+def extract_entities(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_dir(spark, "extract")
+    result = extract.extract_entities(Tables(spark, folder).api_pages, f"{root}/landing", f"{root}/quarantine",
+                                      run_date=BATCH_TIME.date(), ingested_at=BATCH_TIME)
+    return result.summary
+
+
+def scan_json(spark: SparkSession, folder: str, entity: str = "orders") -> DataFrame:
+    return landing.scan_json(Tables(spark, folder).landing_records, entity)
+
+
+def load_raw_typed(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.load_raw_typed(Tables(spark, folder).landing_records, scratch_dir(spark, "typed"))
+
+
+def load_errors(spark: SparkSession, folder: str) -> DataFrame:
+    typed = landing.typed_load(Tables(spark, folder).landing_records).checkpoint()
+    return landing.load_errors(typed)
+
+
+def partition_inventory(spark: SparkSession, folder: str, entity: str = "orders") -> DataFrame:
+    lines = Tables(spark, folder).landing_records
+    latest = lines.where(F.col("entity") == entity).agg(F.max("ingestion_date")).scalar()
+    return landing.partition_inventory(lines, entity, latest)
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.source_freshness(Tables(spark, folder).landing_records, DEFAULT_AS_OF, 1)
+
+
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.schema_drift(Tables(spark, folder).landing_records)
+
+
+def publish_mart(spark: SparkSession, folder: str) -> DataFrame:
+    published = incremental.publish_order_lines(model(spark, folder).mart_order_lines, scratch_dir(spark, "publish"))
+    return published.select("order_id", "order_item_id", "customer_id", "order_status", "price_cents", "order_date",
+                            "order_month")
