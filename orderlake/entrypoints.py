@@ -15,7 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import checks, lookup, orphans
-from orderlake.plans import churn, extract, history, incremental, marts, metrics, nested, quality, reports
+from orderlake.plans import (
+    churn,
+    extract,
+    history,
+    incremental,
+    jobs,
+    marts,
+    metrics,
+    models,
+    nested,
+    quality,
+    reports,
+)
 from orderlake.plans.model import DEFAULT_AS_OF, RetailModel
 from orderlake.session import scratch_dir
 from orderlake.sources import api, landing
@@ -313,3 +325,40 @@ def publish_mart(spark: SparkSession, folder: str) -> DataFrame:
     published = incremental.publish_order_lines(model(spark, folder).mart_order_lines, scratch_dir(spark, "publish"))
     return published.select("order_id", "order_item_id", "customer_id", "order_status", "price_cents", "order_date",
                             "order_month")
+
+
+def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.build_marts(spark, model(spark, folder), scratch_dir(spark, "marts"))
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return jobs.daily_refresh(spark, t.api_pages, t.landing_records, model(spark, folder),
+                              scratch_dir(spark, "daily-run"), BATCH_TIME.date(), BATCH_TIME)
+
+
+def approx_daily_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.approx_daily_unique_customers(model(spark, folder).lines)
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.approx_price_quantiles(model(spark, folder).mart_order_lines)
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.approx_top_products(model(spark, folder).lines, 20)
+
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    m = model(spark, folder)
+    return models.customer_segments_kmeans(m.lines, m.as_of).scores
+
+
+def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    m = model(spark, folder)
+    return models.churn_propensity_model(m.lines, m.stg_customers, m.as_of).scores
+
+
+def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
+    m = model(spark, folder)
+    return models.late_delivery_model(m.order_lines_enriched, m.stg_customers).scores

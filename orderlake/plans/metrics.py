@@ -169,3 +169,46 @@ from ({mart_order_lines})
 where order_delivered_customer_date is not null and order_month is not null
 group by 1
 """
+
+
+# ---- approximate aggregates for very large line tables ----------------------
+
+def approx_daily_unique_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct ordering customers per purchase day.
+
+    Sketches merge across partitions with a fixed-size buffer, so a day's
+    cost does not grow with its number of customers.  rsd 0.01 keeps the
+    estimate well inside 5% (small counts are exact in the sparse phase).
+    """
+    return (lines.groupBy(F.col("order_purchase_timestamp").cast("date").alias("order_date"))
+            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"),
+                 F.count(F.lit(1)).alias("lines")))
+
+
+def approx_price_quantiles(order_lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Median, 90th and 99th percentile line price (dollars) per category.
+
+    percentile_approx keeps a bounded quantile summary per group (rank
+    error about 1/accuracy) and returns values taken from the data.
+    """
+    priced = order_lines.where(F.col("price_cents").isNotNull())
+    q = F.percentile_approx(F.col("price_cents"), [0.5, 0.9, 0.99], accuracy)
+    return (priced.groupBy("product_category_name")
+            .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
+            .select("product_category_name", "lines",
+                    (F.col("_q")[0] / 100.0).alias("p50"),
+                    (F.col("_q")[1] / 100.0).alias("p90"),
+                    (F.col("_q")[2] / 100.0).alias("p99")))
+
+
+def approx_top_products(order_lines: DataFrame, k: int = 20) -> DataFrame:
+    """The k most frequently ordered products by line count.
+
+    Counting per product is a hash aggregation with map-side partial
+    counts, so even a very hot product costs one row per map task; the
+    counts are exact, which is within any heavy-hitter error bound, and
+    the top-k is a bounded TakeOrderedAndProject.
+    """
+    counts = (order_lines.where(F.col("product_id").isNotNull())
+              .groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines")))
+    return counts.orderBy(F.col("est_lines").desc(), F.col("product_id")).limit(k)
