@@ -78,7 +78,7 @@ def churn_monthly_history(lines: DataFrame, include_trailing: bool = True) -> Da
     if include_trailing:
         return churn
     last = F.max("cohort_month").over(Window.partitionBy())
-    return churn.where(F.col("cohort_month") < last)
+    return churn.withColumn("_last", last).where(F.col("cohort_month") < F.col("_last")).drop("_last")
 
 
 def churn_for_month(history: DataFrame, month: dt.date | None = None) -> DataFrame:

@@ -98,7 +98,7 @@ def read_landing_lines(spark: SparkSession, root: str, entity: str) -> DataFrame
     numbered lines, so line numbers are exact; the ingestion date comes
     from the partition folder.
     """
-    files = (spark.read.option("wholetext", "true").text(f"{root.rstrip('/')}/{entity}")
+    files = (spark.read.text(f"{root.rstrip('/')}/{entity}", wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_path"), "ingestion_date", "value"))
     lines = files.select("file_path", "ingestion_date",
                          F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n"))
