@@ -55,3 +55,20 @@ def page_slice(stg_customers: DataFrame, page: int = 1, limit: int = 100) -> Dat
         F.greatest(F.lit(1).cast("long"), F.ceil(total / F.lit(limit)).cast("long")).alias("total_pages"),
         (F.lit(page * limit).cast("long") < total).alias("has_next"),
     )
+
+
+LOOKUP_BY_KEY_SQL_TEMPLATE = """
+with k as (select 'orders' as entity, order_id as key, count(*) as matches from ({stg_orders}) group by 2
+           union all select 'customers', customer_id, count(*) from ({stg_customers}) group by 2
+           union all select 'products', product_id, count(*) from ({stg_products}) group by 2)
+select r.request_id, r.entity, r.requested_key, coalesce(k.matches, 0) > 0 as found,
+       coalesce(k.matches, 0) as matches
+from lookup_requests r left join k on r.entity = k.entity and r.requested_key = k.key
+"""
+
+PAGE_SLICE_SQL_TEMPLATE = """
+select customer_id, customer_city, customer_state, (select count(*) from ({stg_customers})) as total,
+       greatest(1, cast(ceil((select count(*) from ({stg_customers})) / {limit}) as bigint)) as total_pages,
+       {page} * {limit} < (select count(*) from ({stg_customers})) as has_next
+from ({stg_customers}) order by customer_id asc nulls first limit {limit} offset {offset}
+"""

@@ -36,3 +36,11 @@ def resolve_orphans(stg_orders: DataFrame, stg_customers: DataFrame, policy: str
             flagged.where(F.col("is_orphan")).drop("is_orphan").write.mode("append").parquet(quarantine_path)
         return out.where(~F.col("is_orphan"))
     return out
+
+
+RESOLVE_ORPHANS_FLAG_SQL_TEMPLATE = """
+select o.order_id, o.order_item_id, o.customer_id,
+       o.customer_id is not null and not exists (select 1 from ({stg_customers}) c
+                                                 where c.customer_id = o.customer_id) as is_orphan
+from ({stg_orders}) o
+"""

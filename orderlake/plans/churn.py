@@ -157,3 +157,41 @@ from ({pairs}) p
 left join ({pairs}) n on n.customer_id = p.customer_id and n.month = cast(p.month + interval 1 month as date)
 group by 1
 """
+
+
+METRIC_CHURN_MONTH_SQL_TEMPLATE = """
+select cohort_month as period_start, count(*) as months, avg(churn_rate) as avg_churn_rate
+from ({history}) where cohort_month is not null group by 1
+"""
+
+COHORT_RETENTION_SQL_TEMPLATE = """
+with p as ({pairs}),
+     c as (select customer_id, min(month) as cohort_month from p group by 1),
+     s as (select cohort_month, count(*) as cohort_size from c group by 1)
+select c.cohort_month,
+       cast(datediff('month', c.cohort_month, p.month) as integer) as month_offset,
+       s.cohort_size, count(*) as active_customers, count(*) / s.cohort_size as retention
+from p join c using (customer_id) join s using (cohort_month)
+group by 1, 2, 3
+"""
+
+CHURN_SNAPSHOTS_SQL_TEMPLATE = """
+with l as (select customer_id, order_purchase_timestamp as ts from ({lines})
+           where customer_id is not null and order_purchase_timestamp is not null),
+     f as (select customer_id, cast(date_trunc('month', min(ts)) as date) as first_month from l group by 1),
+     spine as (select f.customer_id, cast(m as date) as month
+               from f, generate_series(f.first_month, date '{last_month}', interval 1 month) g(m)
+               where f.first_month <= date '{last_month}'),
+     snap as (select s.customer_id, s.month,
+                     (select max(cast(l.ts as date)) from l where l.customer_id = s.customer_id
+                        and cast(l.ts as date) <= last_day(s.month)) as latest
+              from spine s),
+     flags as (select customer_id, month,
+                      coalesce(datediff('day', latest, last_day(month)) <= {days}, false) as active
+               from snap),
+     w as (select month, active, coalesce(lag(active) over (partition by customer_id order by month), false)
+                  as was_active from flags)
+select month, count(*) filter (where not active and was_active) as churned_customers, count(*) as cohort_size,
+       (count(*) filter (where not active and was_active))::double / count(*) as churn_rate
+from w group by 1
+"""

@@ -47,3 +47,27 @@ def customer_scd2_history(raw_customers: DataFrame) -> DataFrame:
         *ATTRIBUTES,
         F.lead("ingested_at").over(wp).isNull().alias("is_current"),
     )
+
+
+CUSTOMER_SCD2_SQL = """
+with c as (select distinct customer_id, customer_unique_id, customer_zip_code_prefix,
+                  lower(trim(customer_city, ' ')) as customer_city, upper(trim(customer_state, ' ')) as customer_state,
+                  _ingested_at as ingested_at, _batch_id as batch_id
+           from raw_customers),
+     o as (select *, row_number() over w as rn,
+                  lag(customer_unique_id) over w as p_uid, lag(customer_zip_code_prefix) over w as p_zip,
+                  lag(customer_city) over w as p_city, lag(customer_state) over w as p_state
+           from c
+           window w as (partition by customer_id order by ingested_at asc nulls first,
+                        customer_unique_id desc nulls first, customer_zip_code_prefix desc nulls first,
+                        customer_city desc nulls first, customer_state desc nulls first, batch_id desc nulls first)),
+     s as (select * from o where rn = 1 or customer_unique_id is distinct from p_uid
+                     or customer_zip_code_prefix is distinct from p_zip or customer_city is distinct from p_city
+                     or customer_state is distinct from p_state)
+select customer_id, ingested_at as valid_from, lead(ingested_at) over w2 as valid_to, customer_unique_id,
+       customer_zip_code_prefix, customer_city, customer_state, lead(ingested_at) over w2 is null as is_current
+from s
+window w2 as (partition by customer_id order by ingested_at asc nulls first,
+              customer_unique_id desc nulls first, customer_zip_code_prefix desc nulls first,
+              customer_city desc nulls first, customer_state desc nulls first, batch_id desc nulls first)
+"""

@@ -212,3 +212,42 @@ def approx_top_products(order_lines: DataFrame, k: int = 20) -> DataFrame:
     counts = (order_lines.where(F.col("product_id").isNotNull())
               .groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines")))
     return counts.orderBy(F.col("est_lines").desc(), F.col("product_id")).limit(k)
+
+
+INACTIVE_CUSTOMERS_SQL_TEMPLATE = """
+select customer_id, last_order_at, days_since_last_order from ({customer_activity})
+where days_since_last_order > {days}
+"""
+
+GROSS_REVENUE_RANGE_SQL_TEMPLATE = """
+select order_date, total_orders, gross_revenue_dollars, avg_order_value_dollars from ({mart_revenue_daily})
+"""
+
+REVENUE_BY_STATE_MONTH_SQL_TEMPLATE = """
+select customer_state, order_month, count(*) as lines, count(distinct order_id) as orders,
+       cast(sum(cast(round(price_dollars * 100) as bigint)) as bigint) / 100.0 as gross_revenue_dollars
+from ({mart_orders}) where order_status in ({statuses}) and order_month is not null
+group by 1, 2
+"""
+
+METRIC_REVENUE_DAY_CATEGORY_SQL_TEMPLATE = """
+select cast(order_purchase_timestamp as date) as period_start, product_category_name,
+       cast(sum(price_cents) as bigint) / 100.0 as revenue_dollars, count(*) as lines
+from ({enriched}) where order_status in ({statuses}) and order_purchase_timestamp is not null
+group by 1, 2
+"""
+
+REVENUE_ANOMALIES_SQL_TEMPLATE = """
+select order_date, gross_revenue_dollars, baseline_days, baseline_mean, baseline_std,
+       case when baseline_days >= {min_days} and baseline_std <> 0
+            then (gross_revenue_dollars - baseline_mean) / baseline_std end as z,
+       coalesce(abs(case when baseline_days >= {min_days} and baseline_std <> 0
+            then (gross_revenue_dollars - baseline_mean) / baseline_std end) > {threshold}, false) as is_anomaly
+from (
+  select order_date, gross_revenue_dollars,
+         case when order_date is null then 0 else count(gross_revenue_dollars) over w end as baseline_days,
+         case when order_date is not null then avg(gross_revenue_dollars) over w end as baseline_mean,
+         case when order_date is not null then stddev_pop(gross_revenue_dollars) over w end as baseline_std
+  from ({mart_revenue_daily})
+  window w as (order by order_date range between interval {window} days preceding and interval 1 days preceding))
+"""

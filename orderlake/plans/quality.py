@@ -105,3 +105,56 @@ def reconcile_revenue(stg_orders: DataFrame, daily: DataFrame,
     return joined.where(differs).select(
         F.coalesce("order_date", "m_date").alias("order_date"),
         "source_lines", "source_cents", "mart_items", "mart_cents")
+
+
+CHECK_NON_NEGATIVE_SQL_TEMPLATE = """
+select order_date, gross_revenue_dollars from ({mart_revenue_daily}) where gross_revenue_dollars < 0
+"""
+
+CHECK_BOUNDS_SQL_TEMPLATE = """
+select cohort_month, churn_rate from ({history})
+where churn_rate is null or isnan(churn_rate) or churn_rate < 0 or churn_rate > 1
+"""
+
+CHECK_UNIQUE_SQL = """
+select order_id, order_item_id, count(*) as rows from raw_orders group by 1, 2 having count(*) > 1
+"""
+
+CHECK_NOT_NULL_SQL_TEMPLATE = """
+select column_name, null_rows from (
+  select 'order_id' as column_name, count(*) filter (where order_id is null) as null_rows from ({stg_orders})
+  union all select 'customer_id', count(*) filter (where customer_id is null) from ({stg_orders})
+  union all select 'order_status', count(*) filter (where order_status is null) from ({stg_orders})
+  union all select 'order_purchase_timestamp', count(*) filter (where order_purchase_timestamp is null)
+            from ({stg_orders})
+  union all select 'product_id', count(*) filter (where product_id is null) from ({stg_orders})
+  union all select 'order_item_id', count(*) filter (where order_item_id is null) from ({stg_orders})
+  union all select 'price_cents', count(*) filter (where price_cents is null) from ({stg_orders}))
+where null_rows > 0
+"""
+
+CHECK_RELATIONSHIPS_SQL_TEMPLATE = """
+select 'customer' as relationship, o.order_id, o.order_item_id, o.customer_id as missing_key
+from ({stg_orders}) o where o.customer_id is not null
+  and not exists (select 1 from ({stg_customers}) c where c.customer_id = o.customer_id)
+union all
+select 'product', o.order_id, o.order_item_id, o.product_id
+from ({stg_orders}) o where o.product_id is not null
+  and not exists (select 1 from ({stg_products}) p where p.product_id = o.product_id)
+"""
+
+CHECK_ACCEPTED_VALUES_SQL_TEMPLATE = """
+select order_status, count(*) as rows from ({stg_orders})
+where order_status is not null and order_status not in ({accepted}) group by 1
+"""
+
+RECONCILE_REVENUE_SQL_TEMPLATE = """
+with s as (select cast(order_purchase_timestamp as date) as order_date, count(*) as source_lines,
+                  cast(sum(price_cents) as bigint) as source_cents
+           from ({stg_orders}) where order_status in ({statuses}) group by 1),
+     m as (select order_date, total_items as mart_items,
+                  cast(round(gross_revenue_dollars * 100) as bigint) as mart_cents from ({mart_revenue_daily}))
+select coalesce(s.order_date, m.order_date) as order_date, s.source_lines, s.source_cents, m.mart_items, m.mart_cents
+from s full outer join m on s.order_date is not distinct from m.order_date
+where s.source_lines is distinct from m.mart_items or s.source_cents is distinct from m.mart_cents
+"""

@@ -7,9 +7,13 @@ tables (raw_orders, raw_customers, raw_products, ...).
 
 from __future__ import annotations
 
-from orderlake.plans import churn, intermediate, marts, staging
-from orderlake.plans.model import CHURN_INACTIVE_DAYS, DEFAULT_AS_OF
+import datetime as dt
+
+from orderlake.operators import lookup, orphans
+from orderlake.plans import churn, history, intermediate, marts, metrics, nested, quality, reports, staging
 from orderlake.plans.marts import REVENUE_STATUSES
+from orderlake.plans.model import CHURN_INACTIVE_DAYS, DEFAULT_AS_OF
+from orderlake.sources import landing
 
 
 def _quoted(values) -> str:
@@ -84,6 +88,159 @@ def churn_monthly_history() -> str:
         pairs=churn.ACTIVITY_PAIRS_SQL_TEMPLATE.format(lines=lines()))
 
 
+def category_performance() -> str:
+    return metrics.CATEGORY_PERFORMANCE_SQL_TEMPLATE.format(mart_order_lines=mart_order_lines())
+
+
+def seller_scorecard() -> str:
+    return metrics.SELLER_SCORECARD_SQL_TEMPLATE.format(mart_order_lines=mart_order_lines())
+
+
+def late_arrival_monitor() -> str:
+    return metrics.LATE_ARRIVAL_SQL_TEMPLATE.format(lag_days=2)
+
+
+def delivery_performance_monthly() -> str:
+    return metrics.DELIVERY_PERFORMANCE_SQL_TEMPLATE.format(mart_order_lines=mart_order_lines())
+
+
+def inactive_customers() -> str:
+    return metrics.INACTIVE_CUSTOMERS_SQL_TEMPLATE.format(customer_activity=customer_activity(), days=90)
+
+
+def gross_revenue_range() -> str:
+    return metrics.GROSS_REVENUE_RANGE_SQL_TEMPLATE.format(mart_revenue_daily=mart_revenue_daily())
+
+
+def revenue_by_state_month() -> str:
+    return metrics.REVENUE_BY_STATE_MONTH_SQL_TEMPLATE.format(mart_orders=mart_orders(),
+                                                             statuses=_quoted(REVENUE_STATUSES))
+
+
+def metric_revenue() -> str:
+    return metrics.METRIC_REVENUE_DAY_CATEGORY_SQL_TEMPLATE.format(
+        enriched=order_lines_enriched(), statuses=_quoted(metrics.METRIC_REVENUE_STATUSES))
+
+
+def revenue_anomalies() -> str:
+    return metrics.REVENUE_ANOMALIES_SQL_TEMPLATE.format(mart_revenue_daily=mart_revenue_daily(), window=28,
+                                                        min_days=7, threshold=3.0)
+
+
+def entity_counts() -> str:
+    return reports.ENTITY_COUNTS_SQL
+
+
+def batch_audit() -> str:
+    return reports.BATCH_AUDIT_SQL
+
+
+def revenue_first_days() -> str:
+    return reports.REVENUE_FIRST_DAYS_SQL_TEMPLATE.format(mart_revenue_daily=mart_revenue_daily(), n=5)
+
+
+def revenue_latest_days() -> str:
+    return reports.REVENUE_LATEST_DAYS_SQL_TEMPLATE.format(mart_revenue_daily=mart_revenue_daily(), n=10)
+
+
+def top_customers() -> str:
+    return reports.TOP_CUSTOMERS_SQL_TEMPLATE.format(mart_customers=mart_customers(), n=5)
+
+
+def top_categories() -> str:
+    return reports.TOP_CATEGORIES_SQL_TEMPLATE.format(category_performance=category_performance(), n=3)
+
+
+def churn_recent() -> str:
+    return reports.CHURN_RECENT_SQL_TEMPLATE.format(history=churn_monthly_history(), n=3)
+
+
+def table_row_counts() -> str:
+    return reports.TABLE_ROW_COUNTS_SQL_TEMPLATE.format(
+        mart_order_lines=mart_order_lines(), mart_orders=mart_orders(), mart_customers=mart_customers(),
+        mart_revenue_daily=mart_revenue_daily(), churn_monthly=churn_monthly())
+
+
+def check_non_negative() -> str:
+    return quality.CHECK_NON_NEGATIVE_SQL_TEMPLATE.format(mart_revenue_daily=mart_revenue_daily())
+
+
+def check_bounds() -> str:
+    return quality.CHECK_BOUNDS_SQL_TEMPLATE.format(history=churn_monthly_history())
+
+
+def check_unique() -> str:
+    return quality.CHECK_UNIQUE_SQL
+
+
+def check_not_null() -> str:
+    return quality.CHECK_NOT_NULL_SQL_TEMPLATE.format(stg_orders=stg_orders())
+
+
+def check_relationships() -> str:
+    return quality.CHECK_RELATIONSHIPS_SQL_TEMPLATE.format(
+        stg_orders=stg_orders(), stg_customers=stg_customers(), stg_products=stg_products())
+
+
+def check_accepted_values() -> str:
+    return quality.CHECK_ACCEPTED_VALUES_SQL_TEMPLATE.format(stg_orders=stg_orders(),
+                                                            accepted=_quoted(quality.ACCEPTED_STATUSES))
+
+
+def reconcile_revenue() -> str:
+    return quality.RECONCILE_REVENUE_SQL_TEMPLATE.format(stg_orders=stg_orders(),
+                                                        mart_revenue_daily=mart_revenue_daily(),
+                                                        statuses=_quoted(REVENUE_STATUSES))
+
+
+def lookup_by_key() -> str:
+    return lookup.LOOKUP_BY_KEY_SQL_TEMPLATE.format(
+        stg_orders=stg_orders(), stg_customers=stg_customers(), stg_products=stg_products())
+
+
+def page_slice(page: int = 1, limit: int = 100) -> str:
+    return lookup.PAGE_SLICE_SQL_TEMPLATE.format(stg_customers=stg_customers(), page=page, limit=limit,
+                                                 offset=(page - 1) * limit)
+
+
+def resolve_orphans() -> str:
+    return orphans.RESOLVE_ORPHANS_FLAG_SQL_TEMPLATE.format(stg_orders=stg_orders(), stg_customers=stg_customers())
+
+
+def metric_churn() -> str:
+    return churn.METRIC_CHURN_MONTH_SQL_TEMPLATE.format(history=churn_monthly_history())
+
+
+def churn_for_month() -> str:
+    return f"select * from ({churn_monthly_history()}) order by cohort_month desc nulls last limit 1"
+
+
+def cohort_retention() -> str:
+    return churn.COHORT_RETENTION_SQL_TEMPLATE.format(pairs=churn.ACTIVITY_PAIRS_SQL_TEMPLATE.format(lines=lines()))
+
+
+def churn_snapshots(as_of: dt.date = DEFAULT_AS_OF, days: int = CHURN_INACTIVE_DAYS) -> str:
+    first_of_month = as_of.replace(day=1)
+    last_month = (first_of_month - dt.timedelta(days=1)).replace(day=1)
+    return churn.CHURN_SNAPSHOTS_SQL_TEMPLATE.format(lines=lines(), last_month=last_month.isoformat(), days=days)
+
+
+def customer_scd2_history() -> str:
+    return history.CUSTOMER_SCD2_SQL
+
+
+def unnest_line_items() -> str:
+    return nested.UNNEST_LINE_ITEMS_SQL_TEMPLATE.format(stg_products=stg_products())
+
+
+def source_freshness() -> str:
+    return landing.SOURCE_FRESHNESS_SQL_TEMPLATE.format(as_of=DEFAULT_AS_OF.isoformat(), max_age=1)
+
+
+def partition_inventory() -> str:
+    return landing.PARTITION_INVENTORY_LATEST_SQL_TEMPLATE.format(entity="orders")
+
+
 STATEMENTS = {
     "stg_orders": stg_orders,
     "stg_customers": stg_customers,
@@ -99,6 +256,41 @@ STATEMENTS = {
     "order_totals": order_totals,
     "churn_monthly": churn_monthly,
     "churn_monthly_history": churn_monthly_history,
+    "category_performance": category_performance,
+    "seller_scorecard": seller_scorecard,
+    "late_arrival_monitor": late_arrival_monitor,
+    "delivery_performance_monthly": delivery_performance_monthly,
+    "inactive_customers": inactive_customers,
+    "gross_revenue_range": gross_revenue_range,
+    "revenue_by_state_month": revenue_by_state_month,
+    "metric_revenue": metric_revenue,
+    "revenue_anomalies": revenue_anomalies,
+    "entity_counts": entity_counts,
+    "batch_audit": batch_audit,
+    "revenue_first_days": revenue_first_days,
+    "revenue_latest_days": revenue_latest_days,
+    "top_customers": top_customers,
+    "top_categories": top_categories,
+    "churn_recent": churn_recent,
+    "table_row_counts": table_row_counts,
+    "check_non_negative": check_non_negative,
+    "check_bounds": check_bounds,
+    "check_unique": check_unique,
+    "check_not_null": check_not_null,
+    "check_relationships": check_relationships,
+    "check_accepted_values": check_accepted_values,
+    "reconcile_revenue": reconcile_revenue,
+    "lookup_by_key": lookup_by_key,
+    "page_slice": page_slice,
+    "resolve_orphans": resolve_orphans,
+    "metric_churn": metric_churn,
+    "churn_for_month": churn_for_month,
+    "cohort_retention": cohort_retention,
+    "churn_snapshots": churn_snapshots,
+    "customer_scd2_history": customer_scd2_history,
+    "unnest_line_items": unnest_line_items,
+    "source_freshness": source_freshness,
+    "partition_inventory": partition_inventory,
 }
 
 

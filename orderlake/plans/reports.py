@@ -137,3 +137,67 @@ def analytics_report(model) -> DataFrame:
     parts = [entity_section, mart_section, first_section, customers_section, categories_section,
              churn_section]
     return reduce(DataFrame.unionAll, parts)
+
+
+ENTITY_COUNTS_SQL = """
+select 'orders' as entity, count(*) as records from raw_orders
+union all select 'customers', count(*) from raw_customers
+union all select 'products', count(*) from raw_products
+union all select 'total', (select count(*) from raw_orders) + (select count(*) from raw_customers)
+                          + (select count(*) from raw_products)
+"""
+
+BATCH_AUDIT_SQL = """
+with r as (select _source, _batch_id, _ingested_at from raw_orders
+           union all select _source, _batch_id, _ingested_at from raw_customers
+           union all select _source, _batch_id, _ingested_at from raw_products)
+select _source, _batch_id, min(_ingested_at) as ingested_at, count(*) as records from r group by 1, 2
+union all select 'TOTAL', null, null, count(*) from r
+"""
+
+REVENUE_FIRST_DAYS_SQL_TEMPLATE = """
+with f as (select cast(row_number() over (order by order_date asc nulls last) as integer) as position,
+                  order_date, total_orders, gross_revenue_dollars
+           from ({mart_revenue_daily}) order by order_date asc nulls last limit {n})
+select * from f
+union all select 0, null, sum(total_orders), sum(gross_revenue_dollars) from f
+"""
+
+REVENUE_LATEST_DAYS_SQL_TEMPLATE = """
+select cast(row_number() over (order by order_date desc) as integer) as position, order_date, total_orders,
+       total_items, gross_revenue_dollars, total_revenue_with_freight_dollars, unique_customers
+from ({mart_revenue_daily}) where order_date is not null order by order_date desc limit {n}
+"""
+
+TOP_CUSTOMERS_SQL_TEMPLATE = """
+select cast(row_number() over (order by lifetime_total_dollars desc nulls last, customer_id asc nulls last)
+            as integer) as position,
+       customer_id, total_orders, lifetime_total_dollars, avg_order_value_dollars, last_active_at
+from ({mart_customers}) order by lifetime_total_dollars desc nulls last, customer_id asc nulls last limit {n}
+"""
+
+TOP_CATEGORIES_SQL_TEMPLATE = """
+select cast(row_number() over (order by revenue_with_freight_dollars desc nulls last, category asc) as integer)
+         as position, category, line_count, revenue_with_freight_dollars
+from (select coalesce(product_category_name, 'Unknown') as category, line_count, revenue_with_freight_dollars
+      from ({category_performance}))
+order by revenue_with_freight_dollars desc nulls last, category asc limit {n}
+"""
+
+CHURN_RECENT_SQL_TEMPLATE = """
+select cast(row_number() over (order by cohort_month desc) as integer) as position, cohort_month,
+       active_customers_prior, churned_customers,
+       cast(cast(churn_rate as decimal(12, 6)) * 100 as decimal(5, 2)) as churn_pct
+from ({history}) where cohort_month is not null order by cohort_month desc limit {n}
+"""
+
+TABLE_ROW_COUNTS_SQL_TEMPLATE = """
+select 'raw_orders' as table_name, count(*) as rows from raw_orders
+union all select 'raw_customers', count(*) from raw_customers
+union all select 'raw_products', count(*) from raw_products
+union all select 'mart_order_lines', count(*) from ({mart_order_lines})
+union all select 'mart_orders', count(*) from ({mart_orders})
+union all select 'mart_customers', count(*) from ({mart_customers})
+union all select 'mart_revenue_daily', count(*) from ({mart_revenue_daily})
+union all select 'mart_customer_churn_monthly', count(*) from ({churn_monthly})
+"""

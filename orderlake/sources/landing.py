@@ -344,3 +344,20 @@ def schema_drift(lines: DataFrame) -> DataFrame:
               .when(F.col("old_types") != F.col("new_types"), F.lit("retyped")))
     return (both.withColumn("change", change).where(F.col("change").isNotNull())
             .select("entity", "ingestion_date", "previous_date", "field", "change", "old_types", "new_types"))
+
+
+SOURCE_FRESHNESS_SQL_TEMPLATE = """
+select entity, min(ingestion_date) as first_date, max(ingestion_date) as last_date,
+       cast(datediff('day', max(ingestion_date), date '{as_of}') as bigint) as days_stale,
+       datediff('day', max(ingestion_date), date '{as_of}') > {max_age} as is_stale,
+       cast(datediff('day', min(ingestion_date), max(ingestion_date)) + 1 - count(distinct ingestion_date) as bigint)
+         as missing_dates
+from landing_records group by 1
+"""
+
+PARTITION_INVENTORY_LATEST_SQL_TEMPLATE = """
+select file_path, count(*) as lines from landing_records
+where entity = '{entity}'
+  and ingestion_date = (select max(ingestion_date) from landing_records where entity = '{entity}')
+group by 1
+"""
