@@ -314,7 +314,9 @@ def partition_inventory(spark: SparkSession, folder: str, entity: str = "orders"
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.source_freshness(Tables(spark, folder).landing_records, DEFAULT_AS_OF, 1)
+    lines = Tables(spark, folder).landing_records
+    landing.missing_partition_dates(lines).write.parquet(scratch_dir(spark, "missing-partitions"))
+    return landing.source_freshness(lines, DEFAULT_AS_OF, 1)
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Models trained on the order history with Spark ML.
 
 Feature tables are DataFrame aggregations (one row per customer or line);
-training and scoring are distributed Spark ML pipelines.  Each training
-function returns the fitted model together with a held-out metric, so a
-caller can refuse a model that does not beat chance.
+training and scoring are distributed Spark ML pipelines.  Training tables
+are persisted (memory, spilling to disk) for the duration of a fit, since
+every pipeline stage and optimizer iteration passes over them again.  Each
+training function returns the fitted model together with a held-out
+metric, so a caller can refuse a model that does not beat chance.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +60,7 @@ def customer_segments_kmeans(lines: DataFrame, as_of: dt.date, k: int = 4, seed:
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=30),
     ])
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     model = pipeline.fit(feats)
     scores = model.transform(feats).select("customer_id", F.col("segment").cast("int").alias("segment"),
                                            "recency_days", "frequency", "monetary")
@@ -111,10 +115,12 @@ def churn_propensity_model(lines: DataFrame, customers: DataFrame, as_of: dt.dat
         StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
     model = pipeline.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test)) \
         if not test.isEmpty() else None
+    labelled.unpersist()
     current = customer_features(lines, customers, as_of)
     scores = model.transform(current).select(
         "customer_id", vector_to_array("probability")[1].alias("churn_probability"))
@@ -142,12 +148,15 @@ def delivery_features(enriched: DataFrame, customers: DataFrame) -> DataFrame:
             }))
 
 
-def late_delivery_model(enriched: DataFrame, customers: DataFrame, seed: int = 13) -> TrainedModel:
+def late_delivery_model(enriched: DataFrame, customers: DataFrame, seed: int = 13,
+                        max_bins: int = 512) -> TrainedModel:
     """Probability that a line is delivered after its estimated date.
 
     Trained (gradient-boosted trees) on delivered lines with a 20%
     hold-out; scores every line that has an estimate but no delivery yet,
-    plus the delivered ones for comparison.
+    plus the delivered ones for comparison.  Categories and states are
+    indexed as categorical features, so `max_bins` must be at least the
+    number of distinct categories.
     """
     feats = delivery_features(enriched, customers)
     delivered = feats.where(F.col("order_delivered_customer_date").isNotNull()
@@ -159,12 +168,15 @@ def late_delivery_model(enriched: DataFrame, customers: DataFrame, seed: int = 1
                       outputCols=["state_idx", "category_idx"], handleInvalid="keep"),
         VectorAssembler(inputCols=[f"{c}_i" for c in LATE_NUMERIC] + ["state_idx", "category_idx"],
                         outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, maxBins=64, seed=seed),
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, maxBins=max_bins,
+                      seed=seed),
     ])
+    delivered = delivered.persist(StorageLevel.MEMORY_AND_DISK)
     train, test = delivered.randomSplit([0.8, 0.2], seed=seed)
     model = pipeline.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test)) \
         if not test.isEmpty() else None
+    delivered.unpersist()
     to_score = feats.where(F.col("order_estimated_delivery_date").isNotNull())
     scores = model.transform(to_score).select(
         "order_id", "order_item_id", vector_to_array("probability")[1].alias("late_probability"),

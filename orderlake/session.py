@@ -35,20 +35,23 @@ def build_session(master: str | None = None, app_name: str = "orderlake",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating one only locally."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-        root = tempfile.mkdtemp(prefix="orderlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    """The shared checkpoint folder of the session, creating one only locally.
+
+    Uses the `spark.checkpoint.dir` setting, else the folder set with
+    SparkContext.setCheckpointDir.  Only a local-mode session with neither
+    gets a fresh temporary folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    jdir = sc._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
+    return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

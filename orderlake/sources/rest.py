@@ -78,7 +78,8 @@ class RecordedTransport:
     never recorded answers 404."""
 
     def __init__(self, folder: str):
-        self.folder = folder
+        parsed = urllib.parse.urlparse(folder)
+        self.folder = parsed.path if parsed.scheme == "file" else folder
         self._cache: dict[tuple[str, int], list[dict]] = {}
 
     def _recordings(self, entity: str, skip: int) -> list[dict]:

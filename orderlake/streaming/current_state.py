@@ -3,44 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.plans.incremental import commit_version, committed_tags, merge_latest, read_current
-from orderlake.plans.staging import clean_orders, latest_order_lines
+from orderlake.plans.incremental import is_committed, read_target, upsert_order_lines
+from orderlake.plans.staging import clean_orders
 
 
-def _already_committed(spark: SparkSession, root: str, tag: str) -> bool:
-    tags = committed_tags(spark, root)
-    return tags is not None and not tags.where(F.col("tag") == tag).isEmpty()
-
-
-def apply_versions(spark: SparkSession, versions: DataFrame, state_root: str, tag: str) -> None:
-    """Merge one micro-batch of raw order-line versions into the versioned state.
+def apply_versions(spark: SparkSession, versions: DataFrame, table: str, root: str, tag: str) -> None:
+    """Merge one micro-batch of raw order-line versions into the current-state table.
 
     A version replaces the stored one only if it ranks first by the staging
-    order, so an older version arriving late never wins.  A replayed batch
-    whose tag is already committed is skipped.
+    order, so an older version arriving late never wins.  Only the purchase
+    months the batch touches are rewritten; a replayed batch whose tag is
+    already committed is skipped, and a half-applied one is simply merged
+    again (merging is idempotent).
     """
-    if _already_committed(spark, state_root, tag):
+    if is_committed(spark, root, tag):
         return
-    new_lines = clean_orders(versions)
-    state = read_current(spark, state_root)
-    merged = latest_order_lines(new_lines) if state is None else merge_latest(state, new_lines)
-    commit_version(spark, state_root, merged, tag=tag)
+    upsert_order_lines(spark, table, root, clean_orders(versions), tag)
 
 
-def start_current_state(spark: SparkSession, source_dir: str, schema, state_root: str, checkpoint: str,
+def start_current_state(spark: SparkSession, source_dir: str, schema, table: str, root: str, checkpoint: str,
                         files_per_batch: int = 50, available_now: bool = True) -> StreamingQuery:
     """Stream raw order-line files (Parquet) into the current-state table."""
     versions = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
                 .parquet(source_dir))
     writer = (versions.writeStream
-              .foreachBatch(lambda df, bid: apply_versions(spark, df, state_root, f"batch-{bid}"))
+              .foreachBatch(lambda df, bid: apply_versions(spark, df, table, root, f"batch-{bid}"))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_state(spark: SparkSession, state_root: str) -> DataFrame:
-    return read_current(spark, state_root)
+def current_state(spark: SparkSession, table: str) -> DataFrame:
+    return read_target(spark, table)

@@ -5,57 +5,40 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.plans.incremental import (
-    commit_version,
-    committed_tags,
-    merge_latest,
-    read_current,
-    refresh_revenue_days,
-)
-from orderlake.plans.intermediate import order_lines
-from orderlake.plans.marts import REVENUE_STATUSES, revenue_by_day
-from orderlake.plans.staging import ORDER_KEY, clean_orders, latest_order_lines
+from orderlake.plans.incremental import is_committed, read_target, refresh_revenue
+from orderlake.plans.marts import REVENUE_STATUSES
+from orderlake.plans.staging import clean_orders
 
 
-def apply_revenue_batch(spark: SparkSession, versions: DataFrame, lines_root: str, mart_root: str, tag: str,
+def apply_revenue_batch(spark: SparkSession, versions: DataFrame, lines_table: str, lines_root: str,
+                        mart_table: str, mart_root: str, tag: str,
                         statuses: Sequence[str] = REVENUE_STATUSES) -> None:
     """Fold one micro-batch into the current lines and correct the touched revenue days.
 
     Each arriving version replaces its key's version when it ranks first;
     the purchase days of changed keys (old and new day) are recomputed, so
     a line leaving the revenue statuses or moving day corrects both days.
-    The mart is committed before the lines, each tagged with the batch id,
-    so a replay after a stop redoes exactly the missing part.
+    A batch already committed (by tag) is skipped on replay.
     """
-    tags = committed_tags(spark, lines_root)
-    if tags is not None and not tags.where(F.col("tag") == tag).isEmpty():
+    if is_committed(spark, lines_root, tag):
         return
-    new_lines = clean_orders(versions)
-    before = read_current(spark, lines_root)
-    if before is None:
-        after = latest_order_lines(new_lines).checkpoint()
-        mart = revenue_by_day(order_lines(after), statuses)
-    else:
-        changed = new_lines.select(*ORDER_KEY).distinct()
-        after = merge_latest(before, new_lines).checkpoint()
-        mart = refresh_revenue_days(read_current(spark, mart_root), before, after, changed, statuses)
-    commit_version(spark, mart_root, mart, tag=tag)
-    commit_version(spark, lines_root, after, tag=tag)
-
-
-def start_revenue_stream(spark: SparkSession, source_dir: str, schema, lines_root: str, mart_root: str,
-                         checkpoint: str, files_per_batch: int = 50, available_now: bool = True) -> StreamingQuery:
+    refresh_revenue(spark, lines_table, lines_root, mart_table, mart_root, clean_orders(versions), statuses, tag)
+
+
+def start_revenue_stream(spark: SparkSession, source_dir: str, schema, lines_table: str, lines_root: str,
+                         mart_table: str, mart_root: str, checkpoint: str, files_per_batch: int = 50,
+                         available_now: bool = True) -> StreamingQuery:
     versions = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
                 .parquet(source_dir))
     writer = (versions.writeStream
-              .foreachBatch(lambda df, bid: apply_revenue_batch(spark, df, lines_root, mart_root, f"batch-{bid}"))
+              .foreachBatch(lambda df, bid: apply_revenue_batch(spark, df, lines_table, lines_root, mart_table,
+                                                                mart_root, f"batch-{bid}"))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_revenue(spark: SparkSession, mart_root: str) -> DataFrame:
-    return read_current(spark, mart_root)
+def current_revenue(spark: SparkSession, mart_table: str) -> DataFrame:
+    return read_target(spark, mart_table)

@@ -21,20 +21,20 @@ def batches(spark, folder):
 def test_current_state_stream_equals_staging_and_survives_restart(spark, sf001):
     raw, src, schema = batches(spark, sf001)
     state, ckpt = tempfile.mkdtemp(prefix="state-"), tempfile.mkdtemp(prefix="ckpt-")
-    current_state.start_current_state(spark, src, schema, state, ckpt, files_per_batch=6).awaitTermination()
-    first = current_state.current_state(spark, state)
+    current_state.start_current_state(spark, src, schema, "t_state", state, ckpt, files_per_batch=6).awaitTermination()
+    first = current_state.current_state(spark, "t_state")
     want = normalise(tuple(r) for r in staging.stg_orders(raw).collect())
     assert normalise(tuple(r) for r in first.collect()) == want
-    current_state.start_current_state(spark, src, schema, state, ckpt, files_per_batch=6).awaitTermination()
-    assert normalise(tuple(r) for r in current_state.current_state(spark, state).collect()) == want
+    current_state.start_current_state(spark, src, schema, "t_state", state, ckpt, files_per_batch=6).awaitTermination()
+    assert normalise(tuple(r) for r in current_state.current_state(spark, "t_state").collect()) == want
 
 
 def test_revenue_stream_equals_batch_mart(spark, sf001):
     raw, src, schema = batches(spark, sf001)
     root, ckpt = tempfile.mkdtemp(prefix="rev-"), tempfile.mkdtemp(prefix="ckpt-")
-    revenue.start_revenue_stream(spark, src, schema, f"{root}/lines", f"{root}/mart", ckpt,
-                                 files_per_batch=6).awaitTermination()
-    got = revenue.current_revenue(spark, f"{root}/mart")
+    revenue.start_revenue_stream(spark, src, schema, "t_stream_lines", f"{root}/lines", "t_stream_mart",
+                                 f"{root}/mart", ckpt, files_per_batch=6).awaitTermination()
+    got = revenue.current_revenue(spark, "t_stream_mart")
     want = mart_revenue_daily(staging.stg_orders(raw))
     assert normalise(tuple(r) for r in got.collect()) == normalise(tuple(r) for r in want.collect())
 
