@@ -6,6 +6,7 @@ from orderlake.functions.columns import (
     dollars_from_cent_sum,
     mean_dollars,
     month_start,
+    ntz_literal,
     on_time,
     period_start,
     ratio_half_up,
@@ -20,6 +21,7 @@ __all__ = [
     "dollars_from_cent_sum",
     "mean_dollars",
     "month_start",
+    "ntz_literal",
     "on_time",
     "period_start",
     "ratio_half_up",

@@ -15,6 +15,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal from a naive datetime, independent of any time zone.
+
+    A plain F.lit(datetime) becomes a zoned timestamp interpreted in the
+    Python process's zone; going through ISO text keeps the wall-clock value.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def trim_spaces(c: Column | str) -> Column:
     """Strip leading and trailing U+0020 only; tabs and no-break spaces stay."""
     return F.btrim(_col(c), F.lit(" "))

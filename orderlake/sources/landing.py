@@ -278,6 +278,18 @@ def partition_inventory(lines: DataFrame, entity: str, ingestion_date: dt.date |
             .groupBy("file_path").agg(F.count(F.lit(1)).alias("lines")))
 
 
+def partition_files(spark: SparkSession, root: str, entity: str, ingestion_date: dt.date) -> DataFrame:
+    """Files of one landed partition with their line counts (from storage); empty if absent."""
+    folder = partition_path(root, entity, ingestion_date)
+    try:
+        lines = spark.read.text(folder)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], "file_path string, lines bigint")
+        raise
+    return lines.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("lines"))
+
+
 def source_freshness(lines: DataFrame, as_of: dt.date, max_age_days: int = 1) -> DataFrame:
     """Per entity: first and last ingestion date, staleness and count of missing dates."""
     stats = lines.groupBy("entity").agg(

@@ -23,3 +23,29 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def scan_parquet(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
+    """Read a Parquet folder written over time, merging the schemas of its files."""
+    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
+
+
+def jdbc_scan(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
+              lower_bound: int | None = None, upper_bound: int | None = None, num_partitions: int = 8,
+              properties: dict | None = None, first_row_only: bool = False) -> DataFrame:
+    """Read a table or parenthesised query from a relational database over JDBC.
+
+    With a numeric partition column and bounds, Spark issues num_partitions
+    range queries in parallel (one per task); `first_row_only` returns at
+    most one row.  Filters and column selections on the result are pushed
+    into the database queries.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+                  .option("numPartitions", num_partitions))
+    df = reader.load()
+    return df.limit(1) if first_row_only else df

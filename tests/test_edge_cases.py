@@ -172,3 +172,12 @@ def test_reconcile_finds_nothing_on_a_consistent_mart(spark):
     assert quality.reconcile_revenue(m.stg_orders, m.mart_revenue_daily).count() == 0
     broken = m.mart_revenue_daily.withColumn("total_items", F.col("total_items") + 1)
     assert quality.reconcile_revenue(m.stg_orders, broken).count() == 2
+
+
+def test_window_and_join_forms_of_churn_agree(spark, sf001):
+    from orderlake import entrypoints
+    lines = entrypoints.model(spark, sf001).lines
+    pairs = churn.activity_months(lines)
+    window_form = sorted(tuple(r) for r in churn.churn_from_pairs(pairs).collect())
+    join_form = sorted(tuple(r) for r in churn.churn_from_pairs_join(pairs).select(*churn.CHURN_COLUMNS).collect())
+    assert window_form == join_form

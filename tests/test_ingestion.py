@@ -141,3 +141,13 @@ def test_landing_files_read_back_with_line_numbers(spark):
     df.coalesce(1).write.partitionBy("ingestion_date").text(f"{root}/orders")
     got = sorted((r.line_no, r.line, r.ingestion_date) for r in landing.read_landing_lines(spark, root, "orders").collect())
     assert got == [(1, "a", dt.date(2024, 9, 1)), (2, "b", dt.date(2024, 9, 1))]
+
+
+def test_partition_files_lists_landed_files(spark):
+    root = tempfile.mkdtemp(prefix="inv-")
+    df = spark.createDataFrame([(1, "products", i, json.dumps({"id": i})) for i in range(4)],
+                               "page_id long, entity string, record_index int, record string")
+    landing.land_json(api.stamp_lineage(df, "src", "b-1", AT), root, "products", AT.date())
+    files = landing.partition_files(spark, root, "products", AT.date()).collect()
+    assert sum(r.lines for r in files) == 4
+    assert landing.partition_files(spark, root, "products", dt.date(2020, 1, 1)).count() == 0
