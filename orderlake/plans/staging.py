@@ -30,7 +30,7 @@ STG_ORDERS_COLUMNS = (
     "ingested_at", "batch_id",
 )
 
-# Tie-break after the ingestion time: the contract's columns first, then the
+# Tie-break after the ingestion time: the documented columns first, then the
 # rest so that only identical rows can still tie.
 ORDER_TIEBREAK = (
     "product_id", "seller_id", "price_cents", "order_status",

@@ -1,4 +1,4 @@
-"""Read the raw and reference tables of a folder of Parquet files."""
+"""Read the tables of a folder of Parquet files, and Parquet or JDBC sources."""
 
 from __future__ import annotations
 
