@@ -17,7 +17,12 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app_name: str = "orderlake",
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume (AQE on, UTC, no UI)."""
+    """A session with the settings the jobs assume (AQE on, UTC, no UI).
+
+    Shuffle partitions default to Spark's setting; on a large cluster set
+    them high (AQE coalesces small ones towards the 128 MB target and splits
+    skewed join partitions).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -26,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "orderlake",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
