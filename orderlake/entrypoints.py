@@ -364,3 +364,11 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
 def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
     m = model(spark, folder)
     return models.late_delivery_model(m.order_lines_enriched, m.stg_customers).scores
+
+
+def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.category_monthly_revenue(model(spark, folder).order_lines_enriched)
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.repeat_purchase_rate(model(spark, folder).lines, 90)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import (
     calendar_days,
+    cents_to_dollars,
     dollars_from_cent_sum,
     mean_dollars,
     period_start,
+    sum_cents,
 )
 from orderlake.plans.marts import REVENUE_STATUSES
 
@@ -251,3 +253,73 @@ from (
   from ({mart_revenue_daily})
   window w as (order by order_date range between interval {window} days preceding and interval 1 days preceding))
 """
+
+
+def category_monthly_revenue(order_lines: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
+    """Revenue per product category and purchase month, with the change from the
+    category's previous month that had revenue.
+
+    The month-over-month window partitions by category over a table that is
+    already one row per (category, month), so it is calendar-sized.
+    """
+    qualifying = order_lines.where(F.col("order_status").isin(list(statuses))
+                                   & F.col("order_purchase_timestamp").isNotNull())
+    monthly = (qualifying
+               .groupBy("product_category_name", F.trunc(F.col("order_purchase_timestamp").cast("date"), "month")
+                        .alias("order_month"))
+               .agg(F.count(F.lit(1)).alias("lines"), sum_cents("price_cents").alias("_cents")))
+    w = Window.partitionBy("product_category_name").orderBy("order_month")
+    previous = F.lag("_cents").over(w)
+    return monthly.select(
+        "product_category_name", "order_month", "lines",
+        cents_to_dollars("_cents").alias("revenue_dollars"),
+        cents_to_dollars(previous).alias("previous_revenue_dollars"),
+        F.try_divide((F.col("_cents") - previous).cast("double"), F.abs(previous).cast("double"))
+        .alias("change_ratio"))
+
+
+def repeat_purchase_rate(lines: DataFrame, window_days: int = 90) -> DataFrame:
+    """Per first-purchase month: customers, those who ordered again within
+    `window_days` of their first purchase, and the share.
+
+    A second order is a different order_id purchased after the first
+    purchase time.  Work per customer is two aggregates, no self-join.
+    """
+    valid = lines.where(F.col("customer_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
+    first = valid.groupBy("customer_id").agg(F.min_by("order_id", "order_purchase_timestamp").alias("first_order"),
+                                             F.min("order_purchase_timestamp").alias("first_at"))
+    later = (valid.join(first, "customer_id")
+             .where((F.col("order_purchase_timestamp") > F.col("first_at"))
+                    & (F.col("order_id") != F.col("first_order"))
+                    & (F.datediff(F.col("order_purchase_timestamp").cast("date"), F.col("first_at").cast("date"))
+                       <= F.lit(window_days)))
+             .select("customer_id").distinct().withColumn("_again", F.lit(True)))
+    per_customer = first.join(later, "customer_id", "left")
+    return (per_customer.groupBy(F.trunc(F.col("first_at").cast("date"), "month").alias("cohort_month"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.count("_again").alias("repeat_customers"))
+            .withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers")))
+
+
+CATEGORY_MONTHLY_REVENUE_SQL_TEMPLATE = """
+with m as (
+  select product_category_name, cast(date_trunc('month', order_purchase_timestamp) as date) as order_month,
+         count(*) as lines, cast(sum(price_cents) as bigint) as cents
+  from ({lines}) where order_status in ({statuses}) and order_purchase_timestamp is not null
+  group by 1, 2)
+select product_category_name, order_month, lines, cents / 100.0 as revenue_dollars,
+       lag(cents) over w / 100.0 as previous_revenue_dollars,
+       (cents - lag(cents) over w)::double / nullif(abs(lag(cents) over w), 0) as change_ratio
+from m window w as (partition by product_category_name order by order_month)
+"""
+
+REPEAT_PURCHASE_RATE_SQL_TEMPLATE = """
+with v as (select * from ({lines}) where customer_id is not null and order_purchase_timestamp is not null),
+     f as (select customer_id, arg_min(order_id, order_purchase_timestamp) as first_order,
+                  min(order_purchase_timestamp) as first_at from v group by 1),
+     a as (select distinct v.customer_id from v join f using (customer_id)
+           where v.order_purchase_timestamp > f.first_at and v.order_id <> f.first_order
+             and datediff('day', cast(f.first_at as date), cast(v.order_purchase_timestamp as date)) <= {window_days})
+select cast(date_trunc('month', f.first_at) as date) as cohort_month, count(*) as customers,
+       count(a.customer_id) as repeat_customers, count(a.customer_id) / count(*) as repeat_rate
+from f left join a using (customer_id) group by 1
+"""

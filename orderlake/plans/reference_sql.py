@@ -241,6 +241,15 @@ def partition_inventory() -> str:
     return landing.PARTITION_INVENTORY_LATEST_SQL_TEMPLATE.format(entity="orders")
 
 
+def category_monthly_revenue() -> str:
+    return metrics.CATEGORY_MONTHLY_REVENUE_SQL_TEMPLATE.format(lines=order_lines_enriched(),
+                                                               statuses=_quoted(REVENUE_STATUSES))
+
+
+def repeat_purchase_rate() -> str:
+    return metrics.REPEAT_PURCHASE_RATE_SQL_TEMPLATE.format(lines=lines(), window_days=90)
+
+
 STATEMENTS = {
     "stg_orders": stg_orders,
     "stg_customers": stg_customers,
@@ -291,6 +300,8 @@ STATEMENTS = {
     "unnest_line_items": unnest_line_items,
     "source_freshness": source_freshness,
     "partition_inventory": partition_inventory,
+    "category_monthly_revenue": category_monthly_revenue,
+    "repeat_purchase_rate": repeat_purchase_rate,
 }
 
 
