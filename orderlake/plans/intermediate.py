@@ -62,9 +62,9 @@ def order_lines_enriched(stg_orders: DataFrame, stg_products: DataFrame) -> Data
     return joined.select(*ENRICHED_COLUMNS)
 
 
-def _customer_aggregates(lines: DataFrame, as_of: dt.date, inactive_days: int) -> DataFrame:
-    """One aggregate pass per customer for both lifetime stats and activity."""
-    stats = lines.groupBy("customer_id").agg(
+def _lifetime_stats(lines: DataFrame) -> DataFrame:
+    """One aggregation per customer: counts, exact cent sums and first/last purchase."""
+    return lines.groupBy("customer_id").agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.count("order_item_id").alias("total_items"),
         dollars_from_cent_sum("price_cents").alias("lifetime_revenue_dollars"),
@@ -76,14 +76,16 @@ def _customer_aggregates(lines: DataFrame, as_of: dt.date, inactive_days: int) -
         F.count_if(F.col("order_status") == "delivered").alias("delivered_orders"),
         F.count_if(F.col("order_status") == "cancelled").alias("cancelled_orders"),
         F.count_if(F.col("delivered_on_time")).alias("on_time_deliveries"),
-    )
+    ).withColumn("customer_tenure_days", calendar_days("first_order_at", "last_order_at"))
+
+
+def _activity_columns(as_of: dt.date, inactive_days: int) -> dict:
     days_since = calendar_days("last_order_at", F.lit(as_of))
-    return stats.withColumns({
-        "customer_tenure_days": calendar_days("first_order_at", "last_order_at"),
+    return {
         "days_since_last_order": days_since,
         "is_active": F.coalesce(days_since <= F.lit(inactive_days), F.lit(False)),
         "last_active_month": month_start("last_order_at"),
-    })
+    }
 
 
 def customer_orders(lines: DataFrame) -> DataFrame:
@@ -92,8 +94,7 @@ def customer_orders(lines: DataFrame) -> DataFrame:
     The delivered and cancelled counts and the average value count lines,
     and cancelled lines count in the amounts.
     """
-    agg = _customer_aggregates(lines, dt.date(2000, 1, 1), 0)
-    return agg.select(
+    return _lifetime_stats(lines).select(
         "customer_id", "total_orders", "total_items", "lifetime_revenue_dollars",
         "lifetime_freight_dollars", "lifetime_total_dollars", "avg_order_value_dollars",
         "first_order_at", "last_order_at", "customer_tenure_days", "delivered_orders",
@@ -104,19 +105,13 @@ def customer_orders(lines: DataFrame) -> DataFrame:
 def customer_activity(lines: DataFrame, as_of: dt.date, inactive_days: int = 90) -> DataFrame:
     """Recency per ordering customer: days since the last order and an active flag."""
     last = lines.groupBy("customer_id").agg(F.max("order_purchase_timestamp").alias("last_order_at"))
-    days_since = calendar_days("last_order_at", F.lit(as_of))
-    return last.select(
-        "customer_id",
-        "last_order_at",
-        days_since.alias("days_since_last_order"),
-        F.coalesce(days_since <= F.lit(inactive_days), F.lit(False)).alias("is_active"),
-        month_start("last_order_at").alias("last_active_month"),
-    )
+    return last.withColumns(_activity_columns(as_of, inactive_days)).select(
+        "customer_id", "last_order_at", "days_since_last_order", "is_active", "last_active_month")
 
 
 def customer_lifetime(lines: DataFrame, as_of: dt.date, inactive_days: int = 90) -> DataFrame:
     """customer_orders and customer_activity columns from a single aggregation."""
-    return _customer_aggregates(lines, as_of, inactive_days)
+    return _lifetime_stats(lines).withColumns(_activity_columns(as_of, inactive_days))
 
 
 ORDER_LINES_SQL_TEMPLATE = """

@@ -35,10 +35,7 @@ def build_marts(spark: SparkSession, model: RetailModel, target_root: str) -> Da
     """
     for name in STAGING_TABLES:
         getattr(model, name).write.mode("overwrite").parquet(f"{target_root}/{name}")
-    staged = RetailModel(model.raw_orders, model.raw_customers, model.raw_products, model.as_of,
-                         model.inactive_days, model.revenue_statuses)
-    for name in STAGING_TABLES:
-        staged.__dict__[name] = spark.read.parquet(f"{target_root}/{name}")
+    staged = model.with_staging(*[spark.read.parquet(f"{target_root}/{name}") for name in STAGING_TABLES])
     counts = []
     for table, df in staged.marts().items():
         df.write.mode("overwrite").parquet(f"{target_root}/{table}")

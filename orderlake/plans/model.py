@@ -35,6 +35,15 @@ class RetailModel:
         self.inactive_days = inactive_days
         self.revenue_statuses = tuple(revenue_statuses)
 
+    def with_staging(self, stg_orders: DataFrame, stg_customers: DataFrame,
+                     stg_products: DataFrame) -> RetailModel:
+        """A model with the same parameters whose staging tables are given (for
+        instance read back from storage), so marts skip the de-duplication."""
+        staged = RetailModel(self.raw_orders, self.raw_customers, self.raw_products, self.as_of,
+                             self.inactive_days, self.revenue_statuses)
+        staged.__dict__.update(stg_orders=stg_orders, stg_customers=stg_customers, stg_products=stg_products)
+        return staged
+
     @cached_property
     def stg_orders(self) -> DataFrame:
         return staging.stg_orders(self.raw_orders)
