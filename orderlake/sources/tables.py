@@ -49,3 +49,21 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, partition_column: str |
                   .option("numPartitions", num_partitions))
     df = reader.load()
     return df.limit(1) if first_row_only else df
+
+
+def save_bucketed(df: DataFrame, table: str, keys: list[str], buckets: int, sort_by: list[str] | None = None,
+                  path: str | None = None) -> DataFrame:
+    """Store df as a catalog table bucketed (and sorted) by `keys`.
+
+    Jobs that group, de-duplicate or join on those keys then read each
+    bucket as one partition and skip the shuffle; for the raw order lines,
+    bucketing by (order_id, order_item_id) removes the de-duplication
+    exchange, the largest shuffle of the staging step.
+    """
+    writer = df.write.mode("overwrite").format("parquet").bucketBy(buckets, *keys)
+    if sort_by:
+        writer = writer.sortBy(*sort_by)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+    return df.sparkSession.table(table)

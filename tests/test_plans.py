@@ -50,3 +50,15 @@ def test_published_mart_prunes_by_month(spark, sf001):
     assert "PartitionFilters: [isnotnull(order_month" in text
     mart = entrypoints.mart_order_lines(spark, sf001)
     assert df.count() == mart.where(F.col("order_month") == dt.date(2024, 3, 1)).count()
+
+
+def test_dedupe_over_a_bucketed_raw_table_needs_no_shuffle(spark, sf001):
+    from orderlake.plans import staging
+    from orderlake.sources.tables import read_table, save_bucketed
+    path = tempfile.mkdtemp(prefix="bucketed-") + "/raw"
+    raw = save_bucketed(read_table(spark, sf001, "raw_orders"), "raw_orders_bucketed",
+                        ["order_id", "order_item_id"], 8, path=path)
+    stg = staging.stg_orders(raw)
+    assert "Exchange" not in plan(stg)
+    assert stg.count() == staging.stg_orders(read_table(spark, sf001, "raw_orders")).count()
+    spark.sql("DROP TABLE raw_orders_bucketed")
