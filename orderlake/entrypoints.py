@@ -29,7 +29,7 @@ from orderlake.plans import (
     reports,
 )
 from orderlake.plans.model import DEFAULT_AS_OF, RetailModel
-from orderlake.session import scratch_dir
+from orderlake.session import checkpointed, scratch_dir
 from orderlake.sources import api, landing
 from orderlake.sources.tables import Tables
 
@@ -274,7 +274,7 @@ def stamp_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_json(spark: SparkSession, folder: str, entity: str = "products") -> DataFrame:
-    stamped = _stamped(spark, folder).where(F.col("entity") == entity).checkpoint()
+    stamped = checkpointed(_stamped(spark, folder).where(F.col("entity") == entity))
     root = scratch_dir(spark, "landing")
     day = BATCH_TIME.date()
     landed_folder = landing.land_json(stamped, root, entity, day)
@@ -303,7 +303,7 @@ def load_raw_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_errors(spark: SparkSession, folder: str) -> DataFrame:
-    typed = landing.typed_load(Tables(spark, folder).landing_records).checkpoint()
+    typed = checkpointed(landing.typed_load(Tables(spark, folder).landing_records))
     return landing.load_errors(typed)
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import checkpointed
 from orderlake.sources import api, landing
 
 log = logging.getLogger(__name__)
@@ -61,7 +62,7 @@ def extract_entities(api_pages: DataFrame, landing_root: str, quarantine_root: s
     if ingested_at is None:
         ingested_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run_date = run_date or ingested_at.date()
-    validated = api.validate_records(api.page_unnest(api_pages)).checkpoint()
+    validated = checkpointed(api.validate_records(api.page_unnest(api_pages)))
     (validated.where(~F.col("is_valid"))
      .select("entity", "page_id", "record_index", "record", "reject_reason",
              F.lit(run_date).alias("ingestion_date"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "orderlake",
@@ -63,3 +63,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of one job (not created yet)."""
     return f"{checkpoint_root(spark)}/orderlake/{name}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df materialised in the session's checkpoint folder, its lineage cut.
+
+    A reliable checkpoint survives the loss of executors (unlike a local
+    one) and makes sure the folder is set before writing to it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import checkpointed
+
 ENTITY_ID_FIELDS = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
 
 LINEAGE_TYPES = (("_source", "string", 50), ("_batch_id", "string", 50), ("_ingested_at", "timestamp", None))
@@ -242,7 +244,7 @@ def load_raw_typed(lines: DataFrame, target_root: str,
     """
     parts = []
     for entity in entities:
-        typed = type_landed_lines(lines, entity).checkpoint()
+        typed = checkpointed(type_landed_lines(lines, entity))
         ok = typed.where(F.col("err_reason").isNull())
         (ok.drop("colname", "raw_field_value", "err_reason", "entity", "file_path", "line_no")
          .write.mode("append").partitionBy("ingestion_date").parquet(f"{target_root}/raw_{entity}"))
