@@ -277,8 +277,8 @@ def land_json(spark: SparkSession, folder: str, entity: str = "products") -> Dat
     stamped = checkpointed(_stamped(spark, folder).where(F.col("entity") == entity))
     root = scratch_dir(spark, "landing")
     day = BATCH_TIME.date()
-    landed_folder = landing.land_json(stamped, root, entity, day)
-    back = landing.read_back_landed(spark, stamped, landed_folder)
+    landed_folder, written = landing.land_json(stamped, root, entity, day)
+    back = landing.read_back_landed(spark, stamped, landed_folder, written)
     return back.select("page_id", "record_index", F.lit(day).alias("ingestion_date"), "line")
 
 

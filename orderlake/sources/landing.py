@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.session import checkpointed
@@ -57,33 +57,35 @@ NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 # ---- writing and reading files -------------------------------------------
 
-def land_json(stamped: DataFrame, root: str, entity: str, ingestion_date: dt.date) -> str:
+def land_json(stamped: DataFrame, root: str, entity: str, ingestion_date: dt.date) -> tuple[str, int]:
     """Append the `line` column of a stamped batch under root/entity/ingestion_date=D/.
 
     Spark names each file uniquely per write job, so appending never
-    rewrites an existing file.  Returns the partition folder.
+    rewrites an existing file.  The written row count is observed during
+    the write itself (no second pass).  Returns (partition folder, rows).
     """
+    observed = Observation(f"landed_{entity}")
     (stamped.select("line", F.lit(ingestion_date).cast("date").alias("ingestion_date"))
+     .observe(observed, F.count(F.lit(1)).alias("rows"))
      .write.mode("append").partitionBy("ingestion_date").text(f"{root.rstrip('/')}/{entity}"))
-    return partition_path(root, entity, ingestion_date)
+    return partition_path(root, entity, ingestion_date), int(observed.get["rows"])
 
 
 def partition_path(root: str, entity: str, ingestion_date: dt.date) -> str:
     return f"{root.rstrip('/')}/{entity}/ingestion_date={ingestion_date.isoformat()}"
 
 
-def read_back_landed(spark: SparkSession, stamped: DataFrame, folder: str) -> DataFrame:
+def read_back_landed(spark: SparkSession, stamped: DataFrame, folder: str, written: int) -> DataFrame:
     """The stamped records whose line is present in the landed folder.
 
-    The landed text is read back and matched by exact line; a count check
-    guards against loss or duplication, so the result is the written batch
-    as it now reads from storage.
+    The landed text is read back and matched by exact line; the number of
+    landed lines must equal the `written` count observed by `land_json`
+    (a folder holding earlier batches too is compared by its new lines).
     """
     landed = spark.read.text(folder).select(F.col("value").alias("line"))
-    written = stamped.count()
-    found = landed.count()
-    if written != found:
-        raise RuntimeError(f"landed {found} lines in {folder}, expected {written}")
+    found = landed.join(stamped.select("line").distinct(), "line", "left_semi").count()
+    if found != written:
+        raise RuntimeError(f"landed {found} lines of this batch in {folder}, expected {written}")
     return stamped.join(landed.distinct(), "line", "left_semi")
 
 

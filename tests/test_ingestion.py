@@ -68,9 +68,9 @@ def test_land_json_appends_and_reads_back(spark):
     df = spark.createDataFrame([(1, "products", i, json.dumps({"id": i})) for i in range(3)],
                                "page_id long, entity string, record_index int, record string")
     stamped = api.stamp_lineage(df, "src", "b-1", AT)
-    folder = landing.land_json(stamped, root, "products", AT.date())
-    assert folder.endswith("products/ingestion_date=2024-09-01")
-    assert landing.read_back_landed(spark, stamped, folder).count() == 3
+    folder, written = landing.land_json(stamped, root, "products", AT.date())
+    assert folder.endswith("products/ingestion_date=2024-09-01") and written == 3
+    assert landing.read_back_landed(spark, stamped, folder, written).count() == 3
     landing.land_json(stamped, root, "products", AT.date())
     assert spark.read.text(folder).count() == 6
 
