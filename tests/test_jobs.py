@@ -130,3 +130,25 @@ def test_quality_suite_matches_the_individual_checks(spark, odd):
     assert got["product_relationship"] == rel.where("relationship = 'product'").count()
     assert got["order_line_key_unique"] == checks.duplicate_keys(m.stg_orders, ["order_id", "order_item_id"]).count()
     assert got["customer_id_not_null"] == m.stg_orders.where("customer_id is null").count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_unnest_and_validation_per_record_match_plain_python(spark, request, which):
+    pages = Tables(spark, request.getfixturevalue(which)).api_pages
+    want = {}
+    for p in pages.collect():
+        if p.http_status != 200 or p.body is None:
+            continue
+        try:
+            body = json.loads(p.body)
+        except ValueError:
+            continue
+        if not isinstance(body, dict):
+            continue
+        value = body[p.entity] if p.entity in body else body.get("data")
+        if isinstance(value, list):
+            for i, rec in enumerate(value):
+                want[(p.page_id, i)] = (rec, brute_valid(p.entity, rec))
+    records = api.validate_records(api.page_unnest(pages))
+    got = {(r.page_id, r.record_index): (json.loads(r.record), r.is_valid) for r in records.collect()}
+    assert got == want
