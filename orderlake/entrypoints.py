@@ -161,7 +161,7 @@ def entity_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
+    m = model(spark, folder).materialized()
     tables = {"raw_orders": m.raw_orders, "raw_customers": m.raw_customers, "raw_products": m.raw_products}
     tables.update(m.marts())
     return reports.table_row_counts(tables)
@@ -188,7 +188,7 @@ def churn_recent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def analytics_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.analytics_report(model(spark, folder))
+    return reports.analytics_report(model(spark, folder).materialized())
 
 
 def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +222,7 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_suite(model(spark, folder))
+    return quality.quality_suite(model(spark, folder).materialized())
 
 
 def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from orderlake.plans import churn, intermediate, marts, staging
 from orderlake.plans.marts import REVENUE_STATUSES
+from orderlake.session import checkpointed
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 CHURN_INACTIVE_DAYS = 90
@@ -44,6 +45,17 @@ class RetailModel:
         staged.__dict__.update(stg_orders=stg_orders, stg_customers=stg_customers, stg_products=stg_products)
         return staged
 
+    def materialized(self) -> RetailModel:
+        """The same model with its staged order lines checkpointed once.
+
+        Jobs made of many sections (reports, the quality suite) would
+        otherwise repeat the de-duplication shuffle of the largest table in
+        every section, since column pruning makes each section's staging
+        plan different.  The customer and product dimensions are small and
+        are left to be recomputed.
+        """
+        return self.with_staging(checkpointed(self.stg_orders), self.stg_customers, self.stg_products)
+
     @cached_property
     def stg_orders(self) -> DataFrame:
         return staging.stg_orders(self.raw_orders)
