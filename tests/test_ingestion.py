@@ -94,6 +94,7 @@ def lines(spark, rows):
 def test_typed_load_converts_cuts_and_rejects(spark):
     good = {"order_id": "x" * 60, "price_cents": "123", "order_item_id": 2,
             "order_purchase_timestamp": "2024-09-01 10:00:00+00:00", "customer_id": 42, "payment_type": "card"}
+    # made-up lines for the test, including deliberately broken JSON and bad values
     rows = [json.dumps(good), "", "{bad", json.dumps({"order_id": "a", "price_cents": "12,50"}),
             json.dumps({"order_id": "b", "order_item_id": 70000}), json.dumps({"order_id": "c", "price_cents": 2.5})]
     typed = landing.type_landed_lines(lines(spark, rows), "orders").checkpoint()
@@ -109,6 +110,7 @@ def test_typed_load_converts_cuts_and_rejects(spark):
 
 
 def test_scan_json_reads_mixed_ids_as_text(spark):
+    # made-up lines for the test; the last one is deliberately not JSON
     rows = [json.dumps({"order_id": 12}), json.dumps({"order_id": "ab"}), "", "not json"]
     got = {r.line_no: (r.entity_id, r._corrupt_record) for r in
            landing.scan_json(lines(spark, rows), "orders").collect()}

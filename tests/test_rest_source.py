@@ -10,7 +10,10 @@ from orderlake.sources import rest
 
 
 class Scripted:
-    """A transport answering from a list of (status, headers, body) per call."""
+    """A transport answering from a list of (status, headers, body) per call.
+
+    All responses in these tests are made up for the test; no server is contacted.
+    """
 
     def __init__(self, answers):
         self.answers = list(answers)
