@@ -57,6 +57,20 @@ def page_slice(stg_customers: DataFrame, page: int = 1, limit: int = 100) -> Dat
     )
 
 
+def page_after(stg_customers: DataFrame, after_key: str | None = None, limit: int = 100) -> DataFrame:
+    """The next `limit` customers after `after_key` in customer_id order (keyset paging).
+
+    Unlike an offset, the cost does not grow with the depth of the page:
+    the filter prunes by key and each partition keeps only its top `limit`.
+    """
+    if not 1 <= limit <= 500:
+        raise ValueError("limit must be between 1 and 500")
+    rows = stg_customers.select("customer_id", "customer_city", "customer_state")
+    if after_key is not None:
+        rows = rows.where(F.col("customer_id") > F.lit(after_key))
+    return rows.orderBy(F.col("customer_id").asc_nulls_first()).limit(limit)
+
+
 LOOKUP_BY_KEY_SQL_TEMPLATE = """
 with k as (select 'orders' as entity, order_id as key, count(*) as matches from ({stg_orders}) group by 2
            union all select 'customers', customer_id, count(*) from ({stg_customers}) group by 2

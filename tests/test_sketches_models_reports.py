@@ -72,3 +72,14 @@ def test_report_sections_and_batch_audit_total(m):
     total = audit.where(F.col("_source") == "TOTAL").first().records
     assert total == audit.where(F.col("_source") != "TOTAL").agg(F.sum("records")).first()[0]
     assert total == m.raw_orders.count() + m.raw_customers.count() + m.raw_products.count()
+
+
+def test_keyset_pages_walk_the_same_rows_as_offset_pages(m):
+    from orderlake.operators import lookup
+    by_offset = [r.customer_id for p in (1, 2, 3) for r in lookup.page_slice(m.stg_customers, p, 7).collect()]
+    walked, after = [], None
+    for _ in range(3):
+        page = [r.customer_id for r in lookup.page_after(m.stg_customers, after, 7).collect()]
+        walked += page
+        after = page[-1]
+    assert walked == by_offset
