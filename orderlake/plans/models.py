@@ -26,6 +26,14 @@ from pyspark.sql import functions as F
 from orderlake.functions import calendar_days
 
 
+def holdout_split(df: DataFrame, keys: list[str], share: float = 0.2, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """(train, test) by a hash of the keys: the same rows land in the same side on every
+    run, whatever the partitioning or row order (randomSplit depends on both)."""
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(1000))
+    held = bucket < F.lit(int(share * 1000))
+    return df.where(~held), df.where(held)
+
+
 @dataclass
 class TrainedModel:
     model: PipelineModel
@@ -116,7 +124,7 @@ def churn_propensity_model(lines: DataFrame, customers: DataFrame, as_of: dt.dat
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
-    train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
+    train, test = holdout_split(labelled, ["customer_id"], 0.2, seed)
     model = pipeline.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test)) \
         if not test.isEmpty() else None
@@ -172,7 +180,7 @@ def late_delivery_model(enriched: DataFrame, customers: DataFrame, seed: int = 1
                       seed=seed),
     ])
     delivered = delivered.persist(StorageLevel.MEMORY_AND_DISK)
-    train, test = delivered.randomSplit([0.8, 0.2], seed=seed)
+    train, test = holdout_split(delivered, ["order_id", "order_item_id"], 0.2, seed)
     model = pipeline.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test)) \
         if not test.isEmpty() else None
