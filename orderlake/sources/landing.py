@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.session import checkpointed
@@ -61,14 +61,13 @@ def land_json(stamped: DataFrame, root: str, entity: str, ingestion_date: dt.dat
     """Append the `line` column of a stamped batch under root/entity/ingestion_date=D/.
 
     Spark names each file uniquely per write job, so appending never
-    rewrites an existing file.  The written row count is observed during
-    the write itself (no second pass).  Returns (partition folder, rows).
+    rewrites an existing file.  Returns (partition folder, rows written);
+    pass a materialised (checkpointed) batch so counting it is cheap.
     """
-    observed = Observation(f"landed_{entity}")
+    rows = stamped.count()
     (stamped.select("line", F.lit(ingestion_date).cast("date").alias("ingestion_date"))
-     .observe(observed, F.count(F.lit(1)).alias("rows"))
      .write.mode("append").partitionBy("ingestion_date").text(f"{root.rstrip('/')}/{entity}"))
-    return partition_path(root, entity, ingestion_date), int(observed.get["rows"])
+    return partition_path(root, entity, ingestion_date), rows
 
 
 def partition_path(root: str, entity: str, ingestion_date: dt.date) -> str:
@@ -79,7 +78,7 @@ def read_back_landed(spark: SparkSession, stamped: DataFrame, folder: str, writt
     """The stamped records whose line is present in the landed folder.
 
     The landed text is read back and matched by exact line; the number of
-    landed lines must equal the `written` count observed by `land_json`
+    landed lines must equal the `written` count returned by `land_json`
     (a folder holding earlier batches too is compared by its new lines).
     """
     landed = spark.read.text(folder).select(F.col("value").alias("line"))
