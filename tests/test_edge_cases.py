@@ -181,3 +181,21 @@ def test_window_and_join_forms_of_churn_agree(spark, sf001):
     window_form = sorted(tuple(r) for r in churn.churn_from_pairs(pairs).collect())
     join_form = sorted(tuple(r) for r in churn.churn_from_pairs_join(pairs).select(*churn.CHURN_COLUMNS).collect())
     assert window_form == join_form
+
+
+def test_orphan_policies(spark):
+    import tempfile
+
+    from orderlake.operators import orphans
+    m = model(spark, [order(order_id="known", customer_id="c1"), order(order_id="late", customer_id="c9"),
+                      order(order_id="none", customer_id=None)], [customer("c1")])
+    flagged = {r.order_id: (r.customer_id, r.is_orphan) for r in
+               orphans.resolve_orphans(m.stg_orders, m.stg_customers, "flag").collect()}
+    assert flagged == {"known": ("c1", False), "late": ("c9", True), "none": (None, False)}
+    unknown = {r.order_id: r.customer_id for r in
+               orphans.resolve_orphans(m.stg_orders, m.stg_customers, "unknown").collect()}
+    assert unknown == {"known": "c1", "late": orphans.UNKNOWN_CUSTOMER, "none": None}
+    path = tempfile.mkdtemp(prefix="quarantine-") + "/orphans"
+    kept = orphans.resolve_orphans(m.stg_orders, m.stg_customers, "quarantine", path)
+    assert sorted(r.order_id for r in kept.collect()) == ["known", "none"]
+    assert [r.order_id for r in spark.read.parquet(path).collect()] == ["late"]
