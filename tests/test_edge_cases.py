@@ -199,3 +199,26 @@ def test_orphan_policies(spark):
     kept = orphans.resolve_orphans(m.stg_orders, m.stg_customers, "quarantine", path)
     assert sorted(r.order_id for r in kept.collect()) == ["known", "none"]
     assert [r.order_id for r in spark.read.parquet(path).collect()] == ["late"]
+
+
+def test_period_grains_and_paging_limits(spark):
+    import pytest
+
+    from orderlake.operators import lookup
+    from orderlake.plans import metrics
+    days = [dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 7, 9), dt.datetime(2024, 1, 8, 9), dt.datetime(2024, 4, 2, 9)]
+    m = model(spark, [order(order_id=f"o{i}", purchased=d, status="delivered") for i, d in enumerate(days)],
+              [customer()], [product()])
+    weeks = {r.period_start: r.lines for r in metrics.metric_revenue(m.order_lines_enriched, grain="week",
+                                                                    by_category=False).collect()}
+    assert weeks == {dt.date(2024, 1, 1): 2, dt.date(2024, 1, 8): 1, dt.date(2024, 4, 1): 1}
+    months = {(r.period_start, r.product_category_name): r.revenue_dollars for r in
+              metrics.metric_revenue(m.order_lines_enriched, grain="month").collect()}
+    assert months == {(dt.date(2024, 1, 1), "books"): 30.0, (dt.date(2024, 4, 1), "books"): 10.0}
+    history = spark.createDataFrame([(dt.date(2024, 2, 1), 0.5), (dt.date(2024, 3, 1), 1.0), (dt.date(2024, 4, 1), 0.0)],
+                                    "cohort_month date, churn_rate double")
+    quarters = {r.period_start: (r.months, r.avg_churn_rate) for r in churn.metric_churn(history, "quarter").collect()}
+    assert quarters == {dt.date(2024, 1, 1): (2, 0.75), dt.date(2024, 4, 1): (1, 0.0)}
+    for page, limit in ((0, 10), (1, 0), (1, 501)):
+        with pytest.raises(ValueError):
+            lookup.page_slice(m.stg_customers, page, limit)
