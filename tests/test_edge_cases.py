@@ -222,3 +222,19 @@ def test_period_grains_and_paging_limits(spark):
     for page, limit in ((0, 10), (1, 0), (1, 501)):
         with pytest.raises(ValueError):
             lookup.page_slice(m.stg_customers, page, limit)
+
+
+def test_revenue_range_bounds_and_month_lookup(spark):
+    from orderlake.plans import metrics
+    days = [dt.datetime(2024, 1, d, 9) for d in (1, 2, 3, 4)]
+    m = model(spark, [order(order_id=f"o{i}", purchased=d) for i, d in enumerate(days)])
+    got = [r.order_date for r in metrics.gross_revenue_range(m.mart_revenue_daily, dt.date(2024, 1, 2),
+                                                               dt.date(2024, 1, 3)).collect()]
+    assert got == [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    assert len(metrics.gross_revenue_range(m.mart_revenue_daily, start=dt.date(2024, 1, 3)).collect()) == 2
+    history = churn_input(spark).churn_monthly_history
+    (row,) = churn.churn_for_month(history, dt.date(2024, 2, 17)).collect()
+    assert (row.cohort_month, row.churn_rate) == (dt.date(2024, 2, 1), 0.5)
+    assert churn.churn_for_month(history, dt.date(2023, 5, 5)).count() == 0
+    (latest,) = churn.churn_for_month(history).collect()
+    assert latest.cohort_month == dt.date(2024, 3, 1)
