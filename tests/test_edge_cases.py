@@ -238,3 +238,18 @@ def test_revenue_range_bounds_and_month_lookup(spark):
     assert churn.churn_for_month(history, dt.date(2023, 5, 5)).count() == 0
     (latest,) = churn.churn_for_month(history).collect()
     assert latest.cohort_month == dt.date(2024, 3, 1)
+
+
+def test_revenue_anomaly_rule(spark):
+    from orderlake.plans import metrics
+    base = dt.date(2024, 3, 1)
+    rows = [(base + dt.timedelta(days=i), 100.0 + (i % 2)) for i in range(10)] + [(base + dt.timedelta(days=10), 500.0)]
+    daily = spark.createDataFrame(rows, "order_date date, gross_revenue_dollars double")
+    got = {r.order_date: r for r in metrics.revenue_anomalies(daily, window=28, min_days=7, threshold=3.0).collect()}
+    assert got[base + dt.timedelta(days=3)].z is None            # only 3 baseline days
+    spike = got[base + dt.timedelta(days=10)]
+    assert spike.baseline_days == 10 and spike.is_anomaly and spike.z > 3
+    flat = spark.createDataFrame([(base + dt.timedelta(days=i), 50.0) for i in range(9)],
+                                 "order_date date, gross_revenue_dollars double")
+    last = metrics.revenue_anomalies(flat).orderBy(F.col("order_date").desc()).first()
+    assert last.baseline_std == 0 and last.z is None and last.is_anomaly is False
