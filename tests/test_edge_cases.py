@@ -253,3 +253,9 @@ def test_revenue_anomaly_rule(spark):
                                  "order_date date, gross_revenue_dollars double")
     last = metrics.revenue_anomalies(flat).orderBy(F.col("order_date").desc()).first()
     assert last.baseline_std == 0 and last.z is None and last.is_anomaly is False
+
+
+def test_purchase_after_as_of_gives_negative_recency(spark):
+    m = model(spark, [order(customer_id="x", purchased=dt.datetime(2024, 6, 5, 10))], as_of=dt.date(2024, 6, 1))
+    (r,) = m.customer_activity.collect()
+    assert (r.days_since_last_order, r.is_active, r.last_active_month) == (-4, True, dt.date(2024, 6, 1))
