@@ -153,3 +153,12 @@ def test_partition_files_lists_landed_files(spark):
     files = landing.partition_files(spark, root, "products", AT.date()).collect()
     assert sum(r.lines for r in files) == 4
     assert landing.partition_files(spark, root, "products", dt.date(2020, 1, 1)).count() == 0
+
+
+def test_stamp_time_defaults_to_one_value_per_batch(spark):
+    df = spark.createDataFrame([(1, "products", i, json.dumps({"id": i})) for i in range(50)],
+                               "page_id long, entity string, record_index int, record string").repartition(4)
+    stamped = api.stamp_lineage(df, "src", "b-2")
+    times = {r._ingested_at for r in stamped.select("_ingested_at").collect()}
+    assert len(times) == 1
+    assert abs((next(iter(times)) - dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).total_seconds()) < 600
