@@ -107,4 +107,4 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 def remove_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents in which no window of any benchmark item occurs, unchanged."""
     leaks = contamination(docs, items, id_col, **options).where("contaminated").select(id_col).distinct()
-    return docs.join(stored(leaks, "leaks"), id_col, "left_anti").select(*docs.columns)
+    return docs.join(small(stored(leaks, "leaks"), BROADCAST_ROWS), id_col, "left_anti").select(*docs.columns)

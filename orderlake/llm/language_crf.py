@@ -181,25 +181,29 @@ def predict(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str
     learned no language.  Other columns are not read.
     """
 
+    def shares(texts: list[str | None]) -> np.ndarray:
+        """Share of the words of each text that belongs to each language; 0 without words."""
+        parts = [_features(texts[a:b]) for a, b in slices(texts)]
+        first = np.cumsum(np.concatenate([[0], *(np.diff(f) for _, f in parts)]))
+        out = np.zeros((len(texts), len(model.languages)))
+        full = np.flatnonzero(np.diff(first))
+        if len(full):
+            evidence = np.concatenate([_evidence(kinds, model.weights) for kinds, _ in parts if kinds])
+            sums = np.add.reduceat(_marginals(evidence, first, model.transitions), first[:-1][full], axis=0, dtype=np.float64)
+            out[full] = sums / sums.sum(1, keepdims=True)
+        return out
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            evidence, sizes = [], []
-            for a, b in slices(texts) if model.languages else ():
-                kinds, first = _features(texts[a:b])
-                sizes.append(np.diff(first))
-                if kinds:
-                    evidence.append(_evidence(kinds, model.weights))
-            names, scores = ["und"] * len(texts), np.zeros(len(texts))
-            if evidence:
-                first = np.cumsum(np.concatenate([[0], *sizes]))
-                marginals = _marginals(np.concatenate(evidence), first, model.transitions)
-                full = np.flatnonzero(np.diff(first))
-                shares = np.add.reduceat(marginals.astype(np.float64), first[:-1][full], axis=0)
-                shares /= shares.sum(1, keepdims=True)
-                for i, k, share in zip(full.tolist(), shares.argmax(1).tolist(), shares.max(1).tolist()):
-                    if any(map(str.isalpha, texts[i])):
-                        names[i], scores[i] = model.languages[k], min(1.0, share)
+            names, scores = ["und"] * len(texts), [0.0] * len(texts)
+            # Texts of similar length go together: they advance word by word, as long as the longest.
+            order = sorted(range(len(texts)), key=lambda i: len(texts[i] or ""), reverse=True)
+            ordered = [texts[i] for i in order]
+            for a, b in slices(ordered, 4_000_000) if model.languages else ():
+                for i, share in zip(order[a:b], shares(ordered[a:b])):
+                    if texts[i] and any(map(str.isalpha, texts[i])):
+                        names[i], scores[i] = model.languages[share.argmax()], min(1.0, float(share.max()))
             yield pa.record_batch([batch.column(0), pa.array(names), pa.array(scores)], [id_col, "lang_pred", "score"])
 
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string"))
