@@ -13,6 +13,7 @@ That library normalises and splits unusual words; merging happens here.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from orderlake.llm.words import slices
 
 #: Most pieces of text whose ids a Python worker keeps for later batches.
-MOST_KEPT = 1_000_000
+MOST_KEPT = 600_000
 _NEVER = 1 << 60
 
 
@@ -145,7 +146,13 @@ class PrefixEncoder:
             self.pieces = {"": b""}
         new = set().union(*parts).difference(self.pieces)
         split = {p: self._split(p) for p in new if p not in self.added}
-        ids = self.encode_words({w for words in split.values() for w in words})
+        collects = gc.isenabled()
+        gc.disable()  # a trie is many small dicts without cycles
+        try:
+            ids = self.encode_words({w for words in split.values() for w in words})
+        finally:
+            if collects:
+                gc.enable()
         for piece, words in split.items():
             self.pieces[piece] = np.array([i for w in words for i in ids[w]], "<i4").tobytes()
         self.pieces.update((m, np.array([i], "<i4").tobytes()) for m, i in self.added.items())
@@ -182,7 +189,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
         encoder = _encoder(vocabulary)
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for a, b in slices(texts):
+            for a, b in slices(texts, 1_000_000):
                 ids, first = encoder.encode(texts[a:b])
                 lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids))
                 yield pa.record_batch([batch.column(0).slice(a, b - a), lists], [id_col, "ids"])
