@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,16 @@ from orderlake.llm.tables import stored
 from orderlake.llm.words import slices
 
 BLOCK = 1 << 18
-MOST_KEPT = 1_000_000
+#: Most pieces of text whose ids a Python worker keeps for later batches.
+MOST_KEPT = 500_000
 _CUT = re.compile(r" (?=\S)")
 _RUNS = re.compile(r" (?=\s|\Z)")
+#: The split pattern of byte-level vocabularies: clitics, letters, digits, other marks, white space.
+_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_RARE = re.compile("[^\t\n\r -\u024f]")
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+#: Such vocabularies write the other bytes as the characters from 256 on, in order.
+_VISIBLE = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 
 
 class ByteEncoder:
@@ -48,6 +56,7 @@ class ByteEncoder:
         self.added = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
         self.marks = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
         self.kind = "<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4"
+        self.tokens = self.library.model.tokenize
         self.kept: dict[str | tuple, bytes] = {}
 
     def _pieces(self, text: str) -> list[str | tuple]:
@@ -58,6 +67,22 @@ class ByteEncoder:
         rest[0] = (rest[0],)
         return rest
 
+    def _add(self, piece: str | tuple) -> bytes:
+        """Encode a piece, part by part: a word is known already where it stood without its comma."""
+        text = " " + piece if isinstance(piece, str) else piece[0]
+        if isinstance(piece, tuple) and len(piece) == 2:
+            ids = [piece[1]]
+        elif text.lstrip(" ").isalpha() or len(parts := _PARTS.findall(text)) == 1:
+            ids = [t.id for t in self.tokens(text.encode().decode("latin-1").translate(_VISIBLE))]
+        elif _RARE.search(text):  # scripts whose classes may differ between libraries
+            ids = self.library.encode(text, add_special_tokens=False).ids
+        else:
+            keys = [p[1:] if p[0] == " " and len(p) > 1 else (p,) for p in parts]
+            self.kept[piece] = found = b"".join([self.kept.get(k) or self._add(k) for k in keys])
+            return found
+        self.kept[piece] = found = np.array(ids, self.kind).tobytes()
+        return found
+
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """The ids of each text and then `end`, as little-endian integers of self.kind."""
         parts = [self._pieces(t or "") for t in texts]
@@ -66,11 +91,8 @@ class ByteEncoder:
                 parts[i] = [p for s in self.marks.split(text) for p in ([(s, self.added[s])] if s in self.added else self._pieces(s))]
         if len(self.kept) > MOST_KEPT:
             self.kept = {}
-        new = list(set().union(*parts).difference(self.kept))
-        plain = [p for p in new if isinstance(p, str) or len(p) == 1]
-        found = self.library.encode_batch_fast([" " + p if isinstance(p, str) else p[0] for p in plain], add_special_tokens=False)
-        self.kept.update((p, np.array(e.ids, self.kind).tobytes()) for p, e in zip(plain, found))
-        self.kept.update(((m, i), np.array([i], self.kind).tobytes()) for m, i in self.added.items())
+        for piece in set().union(*parts).difference(self.kept):
+            self._add(piece)
         last = np.array([end], self.kind).tobytes()
         return [b"".join(map(self.kept.__getitem__, p)) + last for p in parts]
 
@@ -87,7 +109,7 @@ def tokenise(docs: DataFrame, vocabulary: str, end: int, id_col: str, text_col:
         part, total, width = TaskContext.get().partitionId(), 0, np.dtype(encoder.kind).itemsize
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for a, b in slices(texts):
+            for a, b in slices(texts, 1_000_000):
                 ids = encoder.encode(texts[a:b], end)
                 sums = total + np.cumsum([0, *(len(x) // width for x in ids)])
                 total = int(sums[-1])
