@@ -10,6 +10,7 @@ or count.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from orderlake.session import checkpointed, scratch_dir
 from orderlake.sources import api, landing
 from orderlake.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # Fixed lineage values for jobs run from the command line, so reruns are comparable.
 BATCH_SOURCE = "api"
 BATCH_ID = "batch-0001"
@@ -86,7 +89,14 @@ def mart_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).mart_revenue_daily
+    """Rebuild the daily revenue table, test it and return it."""
+    path = scratch_dir(spark, "mart_revenue_daily")
+    daily = model(spark, folder).mart_revenue_daily
+    daily.write.mode("overwrite").parquet(path)
+    mart = spark.read.schema(daily.schema).parquet(path)
+    if not quality.check_non_negative(mart).isEmpty():
+        log.warning("mart_revenue_daily has days with negative gross revenue")
+    return mart
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +270,12 @@ def page_unnest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
-    validated = api.validate_records(api.page_unnest(Tables(spark, folder).api_pages))
+    """Judge every record; rejected ones go to a quarantine folder, and their number per entity to the log."""
+    validated = checkpointed(api.validate_records(api.page_unnest(Tables(spark, folder).api_pages)))
+    rejected = validated.where(~F.col("is_valid"))
+    rejected.write.parquet(scratch_dir(spark, "quarantine"))
+    for row in rejected.groupBy("entity").count().collect():
+        log.warning("%s rejected records of %s", row["count"], row["entity"])
     return validated.select("page_id", "record_index", "entity", "is_valid")
 
 
@@ -348,7 +363,7 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.approx_top_products(model(spark, folder).lines, 20)
+    return metrics.approx_top_products(model(spark, folder).mart_order_lines, 20)
 
 
 def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,18 +22,19 @@ def flag_orphans(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
 def resolve_orphans(stg_orders: DataFrame, stg_customers: DataFrame, policy: str = "flag",
                     quarantine_path: str | None = None) -> DataFrame:
     """Apply an orphan policy: 'flag' keeps all lines, 'unknown' maps orphans to
-    an unknown member, 'quarantine' keeps only known lines and (when a path is
-    given) writes the orphans there for a later replay."""
+    an unknown member, 'quarantine' keeps only known lines and writes the
+    orphans to `quarantine_path`, which it needs, for a later replay."""
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}")
+    if policy == "quarantine" and not quarantine_path:
+        raise ValueError("the quarantine policy needs a path that keeps the orphans")
     flagged = flag_orphans(stg_orders, stg_customers)
     out = flagged.select("order_id", "order_item_id", "customer_id", "is_orphan")
     if policy == "unknown":
         return out.withColumn("customer_id", F.when(F.col("is_orphan"), F.lit(UNKNOWN_CUSTOMER))
                               .otherwise(F.col("customer_id")))
     if policy == "quarantine":
-        if quarantine_path:
-            flagged.where(F.col("is_orphan")).drop("is_orphan").write.mode("append").parquet(quarantine_path)
+        flagged.where(F.col("is_orphan")).drop("is_orphan").write.mode("append").parquet(quarantine_path)
         return out.where(~F.col("is_orphan"))
     return out
 

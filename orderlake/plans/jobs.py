@@ -64,7 +64,8 @@ def _done(spark: SparkSession, run_root: str) -> dict[str, tuple[str, int]]:
     stages = _stage_log(spark, run_root)
     if stages is None:
         return {}
-    return {r["stage"]: (r["status"], r["rows"]) for r in stages.collect()}
+    latest = stages.groupBy("stage").agg(F.max_by(F.struct("status", "rows"), "finished_at").alias("last"))
+    return {r["stage"]: (r["last"]["status"], r["last"]["rows"]) for r in latest.collect()}
 
 
 def _record(spark: SparkSession, run_root: str, stage: str, status: str, rows: int) -> None:
@@ -73,13 +74,25 @@ def _record(spark: SparkSession, run_root: str, stage: str, status: str, rows: i
         .write.mode("append").parquet(f"{run_root}/_stages")
 
 
+def _with_loaded(spark: SparkSession, model: RetailModel, root: str) -> RetailModel:
+    """The model over its raw tables and the rows that this run has loaded; repeats collapse in staging."""
+    def both(known: DataFrame, entity: str) -> DataFrame:
+        loaded = spark.read.parquet(f"{root}/raw_{entity}")
+        return known.unionByName(loaded.select(*(F.col(f.name).cast(f.dataType) for f in known.schema)))
+
+    return RetailModel(both(model.raw_orders, "orders"), both(model.raw_customers, "customers"),
+                       both(model.raw_products, "products"),
+                       model.as_of, model.inactive_days, model.revenue_statuses)
+
+
 def daily_refresh(spark: SparkSession, api_pages: DataFrame, landing_lines: DataFrame, model: RetailModel,
                   run_root: str, run_date: dt.date, ingested_at: dt.datetime | None = None) -> DataFrame:
     """One scheduled run: extract, load, transform, with a rolled-up status.
 
     Each stage records its outcome in <run_root>/_stages when it finishes;
     rerunning with the same run_root skips stages already recorded as
-    successful, so a stopped run resumes where it stopped.  A failing
+    successful, so a stopped run resumes where it stopped.  The transform
+    reads the known raw tables together with what the load stage wrote.  A failing
     stage does not stop the later ones; the run is 'success' only if every
     stage succeeded, else 'partial_failure'.
     """
@@ -103,11 +116,11 @@ def daily_refresh(spark: SparkSession, api_pages: DataFrame, landing_lines: Data
         return result.summary.agg(F.sum("records_valid")).first()[0] or 0
 
     def do_load() -> int:
-        counts = landing.load_raw_typed(landing_lines, f"{run_root}/raw")
+        counts = landing.load_raw_typed(landing_lines, f"{run_root}/raw", replace=True)
         return counts.agg(F.sum("loaded")).first()[0] or 0
 
     def do_transform() -> int:
-        return build_marts(spark, model, f"{run_root}/marts").agg(F.sum("rows")).first()[0] or 0
+        return build_marts(spark, _with_loaded(spark, model, f"{run_root}/raw"), f"{run_root}/marts").agg(F.sum("rows")).first()[0] or 0
 
     run("extract", do_extract)
     run("load", do_load)

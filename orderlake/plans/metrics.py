@@ -116,7 +116,7 @@ def revenue_anomalies(daily: DataFrame, window: int = 28, min_days: int = 7,
     dated = F.col("order_date").isNotNull()
     stats = daily.select(
         "order_date", "gross_revenue_dollars",
-        F.when(dated, F.count("gross_revenue_dollars").over(w)).otherwise(F.lit(0)).cast("long").alias("baseline_days"),
+        F.when(dated, F.count(F.lit(1)).over(w)).otherwise(F.lit(0)).cast("long").alias("baseline_days"),
         F.when(dated, F.avg("gross_revenue_dollars").over(w)).alias("baseline_mean"),
         F.when(dated, F.stddev_pop("gross_revenue_dollars").over(w)).alias("baseline_std"),
     )
@@ -247,7 +247,7 @@ select order_date, gross_revenue_dollars, baseline_days, baseline_mean, baseline
             then (gross_revenue_dollars - baseline_mean) / baseline_std end) > {threshold}, false) as is_anomaly
 from (
   select order_date, gross_revenue_dollars,
-         case when order_date is null then 0 else count(gross_revenue_dollars) over w end as baseline_days,
+         case when order_date is null then 0 else count(*) over w end as baseline_days,
          case when order_date is not null then avg(gross_revenue_dollars) over w end as baseline_mean,
          case when order_date is not null then stddev_pop(gross_revenue_dollars) over w end as baseline_std
   from ({mart_revenue_daily})

@@ -163,16 +163,17 @@ def late_delivery_model(enriched: DataFrame, customers: DataFrame, seed: int = 1
     Trained (gradient-boosted trees) on delivered lines with a 20%
     hold-out; scores every line that has an estimate but no delivery yet,
     plus the delivered ones for comparison.  Categories and states are
-    indexed as categorical features, so `max_bins` must be at least the
-    number of distinct categories.
+    hashed to `max_bins` / 2 values, so any number of them can be used.
     """
+    hashed = lambda c: F.pmod(F.xxhash64(c), F.lit(max_bins // 2)).cast("string")
     feats = delivery_features(enriched, customers)
+    feats = feats.withColumns({f"{c}_hash": hashed(c) for c in ("customer_state", "product_category_name")})
     delivered = feats.where(F.col("order_delivered_customer_date").isNotNull()
                             & F.col("order_estimated_delivery_date").isNotNull()) \
         .withColumn("label", (~F.col("delivered_on_time")).cast("double"))
     pipeline = Pipeline(stages=[
         Imputer(inputCols=list(LATE_NUMERIC), outputCols=[f"{c}_i" for c in LATE_NUMERIC]),
-        StringIndexer(inputCols=["customer_state", "product_category_name"],
+        StringIndexer(inputCols=["customer_state_hash", "product_category_name_hash"],
                       outputCols=["state_idx", "category_idx"], handleInvalid="keep"),
         VectorAssembler(inputCols=[f"{c}_i" for c in LATE_NUMERIC] + ["state_idx", "category_idx"],
                         outputCol="features"),

@@ -21,12 +21,13 @@ def _labelled(df: DataFrame, label: str, column: str) -> DataFrame:
 def entity_counts(raw_orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Row counts of the raw entities (all versions and repeats) plus their total.
 
-    One job: the three scans read no columns, and a rollup adds the total.
+    One job: the three scans read no columns, and the total is summed from the counts.
     """
     tagged = (_labelled(raw_orders, "orders", "entity")
               .unionAll(_labelled(raw_customers, "customers", "entity"))
               .unionAll(_labelled(raw_products, "products", "entity")))
-    counts = tagged.rollup("entity").agg(F.count(F.lit(1)).alias("records"))
+    counted = tagged.groupBy("entity").agg(F.count(F.lit(1)).alias("records"))
+    counts = counted.rollup("entity").agg(F.sum("records").alias("records"))
     return counts.select(F.coalesce("entity", F.lit("total")).alias("entity"), "records")
 
 
@@ -88,12 +89,14 @@ def churn_recent(history: DataFrame, n: int = 3) -> DataFrame:
 
 
 def batch_audit(raw_orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """Rows per (source, batch) over all raw tables, plus a TOTAL row; one grouping-sets job."""
+    """Rows per (source, batch) over all raw tables, plus a TOTAL row; counted per batch first."""
     cols = ["_source", "_batch_id", "_ingested_at"]
     rows = raw_orders.select(*cols).unionAll(raw_customers.select(*cols)).unionAll(raw_products.select(*cols))
-    grouped = rows.groupingSets([["_source", "_batch_id"], []], "_source", "_batch_id").agg(
-        F.min("_ingested_at").alias("ingested_at"),
-        F.count(F.lit(1)).alias("records"),
+    batches = rows.groupBy("_source", "_batch_id").agg(
+        F.min("_ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("records"))
+    grouped = batches.groupingSets([["_source", "_batch_id"], []], "_source", "_batch_id").agg(
+        F.min("ingested_at").alias("ingested_at"),
+        F.sum("records").alias("records"),
         F.grouping_id().alias("_gid"))
     is_total = F.col("_gid") != 0
     return grouped.select(

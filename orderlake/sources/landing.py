@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.session import checkpointed
 
@@ -110,23 +111,32 @@ def read_landing_lines(spark: SparkSession, root: str, entity: str) -> DataFrame
                         "file_path", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def _is_one_object(line: Column) -> Column:
+    """Whether a line is exactly one JSON object: inside brackets it is a list with one object."""
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    return F.coalesce(F.schema_of_variant(listed).startswith("ARRAY<OBJECT"), F.lit(False)) \
+        & F.try_variant_get(listed, "$[1]", "variant").isNull()
+
+
 def load_raw_refresh(spark: SparkSession, landing_root: str, target_root: str,
                      entities: Sequence[str] = ("orders", "customers", "products")) -> DataFrame:
     """Drop and rebuild each raw table from every landed file of its entity.
 
     Reads the whole entity root (every ingestion_date partition), infers
-    the union of all fields, drops empty and unparseable lines, keeps every
+    the union of all fields, keeps the lines that are one JSON object in every
     version, and overwrites `target_root/raw_<entity>`.  Returns the row
     count per entity; an entity without files is an error.
     """
     counts = []
     for entity in entities:
         path = f"{landing_root.rstrip('/')}/{entity}"
-        df = spark.read.option("mode", "PERMISSIVE").json(path)
-        if "_corrupt_record" in df.columns:
-            df = df.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
+        found = spark.read.option("mode", "PERMISSIVE").json(path).schema
+        fields = StructType([f for f in found if f.name not in ("_corrupt_record", "ingestion_date")])
+        records = spark.read.text(path).where(_is_one_object(F.col("value")))
+        df = records.select(F.from_json("value", fields).alias("r"), "ingestion_date").select("r.*", "ingestion_date")
         target = f"{target_root.rstrip('/')}/raw_{entity}"
-        df.write.mode("overwrite").partitionBy("ingestion_date").parquet(target)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("ingestion_date").parquet(target))
         loaded = spark.read.parquet(target)
         counts.append(loaded.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(entity).alias("entity"), "rows"))
     out = counts[0]
@@ -209,7 +219,11 @@ def type_landed_lines(lines: DataFrame, entity: str) -> DataFrame:
     failures = []
     for name, target, _ in schema:
         absent = F.col(f"_f_{name}").isNull() | (F.col(f"_k_{name}") == "VOID")
-        raw = F.when(F.col(f"_k_{name}") == "STRING", F.col(f"_t_{name}")).otherwise(F.to_json(f"_f_{name}"))
+        # A parsed number has lost its trailing zeros, so its text comes from the line.
+        number = F.regexp_extract("line", rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+        raw = (F.when(F.col(f"_k_{name}") == "STRING", F.col(f"_t_{name}"))
+               .when(F.col(f"_k_{name}").rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)") & (number != ""), number)
+               .otherwise(F.to_json(f"_f_{name}")))
         failures.append(F.when(~absent & F.col(name).isNull(),
                                F.struct(F.lit(name).alias("colname"), raw.alias("raw_field_value"),
                                         F.lit(f"cannot convert to {target}").alias("err_reason"))))
@@ -235,22 +249,25 @@ ERROR_COLUMNS = ("entity", "ingestion_date", "file_path", "line_no", "colname",
 
 
 def load_raw_typed(lines: DataFrame, target_root: str,
-                   entities: Sequence[str] = ("orders", "customers", "products")) -> DataFrame:
+                   entities: Sequence[str] = ("orders", "customers", "products"), replace: bool = False) -> DataFrame:
     """Typed load of landed lines: (entity, loaded, rejected) counts.
 
     Each entity's typed lines are materialised once (checkpoint), then
     loaded rows are appended to <target_root>/raw_<entity> (partitioned by
     ingestion_date) and rejected lines to <target_root>/load_errors, one
-    row per line with the first failing column.
+    row per line with the first failing column.  With `replace` the tables
+    are overwritten instead, so that a repeated load leaves one copy.
     """
     parts = []
-    for entity in entities:
+    for i, entity in enumerate(entities):
+        mode = "overwrite" if replace else "append"
         typed = checkpointed(type_landed_lines(lines, entity))
         ok = typed.where(F.col("err_reason").isNull())
         (ok.drop("colname", "raw_field_value", "err_reason", "entity", "file_path", "line_no")
-         .write.mode("append").partitionBy("ingestion_date").parquet(f"{target_root}/raw_{entity}"))
+         .write.mode(mode).option("partitionOverwriteMode", "static")
+         .partitionBy("ingestion_date").parquet(f"{target_root}/raw_{entity}"))
         (typed.where(F.col("err_reason").isNotNull()).select(*ERROR_COLUMNS)
-         .write.mode("append").parquet(f"{target_root}/load_errors"))
+         .write.mode(mode if i == 0 else "append").parquet(f"{target_root}/load_errors"))
         parts.append(typed.agg(F.count_if(F.col("err_reason").isNull()).alias("loaded"),
                                F.count_if(F.col("err_reason").isNotNull()).alias("rejected"))
                      .select(F.lit(entity).alias("entity"), "loaded", "rejected"))
@@ -317,9 +334,13 @@ def missing_partition_dates(lines: DataFrame) -> DataFrame:
 
 
 
-def _json_type(kind: Column) -> Column:
-    """Variant type name -> JSON type name (string, integer, decimal, boolean, object, array)."""
+def _json_type(kind: Column, text: Column) -> Column:
+    """Variant type name and source text -> JSON type name (string, integer, decimal, boolean, object, array).
+
+    A number with a fraction or exponent is a decimal even if its value is whole."""
+    number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
     return (F.when(kind == "STRING", F.lit("string"))
+            .when(number & text.rlike("[.eE]"), F.lit("decimal"))
             .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
             .when(kind.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.lit("integer"))
             .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.lit("decimal"))
@@ -338,10 +359,10 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """
     parsed = _parsed(lines)
     kv = parsed.where(F.col("_v").isNotNull()).select(
-        "entity", "ingestion_date",
+        "entity", "ingestion_date", F.from_json("line", "map<string,string>").alias("texts"),
         F.explode(F.try_variant_get("_v", "$", "map<string,variant>")).alias("field", "value"))
     fields = (kv.groupBy("entity", "ingestion_date", "field")
-              .agg(F.array_join(F.array_sort(F.collect_set(_json_type(F.schema_of_variant("value")))), ",")
+              .agg(F.array_join(F.array_sort(F.collect_set(_json_type(F.schema_of_variant("value"), F.col("texts")[F.col("field")]))), ",")
                    .alias("types")))
     dates = fields.select("entity", "ingestion_date").distinct()
     w = Window.partitionBy("entity").orderBy("ingestion_date")

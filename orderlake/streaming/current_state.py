@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.plans.incremental import is_committed, read_target, upsert_order_lines
+from orderlake.plans.incremental import batch_tag, is_committed, read_target, upsert_order_lines
 from orderlake.plans.staging import clean_orders
 
 
@@ -29,7 +29,7 @@ def start_current_state(spark: SparkSession, source_dir: str, schema, table: str
     versions = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
                 .parquet(source_dir))
     writer = (versions.writeStream
-              .foreachBatch(lambda df, bid: apply_versions(spark, df, table, root, f"batch-{bid}"))
+              .foreachBatch(lambda df, bid: apply_versions(spark, df, table, root, batch_tag(spark, bid)))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.plans.incremental import is_committed, read_target, refresh_revenue
+from orderlake.plans.incremental import batch_tag, is_committed, read_target, refresh_revenue
 from orderlake.plans.marts import REVENUE_STATUSES
 from orderlake.plans.staging import clean_orders
 
@@ -34,7 +34,7 @@ def start_revenue_stream(spark: SparkSession, source_dir: str, schema, lines_tab
                 .parquet(source_dir))
     writer = (versions.writeStream
               .foreachBatch(lambda df, bid: apply_revenue_batch(spark, df, lines_table, lines_root, mart_table,
-                                                                mart_root, f"batch-{bid}"))
+                                                                mart_root, batch_tag(spark, bid)))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
