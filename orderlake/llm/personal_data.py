@@ -35,18 +35,18 @@ _TERM = r"\p{L}{3,}+"
 NEAR = 60
 
 
-def _located(rows: DataFrame, pattern: str) -> DataFrame:
-    """doc, value, start, end (code points, end exclusive), before and after of each match in doc, text."""
-    parts = rows.select("doc", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("found"),
+def _located(rows: DataFrame, pattern: Column, *keys: str) -> DataFrame:
+    """keys, value, start, end (code points, end exclusive), before and after of each match in `text`."""
+    parts = rows.select(*keys, F.regexp_extract_all("text", pattern, F.lit(0)).alias("found"),
                         F.split("text", pattern, -1).alias("gaps")).where("size(found) > 0")
-    each = parts.select("doc", F.posexplode(F.arrays_zip(
+    each = parts.select(*keys, F.posexplode(F.arrays_zip(
         "found", F.slice("gaps", 1, F.size("found")).alias("before"),
         F.slice("gaps", 2, F.size("found")).alias("after"))).alias("i", "x"))
-    each = each.select("doc", "i", F.col("x.found").alias("value"), F.col("x.before").alias("before"),
+    each = each.select(*keys, "i", F.col("x.found").alias("value"), F.col("x.before").alias("before"),
                        F.col("x.after").alias("after"))
-    end = F.sum(F.length("before") + F.length("value")).over(Window.partitionBy("doc").orderBy("i"))
+    end = F.sum(F.length("before") + F.length("value")).over(Window.partitionBy(*keys).orderBy("i"))
     return (each.select("*", end.alias("end")).select(
-        "doc", "value", (F.col("end") - F.length("value")).alias("start"), "end",
+        *keys, "value", (F.col("end") - F.length("value")).alias("start"), "end",
         F.right("before", F.lit(NEAR)).alias("before"), F.left("after", F.lit(NEAR)).alias("after")))
 
 
@@ -66,7 +66,7 @@ def entities(rows: DataFrame) -> DataFrame:
     found = None
     for kind, pattern in PATTERNS.items():
         some = digits.where(hints[kind]) if kind in hints else digits
-        some = _located(some, pattern).where(_valid(kind)).select(F.lit(kind).alias("kind"), "*")
+        some = _located(some, F.lit(pattern), "doc").where(_valid(kind)).select(F.lit(kind).alias("kind"), "*")
         found = some if found is None else found.union(some)
     return stored(found, "entities")
 
@@ -110,10 +110,11 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if not terms.isEmpty():
         terms = small(terms, 1_000_000)
         words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term")
-        hit = stored(rows.select("doc", words).join(terms, "term", "left_semi").select("doc").distinct(), "with_terms")
-        placed = _located(rows.join(small(hit, 1_000_000), "doc", "left_semi"), _TERM)
-        spans = spans.union(placed.select("doc", F.lower("value").alias("term"), "start", "end").join(terms, "term")
-                            .select("doc", "kind", "start", "end"))
+        hit = stored(rows.select("doc", words).join(terms, "term"), "with_terms")
+        # Only the listed words are located, each by a pattern of its own.
+        word = F.concat(F.lit(r"(?iu)(?<!\p{L})"), F.col("term"), F.lit(r"(?!\p{L})"))
+        placed = _located(rows.join(small(hit, 1_000_000), "doc"), word, "doc", "term", "kind")
+        spans = spans.union(placed.select("doc", "kind", "start", "end"))
     return spans.withColumnRenamed("doc", id_col)
 
 
