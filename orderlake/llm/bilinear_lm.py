@@ -59,7 +59,16 @@ def count_words(training: DataFrame) -> DataFrame:
 
 def _head(counts: DataFrame) -> Counts:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
+    # Words by the size of their count tell from which size on at most HEAD words remain.
+    size = F.floor(16 * F.log2("n"))
+    least, taken = None, 0
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > HEAD:
+            break
+        least = row["size"]
+    top = counts.where(size >= least if least is not None else F.lit(False)).toPandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True])
     words = top["word"].to_numpy(np.int64).view(np.uint64)
     classes = np.minimum(np.arange(len(words)), CLASSES)
     order = np.argsort(words)
