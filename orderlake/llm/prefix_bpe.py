@@ -16,6 +16,7 @@ from __future__ import annotations
 import gc
 import json
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,7 +56,7 @@ class PrefixEncoder:
         self.marks = re.compile("(" + "|".join(sorted(map(re.escape, self.added), key=len, reverse=True)) + ")")
         ends = r"'(?:s|t|re|ve|m|ll|d)"  # clitics that stand alone
         self.ascii_words = re.compile(rf"{ends}|[a-z]+|[0-9]|[^\sa-z0-9]+")
-        self.fits_kept: dict[tuple[int, int], bool] = {}
+        self.fits_kept: dict[int, bool] = {}  # by left << 32 | right
         self.right_edge: dict[int, list[tuple[int, int]]] = {}
         self.left_edge: dict[int, list[tuple[int, int]]] = {}
         self.whole: dict[int, bool] = {}
@@ -71,19 +72,17 @@ class PrefixEncoder:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens stay apart when their joined text is encoded."""
-        known = self.fits_kept.get((left, right))
-        if known is None:
-            if left not in self.right_edge:
-                self.right_edge[left] = self._edge(left, 1)
-            if right not in self.left_edge:
-                self.left_edge[right] = self._edge(right, 0)
-            ranks = self.ranks
-            # On equal ranks the merge further to the left comes first.
-            known = not any(
-                (m := ranks.get((a, b), _NEVER)) < a_until and m <= b_until and m < _NEVER
-                for a, a_until in self.right_edge[left] for b, b_until in self.left_edge[right])
-            self.fits_kept[left, right] = known
-        return known
+        if left not in self.right_edge:
+            self.right_edge[left] = self._edge(left, 1)
+        if right not in self.left_edge:
+            self.left_edge[right] = self._edge(right, 0)
+        ranks = self.ranks
+        # On equal ranks the merge further to the left comes first.
+        apart = not any(
+            (m := ranks.get((a, b), _NEVER)) < a_until and m <= b_until and m < _NEVER
+            for a, a_until in self.right_edge[left] for b, b_until in self.left_edge[right])
+        self.fits_kept[left << 32 | right] = apart
+        return apart
 
     def stands(self, token: int) -> bool:
         """Whether the token is the encoding of its own text."""
@@ -96,38 +95,57 @@ class PrefixEncoder:
             self.whole[token] = known
         return known
 
-    def encode_words(self, words: set[str]) -> dict[str, list[int]]:
-        """The ids of each distinct word, by one walk over their trie."""
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of each distinct word, as 32-bit integers, by one walk over their trie."""
         root: dict = {}
         for word in words:
             node = root
             for c in word:
-                node = node.setdefault(c, {})
+                node = node[c] if c in node else node.setdefault(c, {})
             node[""] = None
-        done, lasts, inner, final = {}, [0], self.inner, self.last
+        # lasts[n] is the last token of the encoding of the first n characters of the path.
+        done, lasts, size = {}, [0], self.size
         walk = [(c, node) for c, node in root.items() if c]
         while walk:
             path, node = walk.pop()
-            n = len(path)
-            del lasts[n:]
-            ends_here = "" in node
-            if ends_here:
-                k, token = self._last_token(path, n, lasts, final)
-                ids = [token]
-                while k:
-                    ids.append(lasts[k])
-                    k -= self.size[lasts[k]]
-                done[path] = ids[::-1]
-            if len(node) > ends_here:
-                lasts.append(self._last_token(path, n, lasts, inner)[1])
-                walk += [(path + c, child) for c, child in node.items() if c]
+            del lasts[len(path):]
+            while True:
+                children = len(node)
+                if "" in node:
+                    children -= 1
+                    k, token = self._last_token(path, lasts, self.last)
+                    ids = [token]
+                    while k:
+                        ids.append(lasts[k])
+                        k -= size[lasts[k]]
+                    ids.reverse()
+                    done[path] = array("i", ids).tobytes()
+                if not children:
+                    break
+                lasts.append(self._last_token(path, lasts, self.inner)[1])
+                if children > 1:
+                    walk += [(path + c, child) for c, child in node.items() if c]
+                    break
+                for c, child in node.items():  # an only child is visited at once
+                    if c:
+                        path, node = path + c, child
+                        break
         return done
 
-    def _last_token(self, path: str, n: int, lasts: list[int], tokens: dict[str, int]) -> tuple[int, int]:
-        for k in range(n - 1, max(0, n - self.longest) - 1, -1):  # most tokens are short
-            token = tokens.get(path[k:])
-            if token is not None and (self.fits(lasts[k], token) if k else self.stands(token)):
-                return k, token
+    def _last_token(self, path: str, lasts: list[int], tokens: dict[str, int]) -> tuple[int, int]:
+        """Where the last token of the path begins, and the token; most tokens are short."""
+        n, fits = len(path), self.fits_kept
+        for k in range(n - 1, max(0, n - self.longest) - 1, -1):
+            part = path[k:]
+            if part in tokens:
+                token = tokens[part]
+                if not k:
+                    if self.stands(token):
+                        return k, token
+                else:
+                    pair = lasts[k] << 32 | token
+                    if fits[pair] if pair in fits else self.fits(lasts[k], token):
+                        return k, token
         raise ValueError("the vocabulary lacks a single byte")
 
     def _split(self, piece: str) -> list[str]:
@@ -149,12 +167,15 @@ class PrefixEncoder:
         collects = gc.isenabled()
         gc.disable()  # a trie is many small dicts without cycles
         try:
-            ids = self.encode_words({w for words in split.values() for w in words})
+            words = {w for words in split.values() for w in words}
+            # A lower-case ASCII word that stood alone before is known already.
+            known = {w: self.pieces[w] for w in words if w in self.pieces and w.isascii() and w.isalpha()}
+            ids = known | self.encode_words(words.difference(known))
         finally:
             if collects:
                 gc.enable()
         for piece, words in split.items():
-            self.pieces[piece] = np.array([i for w in words for i in ids[w]], "<i4").tobytes()
+            self.pieces[piece] = ids[words[0]] if len(words) == 1 else b"".join([ids[w] for w in words])
         self.pieces.update((m, np.array([i], "<i4").tobytes()) for m, i in self.added.items())
         joined = [b"".join(map(self.pieces.__getitem__, p)) for p in parts]
         return np.frombuffer(b"".join(joined), "<i4"), np.cumsum([0, *(len(j) // 4 for j in joined)])
