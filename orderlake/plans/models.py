@@ -78,7 +78,10 @@ def customer_segments_kmeans(lines: DataFrame, as_of: dt.date, k: int = 4, seed:
 # ---- churn propensity ------------------------------------------------------------
 
 def customer_features(lines: DataFrame, customers: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Order-history features of each customer from lines purchased before `cutoff`."""
+    """Order-history features of each customer, as they were known at `cutoff`.
+
+    Only deliveries before the cutoff count; order statuses carry no date, so they are left out.
+    """
     before = lines.where(F.col("customer_id").isNotNull()
                          & (F.col("order_purchase_timestamp") < F.lit(cutoff)))
     hist = before.groupBy("customer_id").agg(
@@ -87,16 +90,15 @@ def customer_features(lines: DataFrame, customers: DataFrame, cutoff: dt.date) -
         F.countDistinct("order_id").cast("double").alias("orders"),
         F.count(F.lit(1)).cast("double").alias("lines"),
         (F.coalesce(F.sum("price_cents"), F.lit(0)) / 100.0).alias("spend"),
-        F.avg((F.col("order_status") == "cancelled").cast("double")).alias("cancel_share"),
-        F.avg(F.col("delivered_on_time").cast("double")).alias("on_time_share"),
+        F.coalesce(F.avg(F.when(F.col("order_delivered_customer_date") < F.lit(cutoff),
+                                F.col("delivered_on_time").cast("double"))), F.lit(0.0)).alias("on_time_share"),
         F.countDistinct(F.trunc(F.col("order_purchase_timestamp").cast("date"), "month")).cast("double")
         .alias("active_months"))
     state = customers.select("customer_id", F.coalesce("customer_state", F.lit("?")).alias("customer_state"))
     return hist.join(state, "customer_id", "left").fillna({"customer_state": "?"})
 
 
-CHURN_NUMERIC = ("recency_days", "tenure_days", "orders", "lines", "spend", "cancel_share", "on_time_share",
-                 "active_months")
+CHURN_NUMERIC = ("recency_days", "tenure_days", "orders", "lines", "spend", "on_time_share", "active_months")
 
 
 def churn_propensity_model(lines: DataFrame, customers: DataFrame, as_of: dt.date, horizon_days: int = 90,

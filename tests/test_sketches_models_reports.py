@@ -1,10 +1,14 @@
 """Approximate aggregates within their bounds, models beat chance, report shapes."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake import entrypoints
 from orderlake.plans import metrics, models, reports
+from orderlake.plans.model import RetailModel
+from tests.rows import customer, frames, order, product
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +56,16 @@ def test_models_beat_chance_on_held_out_rows(m):
     assert {r.segment for r in seg.scores.select("segment").distinct().collect()} == {0, 1, 2, 3}
 
 
+def test_churn_features_ignore_what_happens_after_the_cutoff(spark):
+    day = lambda d: dt.datetime(2024, 1, d)
+    orders = [order("o1", purchased=day(2), delivered=day(5), estimated=day(6)),
+              order("o2", purchased=day(3), delivered=day(20), estimated=day(9)),
+              order("o3", purchased=day(15), delivered=day(16), estimated=day(18))]
+    made = RetailModel(*frames(spark, orders, [customer()], [product()]))
+    got = models.customer_features(made.lines, made.stg_customers, dt.date(2024, 1, 10)).collect()
+    assert [(r.orders, r.on_time_share) for r in got] == [(2.0, 1.0)]
+
+
 def test_top_customers_break_ties_by_id(spark):
     df = spark.createDataFrame([("b", 1, 5.0, 1.0, None), ("a", 1, 5.0, 1.0, None), ("c", 1, 9.0, 1.0, None)],
                                "customer_id string, total_orders long, lifetime_total_dollars double, "
