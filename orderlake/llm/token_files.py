@@ -12,11 +12,12 @@ says how many tokens stand before it.  The code's lengths lie in the folder
 from __future__ import annotations
 
 import re
+import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,24 +27,28 @@ from orderlake.llm.tables import stored
 from orderlake.llm.words import slices
 
 BLOCK = 1 << 18
-#: Most pieces of text whose ids a Python worker keeps for later batches.
+#: Most pre-tokens whose ids a Python worker keeps for later batches.
 MOST_KEPT = 500_000
-_CUT = re.compile(r" (?=\S)")
-_RUNS = re.compile(r" (?=\s|\Z)")
+
+
+def _chars(kind: str) -> str:
+    """The characters below U+0250 whose Unicode category begins with `kind`."""
+    return "".join(chr(i) for i in range(0x250) if unicodedata.category(chr(i)).startswith(kind))
+
+
+_L, _N, _S = _chars("L"), _chars("N"), "\t\n\r \x85\xa0"
 #: The split pattern of byte-level vocabularies: clitics, letters, digits, other marks, white space.
-_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
+#: Control characters and other scripts, whose classes are left to the library.
 _RARE = re.compile("[^\t\n\r -\u024f]")
+_CUT = re.compile(r"(?= \S)")
 _SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
 #: Such vocabularies write the other bytes as the characters from 256 on, in order.
 _VISIBLE = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 
 
 class ByteEncoder:
-    """Byte-level tokens by the tokenizers library, which sees each distinct piece of text once.
-
-    No token reaches across a space that stands before a visible character, so
-    texts are cut there.
-    """
+    """Byte-level tokens by the tokenizers library, which sees each distinct pre-token once."""
 
     def __init__(self, tokenizer_json: str):
         import json
@@ -57,42 +62,38 @@ class ByteEncoder:
         self.marks = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
         self.kind = "<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4"
         self.tokens = self.library.model.tokenize
-        self.kept: dict[str | tuple, bytes] = {}
-
-    def _pieces(self, text: str) -> list[str | tuple]:
-        if not text:
-            return []
-        rest = text.split(" ") if not _RUNS.search(text) else _CUT.split(text)
-        # Pieces after a cut stand without their space; a tuple marks the first piece, which has none.
-        rest[0] = (rest[0],)
-        return rest
-
-    def _add(self, piece: str | tuple) -> bytes:
-        """Encode a piece, part by part: a word is known already where it stood without its comma."""
-        text = " " + piece if isinstance(piece, str) else piece[0]
-        if isinstance(piece, tuple) and len(piece) == 2:
-            ids = [piece[1]]
-        elif text.lstrip(" ").isalpha() or len(parts := _PARTS.findall(text)) == 1:
-            ids = [t.id for t in self.tokens(text.encode().decode("latin-1").translate(_VISIBLE))]
-        elif _RARE.search(text):  # scripts whose classes may differ between libraries
-            ids = self.library.encode(text, add_special_tokens=False).ids
-        else:
-            keys = [p[1:] if p[0] == " " and len(p) > 1 else (p,) for p in parts]
-            self.kept[piece] = found = b"".join([self.kept.get(k) or self._add(k) for k in keys])
-            return found
-        self.kept[piece] = found = np.array(ids, self.kind).tobytes()
-        return found
+        self.kept: dict[str, bytes] = {}
+
+    def _split(self, text: str) -> list[str]:
+        """The pre-tokens of a text; a word with rare characters stays whole.
+
+        No token reaches across a space that stands before a visible character.
+        """
+        if not _RARE.search(text):
+            return _PARTS.findall(text)
+        return [p for word in _CUT.split(text) for p in ([word] if _RARE.search(word) else _PARTS.findall(word))]
+
+    def _learn(self, parts: list[str]) -> None:
+        """Keep the ids of parts that haven't been seen."""
+        plain = [p for p in parts if p not in self.added and not _RARE.search(p)]
+        for part in set(parts).difference(plain):
+            ids = [self.added[part]] if part in self.added else self.library.encode(part, add_special_tokens=False).ids
+            self.kept[part] = np.array(ids, self.kind).tobytes()
+        # The byte FF, which no text holds, stands between the parts while their bytes are translated.
+        shown = b"\xff".join(map(str.encode, plain)).decode("latin-1").translate(_VISIBLE).split("\xff")
+        code = "H" if self.kind == "<u2" else "I"
+        for part, text in zip(plain, shown):
+            self.kept[part] = array(code, [t.id for t in self.tokens(text)]).tobytes()
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """The ids of each text and then `end`, as little-endian integers of self.kind."""
-        parts = [self._pieces(t or "") for t in texts]
+        parts = [self._split(t) if t else [] for t in texts]
         for i, text in enumerate(texts):
             if text and self.added and self.marks.search(text):
-                parts[i] = [p for s in self.marks.split(text) for p in ([(s, self.added[s])] if s in self.added else self._pieces(s))]
+                parts[i] = [p for s in self.marks.split(text) for p in ([s] if s in self.added else self._split(s))]
         if len(self.kept) > MOST_KEPT:
             self.kept = {}
-        for piece in set().union(*parts).difference(self.kept):
-            self._add(piece)
+        self._learn(list(set().union(*parts).difference(self.kept)))
         last = np.array([end], self.kind).tobytes()
         return [b"".join(map(self.kept.__getitem__, p)) + last for p in parts]
 
