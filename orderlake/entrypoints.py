@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions import month_start
 from orderlake.operators import checks, lookup, orphans
 from orderlake.plans import (
     churn,
@@ -48,6 +49,11 @@ def model(spark: SparkSession, folder: str, **params) -> RetailModel:
     return RetailModel(t.raw_orders, t.raw_customers, t.raw_products, **params)
 
 
+def _lines_by_month(m: RetailModel) -> DataFrame:
+    """Order lines with their purchase month, without the product join that the mart needs."""
+    return m.lines.withColumn("order_month", month_start("order_purchase_timestamp"))
+
+
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
     return model(spark, folder).stg_orders
 
@@ -149,12 +155,16 @@ def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.seller_scorecard(model(spark, folder).lines)
 
 
+def seller_delivery_sla(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.seller_delivery_sla(_lines_by_month(model(spark, folder)))
+
+
 def revenue_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.revenue_by_state_month(model(spark, folder).mart_orders)
 
 
 def delivery_performance_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.delivery_performance_monthly(model(spark, folder).mart_order_lines)
+    return metrics.delivery_performance_monthly(_lines_by_month(model(spark, folder)))
 
 
 def revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,7 +302,7 @@ def land_json(spark: SparkSession, folder: str, entity: str = "products") -> Dat
     stamped = checkpointed(_stamped(spark, folder).where(F.col("entity") == entity))
     root = scratch_dir(spark, "landing")
     day = BATCH_TIME.date()
-    landed_folder, written = landing.land_json(stamped, root, entity, day)
+    landed_folder, written = landing.land_json(stamped, root, entity, day, BATCH_ID)
     back = landing.read_back_landed(spark, stamped, landed_folder, written)
     return back.select("page_id", "record_index", F.lit(day).alias("ingestion_date"), "line")
 
@@ -376,6 +386,14 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.churn_propensity_model(m.lines, m.stg_customers, m.as_of).scores
 
 
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted spend of every customer in the next 12 months; logs the error on held-out customers."""
+    m = model(spark, folder)
+    forecast = models.customer_lifetime_value(m.lines, m.stg_customers, m.as_of)
+    log.info("mean absolute error on held-out customers: %s dollars", forecast.holdout_error)
+    return forecast.scores
+
+
 def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
     m = model(spark, folder).materialized()
     return models.late_delivery_model(m.order_lines_enriched, m.stg_customers).scores

@@ -53,9 +53,9 @@ def extract_entities(api_pages: DataFrame, landing_root: str, quarantine_root: s
 
     Validation runs once and is checkpointed (to the session's checkpoint
     folder), so landing, quarantine and counting reuse it.  Valid records
-    of each entity are appended as NDJSON under
-    <landing_root>/<entity>/ingestion_date=<run_date>/ with lineage fixed
-    once per batch; rejected records go to the quarantine with page id and
+    of each entity are landed as NDJSON under
+    <landing_root>/<entity>/ingestion_date=<run_date>/<batch_id>.json with
+    lineage fixed once per batch, so a retry with the same batch id replaces them; rejected records go to the quarantine with page id and
     reason.  A failure landing one entity is logged and does not stop the
     others.
     """
@@ -75,7 +75,7 @@ def extract_entities(api_pages: DataFrame, landing_root: str, quarantine_root: s
         try:
             stamped = api.stamp_lineage(validated.where((F.col("entity") == entity) & F.col("is_valid")),
                                         f"{entity}_api", batch_id, ingested_at)
-            landing.land_json(stamped, landing_root, entity, run_date)
+            landing.land_json(stamped, landing_root, entity, run_date, batch_id)
             result.status[entity] = "success"
         except Exception as exc:  # one entity's failure must not stop the others
             log.error("landing %s failed: %s", entity, exc)

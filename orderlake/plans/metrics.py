@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import (
@@ -79,6 +79,29 @@ def seller_scorecard(order_lines: DataFrame) -> DataFrame:
                                      F.col("delivered_lines").cast("double"))))
 
 
+def seller_delivery_sla(order_lines: DataFrame) -> DataFrame:
+    """Per seller and purchase month: share of delivered lines that came by the estimate, and its trend.
+
+    A line without an estimate counts as late.  quarter_rate covers the three
+    months ending with the month, previous_quarter_rate the three before.
+    """
+    delivered = order_lines.where(F.col("order_delivered_customer_date").isNotNull()
+                                  & F.col("order_month").isNotNull())
+    monthly = delivered.groupBy("seller_id", "order_month").agg(
+        F.count(F.lit(1)).alias("delivered_lines"), F.count_if(F.col("delivered_on_time")).alias("on_time_lines"))
+    month_number = F.year("order_month") * 12 + F.month("order_month")
+
+    def rate(first: int, last: int) -> Column:
+        months = Window.partitionBy("seller_id").orderBy(month_number).rangeBetween(first, last)
+        return F.sum("on_time_lines").over(months) / F.sum("delivered_lines").over(months)
+
+    now, before = F.col("quarter_rate"), F.col("previous_quarter_rate")
+    return monthly.select(
+        "*", (F.col("on_time_lines") / F.col("delivered_lines")).alias("on_time_rate"),
+        rate(-2, 0).alias("quarter_rate"), rate(-5, -3).alias("previous_quarter_rate"),
+    ).withColumn("trend", F.when(now > before, "up").when(now < before, "down").when(now == before, "flat"))
+
+
 def revenue_by_state_month(mart_orders: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
     """Monthly revenue by customer state from the star-joined lines."""
     qualifying = mart_orders.where(F.col("order_status").isin(list(statuses))

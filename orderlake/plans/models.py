@@ -19,11 +19,14 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import calendar_days
+from orderlake.functions import calendar_days, dollars_from_cent_sum
+from orderlake.operators.ranking import with_position
+from orderlake.session import checkpointed
 
 
 def holdout_split(df: DataFrame, keys: list[str], share: float = 0.2, seed: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -137,6 +140,65 @@ def churn_propensity_model(lines: DataFrame, customers: DataFrame, as_of: dt.dat
     return TrainedModel(model, auc, scores)
 
 
+# ---- customer lifetime value -----------------------------------------------------
+
+@dataclass
+class SpendForecast:
+    """Predicted spend per customer, and the mean absolute error on customers held out from training."""
+
+    model: PipelineModel | None
+    holdout_error: float | None
+    scores: DataFrame
+
+
+SPEND_FEATURES = ("spend_12m", "spend_before", "lines_12m", "freshness")
+
+
+def _spend_history(prefix: str, cutoff: Column) -> list[Column]:
+    """Aggregates of a customer's lines purchased before the cutoff."""
+    bought = F.col("order_purchase_timestamp")
+    year_ago = F.add_months(cutoff, -12)
+    recent, older = (bought < cutoff) & (bought >= year_ago), bought < year_ago
+    cents = F.col("price_cents") + F.col("freight_value_cents")
+    idle = calendar_days(F.max(F.when(bought < cutoff, bought)), cutoff)
+    return [
+        dollars_from_cent_sum(F.when(recent, cents)).alias(f"{prefix}spend_12m"),
+        dollars_from_cent_sum(F.when(older, cents)).alias(f"{prefix}spend_before"),
+        F.count_if(recent).cast("double").alias(f"{prefix}lines_12m"),
+        (30.0 / (30.0 + idle)).alias(f"{prefix}freshness"),
+    ]
+
+
+def customer_lifetime_value(lines: DataFrame, customers: DataFrame, as_of: dt.date, seed: int = 13) -> SpendForecast:
+    """Spend of every customer in the 12 months from as_of, with their position by it.
+
+    A linear model learns from the history before the last 12 months and the
+    spend in them, then predicts from the history before as_of.  One pass over
+    the lines gives both.  Customers without orders count as spending nothing;
+    a prediction below zero becomes zero.
+    """
+    history = lines.where(F.col("order_purchase_timestamp") < F.lit(as_of)).groupBy("customer_id").agg(
+        *_spend_history("then_", F.add_months(F.lit(as_of), -12)), *_spend_history("now_", F.lit(as_of)))
+    table = checkpointed(customers.select("customer_id").join(history, "customer_id", "left").na.fill(0.0))
+    at = lambda prefix: table.select(
+        "customer_id", F.col("now_spend_12m").alias("label"), *[F.col(prefix + c).alias(c) for c in SPEND_FEATURES])
+    train, test = holdout_split(at("then_"), ["customer_id"], 0.2, seed)
+    model = error = None
+    predicted = F.col("label")
+    scored = at("now_")
+    if not train.isEmpty():
+        model = Pipeline(stages=[
+            VectorAssembler(inputCols=list(SPEND_FEATURES), outputCol="features"),
+            LinearRegression(featuresCol="features", labelCol="label", regParam=0.1),
+        ]).fit(train)
+        predicted = F.col("prediction")
+        error = model.transform(test).agg(F.avg(F.abs(F.greatest(predicted, F.lit(0.0)) - F.col("label")))).first()[0]
+        scored = model.transform(scored)
+    scores = scored.select("customer_id", F.col("label").alias("spend_last_12m_dollars"),
+                           F.greatest(predicted, F.lit(0.0)).alias("predicted_12m_dollars"))
+    return SpendForecast(model, error, with_position(scores, [F.desc("predicted_12m_dollars"), F.asc("customer_id")]))
+
+
 # ---- late delivery --------------------------------------------------------------------
 
 LATE_NUMERIC = ("price_dollars", "freight_value_dollars", "product_weight_g", "promised_days",

@@ -58,17 +58,17 @@ NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 # ---- writing and reading files -------------------------------------------
 
-def land_json(stamped: DataFrame, root: str, entity: str, ingestion_date: dt.date) -> tuple[str, int]:
-    """Append the `line` column of a stamped batch under root/entity/ingestion_date=D/.
+def land_json(stamped: DataFrame, root: str, entity: str, ingestion_date: dt.date, batch_id: str) -> tuple[str, int]:
+    """Write the `line` column of a stamped batch to root/entity/ingestion_date=D/<batch_id>.json.
 
-    Spark names each file uniquely per write job, so appending never
-    rewrites an existing file.  Returns (partition folder, rows written);
-    pass a materialised (checkpointed) batch so counting it is cheap.
+    Each batch has a folder of its own: landing it again replaces what an
+    earlier attempt left there and touches no other batch.  Returns (batch
+    folder, rows written); pass a materialised (checkpointed) batch so
+    counting it is cheap.
     """
-    rows = stamped.count()
-    (stamped.select("line", F.lit(ingestion_date).cast("date").alias("ingestion_date"))
-     .write.mode("append").partitionBy("ingestion_date").text(f"{root.rstrip('/')}/{entity}"))
-    return partition_path(root, entity, ingestion_date), rows
+    folder = f"{partition_path(root, entity, ingestion_date)}/{batch_id}.json"
+    stamped.select("line").write.mode("overwrite").text(folder)
+    return folder, stamped.count()
 
 
 def partition_path(root: str, entity: str, ingestion_date: dt.date) -> str:
@@ -79,8 +79,7 @@ def read_back_landed(spark: SparkSession, stamped: DataFrame, folder: str, writt
     """The stamped records whose line is present in the landed folder.
 
     The landed text is read back and matched by exact line; the number of
-    landed lines must equal the `written` count returned by `land_json`
-    (a folder holding earlier batches too is compared by its new lines).
+    landed lines must equal the `written` count returned by `land_json`.
     """
     landed = spark.read.text(folder).select(F.col("value").alias("line"))
     found = landed.join(stamped.select("line").distinct(), "line", "left_semi").count()
@@ -302,7 +301,7 @@ def partition_files(spark: SparkSession, root: str, entity: str, ingestion_date:
     """Files of one landed partition with their line counts (from storage); empty if absent."""
     folder = partition_path(root, entity, ingestion_date)
     try:
-        lines = spark.read.text(folder)
+        lines = spark.read.option("recursiveFileLookup", "true").text(folder)  # one folder a batch
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], "file_path string, lines bigint")

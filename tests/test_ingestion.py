@@ -63,16 +63,18 @@ def test_stamp_overwrites_lineage_and_keeps_nulls(spark):
                                     "_ingested_at": "2024-09-02T03:04:05.000006Z"}
 
 
-def test_land_json_appends_and_reads_back(spark):
+def test_landing_a_batch_again_replaces_it_alone(spark):
     root = tempfile.mkdtemp(prefix="land-")
     df = spark.createDataFrame([(1, "products", i, json.dumps({"id": i})) for i in range(3)],
                                "page_id long, entity string, record_index int, record string")
     stamped = api.stamp_lineage(df, "src", "b-1", AT)
-    folder, written = landing.land_json(stamped, root, "products", AT.date())
-    assert folder.endswith("products/ingestion_date=2024-09-01") and written == 3
-    assert landing.read_back_landed(spark, stamped, folder, written).count() == 3
-    landing.land_json(stamped, root, "products", AT.date())
-    assert spark.read.text(folder).count() == 6
+    landing.land_json(stamped.where("record_index = 0"), root, "products", AT.date(), "b-1")
+    landing.land_json(stamped.where("record_index = 1"), root, "products", AT.date(), "b-2")
+    for _ in range(2):
+        folder, written = landing.land_json(stamped, root, "products", AT.date(), "b-1")
+        assert folder.endswith("products/ingestion_date=2024-09-01/b-1.json") and written == 3
+        assert landing.read_back_landed(spark, stamped, folder, written).count() == 3
+    assert sorted(r.id for r in spark.read.json(f"{root}/products").collect()) == [0, 1, 1, 2]
 
 
 def test_parquet_round_trip_keeps_rows_and_types(spark):
@@ -149,7 +151,7 @@ def test_partition_files_lists_landed_files(spark):
     root = tempfile.mkdtemp(prefix="inv-")
     df = spark.createDataFrame([(1, "products", i, json.dumps({"id": i})) for i in range(4)],
                                "page_id long, entity string, record_index int, record string")
-    landing.land_json(api.stamp_lineage(df, "src", "b-1", AT), root, "products", AT.date())
+    landing.land_json(api.stamp_lineage(df, "src", "b-1", AT), root, "products", AT.date(), "b-1")
     files = landing.partition_files(spark, root, "products", AT.date()).collect()
     assert sum(r.lines for r in files) == 4
     assert landing.partition_files(spark, root, "products", dt.date(2020, 1, 1)).count() == 0
