@@ -251,9 +251,11 @@ def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
-    return lookup.lookup_by_key(Tables(spark, folder).lookup_requests, m.stg_orders, m.stg_customers,
-                                m.stg_products)
+    t = Tables(spark, folder)
+    m = RetailModel(lookup.requested_versions(t.raw_orders, t.lookup_requests, "orders", "order_id"),
+                    lookup.requested_versions(t.raw_customers, t.lookup_requests, "customers", "customer_id"),
+                    lookup.requested_versions(t.raw_products, t.lookup_requests, "products", "product_id"))
+    return lookup.lookup_by_key(t.lookup_requests, m.stg_orders, m.stg_customers, m.stg_products)
 
 
 def page_slice(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,7 +390,7 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted spend of every customer in the next 12 months; logs the error on held-out customers."""
-    m = model(spark, folder)
+    m = model(spark, folder).materialized()
     forecast = models.customer_lifetime_value(m.lines, m.stg_customers, m.as_of)
     log.info("mean absolute error on held-out customers: %s dollars", forecast.holdout_error)
     return forecast.scores

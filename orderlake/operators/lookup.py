@@ -17,6 +17,15 @@ def current_keys(stg_orders: DataFrame, stg_customers: DataFrame, stg_products:
             .where(F.col("key").isNotNull()))
 
 
+def requested_versions(raw: DataFrame, requests: DataFrame, entity: str, key: str) -> DataFrame:
+    """The landed versions of the requested keys alone, so that only these are de-duplicated.
+
+    Safe where `key` is part of the table's natural key and staging keeps it as it is.
+    """
+    wanted = requests.where(F.col("entity") == entity).select(F.col("requested_key").alias(key)).distinct()
+    return raw.join(wanted, key, "left_semi")
+
+
 def lookup_by_key(requests: DataFrame, stg_orders: DataFrame, stg_customers: DataFrame,
                   stg_products: DataFrame) -> DataFrame:
     """Answer every lookup request: found flag and number of current rows with the key.

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import calendar_days, dollars_from_cent_sum
 from orderlake.operators.ranking import with_position
+from orderlake.plans.intermediate import line_total_cents
 from orderlake.session import checkpointed
 
 
@@ -151,20 +152,19 @@ class SpendForecast:
     scores: DataFrame
 
 
-SPEND_FEATURES = ("spend_12m", "spend_before", "lines_12m", "freshness")
+SPEND_FEATURES = ("recent_spend", "earlier_spend", "recent_lines", "freshness")
 
 
-def _spend_history(prefix: str, cutoff: Column) -> list[Column]:
-    """Aggregates of a customer's lines purchased before the cutoff."""
+def _spend_history(prefix: str, cutoff: Column, months: int) -> list[Column]:
+    """Aggregates of a customer's lines before the cutoff; the last `months` before it count as recent."""
     bought = F.col("order_purchase_timestamp")
-    year_ago = F.add_months(cutoff, -12)
-    recent, older = (bought < cutoff) & (bought >= year_ago), bought < year_ago
-    cents = F.col("price_cents") + F.col("freight_value_cents")
+    begin = F.add_months(cutoff, -months)
+    recent = (bought < cutoff) & (bought >= begin)
     idle = calendar_days(F.max(F.when(bought < cutoff, bought)), cutoff)
     return [
-        dollars_from_cent_sum(F.when(recent, cents)).alias(f"{prefix}spend_12m"),
-        dollars_from_cent_sum(F.when(older, cents)).alias(f"{prefix}spend_before"),
-        F.count_if(recent).cast("double").alias(f"{prefix}lines_12m"),
+        dollars_from_cent_sum(F.when(recent, line_total_cents())).alias(f"{prefix}recent_spend"),
+        dollars_from_cent_sum(F.when(bought < begin, line_total_cents())).alias(f"{prefix}earlier_spend"),
+        F.count_if(recent).cast("double").alias(f"{prefix}recent_lines"),
         (30.0 / (30.0 + idle)).alias(f"{prefix}freshness"),
     ]
 
@@ -172,29 +172,34 @@ def _spend_history(prefix: str, cutoff: Column) -> list[Column]:
 def customer_lifetime_value(lines: DataFrame, customers: DataFrame, as_of: dt.date, seed: int = 13) -> SpendForecast:
     """Spend of every customer in the 12 months from as_of, with their position by it.
 
-    A linear model learns from the history before the last 12 months and the
-    spend in them, then predicts from the history before as_of.  One pass over
-    the lines gives both.  Customers without orders count as spending nothing;
-    a prediction below zero becomes zero.
+    A linear model learns how the spend of one period follows from the history
+    before it.  The period is the last 12 months, or the later half of a history
+    of less than two years, whose spend is then scaled to 12 months.  Customers
+    without orders count as spending nothing; a prediction below zero becomes
+    zero.  `lines` is read twice, so pass a stored table.
     """
-    history = lines.where(F.col("order_purchase_timestamp") < F.lit(as_of)).groupBy("customer_id").agg(
-        *_spend_history("then_", F.add_months(F.lit(as_of), -12)), *_spend_history("now_", F.lit(as_of)))
+    known = lines.where(F.col("order_purchase_timestamp") < F.lit(as_of))
+    span = known.agg(F.months_between(F.lit(as_of), F.min("order_purchase_timestamp"))).first()[0]
+    months = 12 if span is None else max(1, min(12, round(span / 2)))
+    last_year = F.col("order_purchase_timestamp") >= F.add_months(F.lit(as_of), -12)
+    history = known.groupBy("customer_id").agg(
+        dollars_from_cent_sum(F.when(last_year, line_total_cents())).alias("last_12m"),
+        *_spend_history("then_", F.add_months(F.lit(as_of), -months), months), *_spend_history("now_", F.lit(as_of), months))
     table = checkpointed(customers.select("customer_id").join(history, "customer_id", "left").na.fill(0.0))
     at = lambda prefix: table.select(
-        "customer_id", F.col("now_spend_12m").alias("label"), *[F.col(prefix + c).alias(c) for c in SPEND_FEATURES])
+        "customer_id", "last_12m", F.col("now_recent_spend").alias("label"), *[F.col(prefix + c).alias(c) for c in SPEND_FEATURES])
     train, test = holdout_split(at("then_"), ["customer_id"], 0.2, seed)
     model = error = None
-    predicted = F.col("label")
-    scored = at("now_")
+    scored, predicted = at("now_"), F.col("last_12m")
     if not train.isEmpty():
         model = Pipeline(stages=[
             VectorAssembler(inputCols=list(SPEND_FEATURES), outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="label", regParam=0.1),
         ]).fit(train)
-        predicted = F.col("prediction")
-        error = model.transform(test).agg(F.avg(F.abs(F.greatest(predicted, F.lit(0.0)) - F.col("label")))).first()[0]
-        scored = model.transform(scored)
-    scores = scored.select("customer_id", F.col("label").alias("spend_last_12m_dollars"),
+        missed = F.greatest(F.col("prediction"), F.lit(0.0)) - F.col("label")
+        error = model.transform(test).agg(F.avg(F.abs(missed))).first()[0]
+        scored, predicted = model.transform(scored), F.col("prediction") * (12 / months)
+    scores = scored.select("customer_id", F.col("last_12m").alias("spend_last_12m_dollars"),
                            F.greatest(predicted, F.lit(0.0)).alias("predicted_12m_dollars"))
     return SpendForecast(model, error, with_position(scores, [F.desc("predicted_12m_dollars"), F.asc("customer_id")]))
 

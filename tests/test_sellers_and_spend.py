@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from orderlake.functions import month_start
+from orderlake.operators import lookup
 from orderlake.operators.ranking import with_position
 from orderlake.plans import metrics, models
 from orderlake.plans.model import RetailModel
@@ -58,3 +59,23 @@ def test_steady_buyers_rank_first_and_later_orders_change_nothing(spark):
 def test_no_customers_give_no_forecast(spark):
     m = RetailModel(*frames(spark))
     assert models.customer_lifetime_value(m.lines, m.stg_customers, dt.date(2025, 1, 1)).scores.count() == 0
+
+
+def test_a_year_of_history_is_enough_to_rank(spark):
+    rows = [order(f"o{c}-{m}", f"c{c:02d}", purchased=dt.datetime(2024, m, 3), price=1000 * (c + 1), freight=0)
+            for c in range(30) for m in range(1, 13)]
+    m = RetailModel(*frames(spark, rows, [customer(f"c{c:02d}") for c in range(30)]))
+    got = models.customer_lifetime_value(m.lines, m.stg_customers, dt.date(2025, 1, 1)).scores
+    assert {r.customer_id for r in got.where("position <= 3").collect()} == {"c27", "c28", "c29"}
+
+
+def test_only_requested_keys_are_looked_up(spark):
+    raw = RetailModel(*frames(spark, [order("o1", item=1), order("o1", item=2), order("o1", item=2, batch="b2"), order("o2")],
+                              [customer("c1"), customer("o2")]))
+    requests = spark.createDataFrame([(1, "orders", "o1"), (2, "orders", "o3"), (3, "customers", "o2"), (4, "orders", "o1"),
+                                      (5, "orders", None)], "request_id int, entity string, requested_key string")
+    few = RetailModel(lookup.requested_versions(raw.raw_orders, requests, "orders", "order_id"),
+                      lookup.requested_versions(raw.raw_customers, requests, "customers", "customer_id"), raw.raw_products)
+    assert few.raw_orders.count() == 3
+    got = lookup.lookup_by_key(requests, few.stg_orders, few.stg_customers, few.stg_products)
+    assert {r.request_id: r.matches for r in got.collect()} == {1: 2, 2: 0, 3: 1, 4: 2, 5: 0}
