@@ -176,6 +176,16 @@ def test_a_word_that_gives_a_person_away_is_removed(spark):
     assert "Quillfeather" not in rows[len(texts) - 1] and rows[7] == texts[7]
 
 
+def test_byte_tokens_equal_the_library():
+    """Made-up strings of words, clitics, odd spaces, control characters and other scripts."""
+    encoder = token_files.ByteEncoder(vocabulary("byte_bpe_50k.json"))
+    marks = [*"abAZ09  \n\t\r'!.,²½ªßŁ_", "\x85", "\xa0", "\x1c", "\x00", "　", "日", "́", "😀", "а", "'s", "'ll", " the", *encoder.added]
+    pick = random.Random(5)
+    texts = [None, "", *("".join(pick.choices(marks, k=pick.randint(1, 14))) for _ in range(5000))]
+    whole = [encoder.library.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    assert [np.frombuffer(x, encoder.kind).tolist() for x in encoder.encode(texts, 2)] == whole
+
+
 def test_token_files_round_trip(spark):
     text, path = vocabulary("byte_bpe_50k.json"), scratch_dir(spark, "token_test")
     library, texts = Tokenizer.from_str(text), [*ODD, *(" ".join(prose(i)) for i in range(50))]
