@@ -26,7 +26,7 @@ def test_revenue_mart_reads_no_products(spark, sf001):
 
 
 def test_status_filter_stays_above_the_dedupe(spark, sf001):
-    text = entrypoints.mart_revenue_daily(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    text = entrypoints.model(spark, sf001).mart_revenue_daily._jdf.queryExecution().optimizedPlan().toString()
     window_at = text.index("Window [row_number()")
     filter_at = text.index("order_status#")
     assert filter_at < window_at
