@@ -8,6 +8,10 @@ those with the longest common prefix, however crowded the region is.  A
 sparse region is compared from its first value on and a crowded one only at
 the depth that tells its documents apart.  The best neighbours of all trees
 are candidates; links count only after the full sets confirm them.
+
+Copies of one text can fill all places next to each other and hide a link to
+another text.  So the search runs again with neighbours of a document's own
+group left out, until it finds no link between two groups.
 """
 
 from __future__ import annotations
@@ -76,21 +80,30 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(window: int, partners: int, least: float):
-    """Pairs of a sorted partition of (tree, prefix, brief, doc): near in order, alike in signature."""
+    """Pairs of a sorted partition of (tree, prefix, brief, doc, part): near in order, alike in signature.
+
+    Each document looks back at the `window` documents before it that are not of its own part.
+    """
 
-    def pairs(tree, lead, brief, doc):
+    def pairs(tree, lead, brief, doc, part):
         found = []
-        for step in range(1, window + 1):
-            i = np.flatnonzero((tree[step:] == tree[:-step]) & (lead[step:] == lead[:-step]))
+        i = j = np.arange(len(doc))
+        starts = np.concatenate([[True], part[1:] != part[:-1]])
+        before_run = np.maximum.accumulate(np.where(starts, i, 0)) - 1
+        for _ in range(window):
+            j = j - 1
+            j = np.where((j >= 0) & (part[j] == part[i]), before_run[j], j)
+            near = (j >= 0) & (tree[j] == tree[i]) & (lead[j] == lead[i])
+            i, j = i[near], j[near]
             if not len(i):
                 break
-            alike = (brief[i] == brief[i + step]).mean(1)
+            alike = (brief[i] == brief[j]).mean(1)
             keep = alike >= least
-            found.append((i[keep], i[keep] + step, alike[keep]))
+            found.append((i[keep], j[keep], alike[keep]))
         if not found:
             return None
-        i, j, alike = map(np.concatenate, zip(*found))
-        one, other, score = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([alike, alike])
+        one, two, alike = map(np.concatenate, zip(*found))
+        one, other, score = np.concatenate([one, two]), np.concatenate([two, one]), np.concatenate([alike, alike])
         order = np.lexsort((-score, one))
         one, other = one[order], other[order]
         starts = np.searchsorted(one, one)
@@ -98,6 +111,12 @@ def _neighbours(window: int, partners: int, least: float):
         a, b = doc[one[best]], doc[other[best]]
         return np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
 
+    def last(part):
+        """Rows that later ones can look back at: the last `window` outside any one part are among them."""
+        order = np.lexsort((-np.arange(len(part)), part))
+        recent = np.arange(len(part)) - np.searchsorted(part[order], part[order]) < window
+        return np.sort(order[recent])[-2 * window:]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = None
         for batch in batches:
@@ -108,10 +127,12 @@ def _neighbours(window: int, partners: int, least: float):
                 np.frombuffer(b"".join(x[:4] for x in batch.column(1).to_pylist()), np.uint32),
                 np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, VALUES),
                 batch.column(3).to_numpy(zero_copy_only=False),
+                batch.column(4).to_numpy(zero_copy_only=False),
             ]
             if left is not None:
                 now = [np.concatenate(x) for x in zip(left, now)]
-            left = [x[-window:] for x in now]
+            kept = last(now[4])
+            left = [x[kept] for x in now]
             if (found := pairs(*now)) is not None and len(found):
                 yield pa.record_batch({"a": pa.array(found[:, 0]), "b": pa.array(found[:, 1])})
 
@@ -128,19 +149,30 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def candidates(classes: DataFrame, trees: int, window: int, partners: int, least: float) -> DataFrame:
-    """Pairs (a, b) of documents that stand close together in some tree."""
+    """Pairs (a, b) of documents of different parts that stand close together in some tree."""
     brief = F.concat(*(F.substring("minhash", 4 * k + 4, 1) for k in range(VALUES)))
     sorted_trees = (
-        classes.select("doc", "minhash", brief.alias("brief"))
-        .select("doc", "brief", "minhash", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+        classes.select("doc", "part", "minhash", brief.alias("brief"))
+        .select("doc", "part", "brief", "minhash", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
         .select("tree", F.col("minhash").substr(F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH)).alias("prefix"),
-                "brief", "doc")
+                "brief", "doc", "part")
         .repartitionByRange("tree", "prefix")
         .sortWithinPartitions("tree", "prefix")
     )
     return sorted_trees.mapInArrow(_neighbours(window, partners, least), "a long, b long").distinct()
 
 
+def _confirmed(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets overlap by `percent` of their union or more."""
+    wanted = stored(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct(), "wanted")
+    sets = stored(rows.join(small(wanted, 1_000_000), "doc", "left_semi").mapInArrow(_sets, "doc long, shingles array<long>")
+                  .dropDuplicates(["doc"]), "sets")
+    both = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_a")), "a")
+            .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("set_b")), "b"))
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75,
                     trees: int = 12, window: int = 32, partners: int = 4) -> DataFrame:
     """Group documents whose shingle sets overlap by `percent` of their union or more.
@@ -162,16 +194,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     key = ["print_a", "print_b", "n_shingles"]
     classes = stored(signed.where("n_shingles > 0").groupBy(*key)
                      .agg(F.min("doc").alias("doc"), F.min("minhash").alias("minhash")), "classes")
-    # Signatures vary around the true overlap by 0.06; 0.2 below it loses next to none.
-    pairs = stored(candidates(classes, trees, window, partners, percent / 100 - 0.2), "pairs")
-    wanted = stored(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct(), "wanted")
-    sets = stored(rows.join(small(wanted, 1_000_000), "doc", "left_semi").mapInArrow(_sets, "doc long, shingles array<long>")
-                  .dropDuplicates(["doc"]), "sets")
-    both = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("set_b")), "b"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    links = both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
-    groups = components(links)
+    parts, groups, compared = classes.withColumn("part", F.col("doc")), None, None
+    while True:
+        # Signatures vary around the true overlap by 0.06; 0.2 below it loses next to none.
+        pairs = candidates(parts, trees, window, partners, percent / 100 - 0.2)
+        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        links = stored(_confirmed(rows, pairs, percent), "links")
+        if groups is not None and links.isEmpty():
+            break
+        groups = stored(components(links if groups is None else links.union(groups)), "groups")
+        compared = pairs if compared is None else compared.union(pairs)
+        parts = (classes.join(groups, classes["doc"] == groups["id"], "left")
+                 .select("doc", "minhash", F.coalesce("component", "doc").alias("part")))
     heads = (classes.join(groups, classes["doc"] == groups["id"], "left")
              .select(*key, F.coalesce("component", "doc").alias("head")))
     return (signed.join(heads, key, "left")

@@ -110,6 +110,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(table(spark, texts).where("false")).isEmpty()
 
 
+def test_copies_do_not_hide_links_between_revisions(spark):
+    rng, texts = random.Random(7), []
+    for family in range(12):
+        first = prose(family, 400, 10**6)
+        second = first[:180] + prose(1000 + family, 36, 10**6) + first[216:]
+        for revision in [first] * 12 + [second] * 12:
+            copy = list(revision)
+            copy[rng.randrange(400)] = f"n{rng.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    rows = near_duplicates.near_duplicates(table(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i // 24 * 24 for i in range(len(texts))}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(100, 160)] + [(1, i) for i in range(2, 60)] + [(7, 7)]
     got = {r.id: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
