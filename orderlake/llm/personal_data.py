@@ -7,7 +7,7 @@ address.  How strongly a word t reveals an entity e is estimated from the
 whole corpus as their pointwise mutual information relative to the
 information content of e:
 
-    disclosure = 1 + log(contexts with t and e / documents with t) / log(documents / contexts with e)
+    disclosure = 1 + log(documents with t beside e / documents with t) / log(documents / documents with e)
 
 which is 1 if t never occurs without e.  Words above a first threshold are
 generalised to a placeholder, those above a second one are removed.
@@ -75,18 +75,25 @@ def revealing_terms(rows: DataFrame, found: DataFrame, contexts: int, generalise
     """(term, kind) for words that reveal an entity, from counts over all documents.
 
     A word must stand beside the entity in at least `contexts` different
-    surroundings, so copies of one passage say nothing.
+    surroundings, so copies of one passage say nothing.  Beyond that all
+    counts are of documents, copies included.
     """
     around = F.lower(F.concat_ws(" ", "before", "after"))
-    near = found.select("value", around.alias("around")).distinct()
-    seen = near.groupBy("value").agg(F.count("*").alias("of_entity"))
-    words = F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(_TERM), F.lit(0)))).alias("term")
-    together = stored(near.select("value", words).groupBy("value", "term").agg(F.count("*").alias("both"))
-                      .where(F.col("both") >= contexts).join(seen, "value"), "together")
-    terms = small(stored(together.select("term").distinct(), "terms"), 1_000_000)
+    # Documents with the same surroundings of an entity are one row with their number.
+    near = stored(found.groupBy("doc", "value").agg(F.array_sort(F.collect_set(around)).alias("around"))
+                  .groupBy("value", "around").agg(F.count("*").alias("n")), "surroundings")
+    seen = near.groupBy("value").agg(F.sum("n").alias("of_entity"))
+    words = lambda text: F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), F.lit(0)))).alias("term")
+    often = stored(near.select("value", F.explode("around").alias("around")).distinct()
+                   .select("value", words(F.col("around"))).groupBy("value", "term").agg(F.count("*").alias("contexts"))
+                   .where(F.col("contexts") >= contexts).select("value", "term"), "often")
+    beside = near.join(small(stored(often.select("value").distinct(), "values"), 1_000_000), "value", "left_semi")
+    together = stored(beside.select("value", "n", words(F.array_join("around", " ")))
+                      .groupBy("value", "term").agg(F.sum("n").alias("both"))
+                      .join(often, ["value", "term"], "left_semi").join(seen, "value"), "together")
     total = rows.count()
-    used = (rows.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
-            .join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("of_term")))
+    # Counted before the join: common words stand beside some entity and would pass it in every document.
+    used = rows.select(words(F.lower("text"))).groupBy("term").agg(F.count("*").alias("of_term"))
     share = F.least(F.lit(1.0), F.col("both") / F.col("of_term"))
     rarity = F.log(F.greatest(F.lit(float(total)) / F.col("of_entity"), F.lit(2.0)))
     scored = together.join(used, "term").groupBy("term").agg(F.max(1 + F.log(share) / rarity).alias("disclosure"))

@@ -189,6 +189,14 @@ def test_a_word_that_gives_a_person_away_is_removed(spark):
     assert "Quillfeather" not in rows[len(texts) - 1] and rows[7] == texts[7]
 
 
+def test_copied_passages_do_not_hide_a_revealing_word(spark):
+    texts = [f"{a * 30} Quillfeather wrote from q@mail.test {a * 30} {a * 30} {i}" for a in "abc" for i in range(20)]
+    texts += [" ".join(prose(i)) + " wrote today" for i in range(140)]
+    rows = {r.doc_id: r.text for r in personal_data.sanitise(table(spark, texts)).collect()}
+    assert not any("Quillfeather" in t for t in rows.values())
+    assert all("wrote" in rows[i] for i in range(60, 200))
+
+
 def test_byte_tokens_equal_the_library():
     """Made-up strings of words, clitics, odd spaces, control characters and other scripts."""
     encoder = token_files.ByteEncoder(vocabulary("byte_bpe_50k.json"))
