@@ -12,10 +12,13 @@ from orderlake.llm import (
     chat_format,
     decontamination,
     embedding_join,
+    hard_negatives,
     language_crf,
     near_duplicates,
     personal_data,
     prefix_bpe,
+    quality_rules,
+    source_divergence,
     token_files,
     url_filter,
 )
@@ -98,6 +101,32 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_join.embedding_duplicates(read_table(spark, folder, "embeddings"))
 
 
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document, and whether to keep it."""
+    measured = quality_rules.measures(read_table(spark, folder, "documents"))
+    failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
+    return quality_rules.judge(measured).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        F.when(failed, False).otherwise(F.col("rejected_by").isNull()).alias("kept"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, whose components become whole numbers.
+
+    The label of every seventh row moves on by one, as noise that mining must bear.
+    """
+    whole = lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(256 * x.cast("double")))
+    rows = read_table(spark, folder, "embeddings").select(
+        "vec_id", F.transform("embedding", whole).alias("embedding"),
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"))
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabulary of each source differs from the others of its language, and in which terms."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
 def judged_pages(spark: SparkSession, folder: str, rules: DataFrame) -> DataFrame:
     """Whether to keep each page, by a list of hosts and paths."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
