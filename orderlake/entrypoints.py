@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from orderlake.functions import month_start
 from orderlake.operators import checks, lookup, orphans
 from orderlake.plans import (
+    baskets,
+    carts,
     churn,
     extract,
     history,
@@ -29,6 +31,7 @@ from orderlake.plans import (
     nested,
     quality,
     reports,
+    tracing,
 )
 from orderlake.plans.model import DEFAULT_AS_OF, RetailModel
 from orderlake.session import checkpointed, scratch_dir
@@ -41,6 +44,7 @@ log = logging.getLogger(__name__)
 BATCH_SOURCE = "api"
 BATCH_ID = "batch-0001"
 BATCH_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
+RUN_TIME = dt.datetime(2025, 1, 2, 0, 0, 0)
 
 
 def model(spark: SparkSession, folder: str, **params) -> RetailModel:
@@ -407,3 +411,40 @@ def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.repeat_purchase_rate(model(spark, folder).lines, 90)
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_affinity(model(spark, folder).stg_orders)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for every customer; reports how often those of 90 days earlier were bought since."""
+    m = model(spark, folder).materialized()
+    tables = (m.stg_orders, m.stg_customers, m.stg_products)
+    found = baskets.held_out_hits(*tables, m.as_of).first()
+    log.warning("%s of %s held-out recommendations were bought (share %s, at random %s)", found["hits"],
+                found["recommended"], found["hit_share"], found["random_share"])
+    return baskets.product_recommendations(*tables, m.as_of)
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return tracing.revenue_restatements(Tables(spark, folder).raw_orders)
+
+
+def revenue_trace(spark: SparkSession, folder: str) -> DataFrame:
+    m = model(spark, folder)
+    return tracing.revenue_trace(m.raw_orders, m.stg_orders)
+
+
+def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return tracing.redelivered_records(t.raw_orders, t.raw_customers, t.raw_products)
+
+
+def cart_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return carts.cart_demand(checkpointed(api.validate_records(api.page_unnest(Tables(spark, folder).api_pages))))
+
+
+def extract_to_marts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return jobs.extract_to_marts(spark, t.api_pages, t.landing_records, scratch_dir(spark, "extract-to-marts"), RUN_TIME)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,3 +132,49 @@ def daily_refresh(spark: SparkSession, api_pages: DataFrame, landing_lines: Data
     rows = [(s, stages.get(s, ("missing", 0))[0], stages.get(s, ("missing", 0))[1])
             for s in ("extract", "load", "transform")] + [("run", status, None)]
     return spark.createDataFrame(rows, "stage string, status string, rows long")
+
+
+def extract_to_marts(spark: SparkSession, api_pages: DataFrame, landed: DataFrame, run_root: str, run_at: dt.datetime,
+                     **parameters) -> DataFrame:
+    """Land new API records, load all landed lines, build the marts from them; returns the stored daily revenue.
+
+    Each stage reads only what the one before has stored under `run_root`, and
+    records its outcome there, as does the run.  `landed` holds the lines of
+    files that landed earlier.  Of the new records only orders have the fields
+    of a raw table.  A failing stage ends the run with its error; running again
+    with the same `run_root` goes on with that stage and replaces what it left.
+    `parameters` are those of RetailModel.
+    """
+    done = _done(spark, run_root)
+
+    def land() -> int:
+        entities = [r.entity for r in api_pages.select("entity").distinct().collect()]
+        result = extract.extract_entities(api_pages, f"{run_root}/landing", f"{run_root}/quarantine/{uuid.uuid4().hex}",
+                                          batch_ids={e: f"{e}-{run_at:%Y%m%dT%H%M%S}" for e in entities}, ingested_at=run_at)
+        if "failed" in result.status.values():
+            raise RuntimeError(f"landing failed: {result.status}")
+        return result.summary.agg(F.sum("records_valid")).first()[0] or 0
+
+    def load() -> int:
+        lines = landed.select("entity", "ingestion_date", "file_path", "line_no", "line")
+        if not api_pages.where("entity = 'orders'").isEmpty():
+            lines = lines.unionByName(landing.read_landing_lines(spark, f"{run_root}/landing", "orders"))
+        return landing.load_raw_typed(lines, f"{run_root}/raw", replace=True).agg(F.sum("loaded")).first()[0] or 0
+
+    def transform() -> int:
+        raw = [spark.read.parquet(f"{run_root}/raw/raw_{e}") for e in ("orders", "customers", "products")]
+        return build_marts(spark, RetailModel(*raw, **parameters), f"{run_root}/marts").agg(F.sum("rows")).first()[0] or 0
+
+    for stage, work in (("extract", land), ("load", load), ("transform", transform)):
+        if done.get(stage, ("",))[0] == "success":
+            continue
+        try:
+            _record(spark, run_root, stage, "success", int(work()))
+        except Exception:
+            _record(spark, run_root, stage, "failed", 0)
+            _record(spark, run_root, "run", "failed", 0)
+            raise
+    daily = spark.read.parquet(f"{run_root}/marts/mart_revenue_daily")
+    if done.get("run", ("",))[0] != "success":
+        _record(spark, run_root, "run", "success", daily.count())
+    return daily

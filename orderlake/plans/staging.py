@@ -70,9 +70,9 @@ def stg_orders(raw_orders: DataFrame) -> DataFrame:
     return latest_order_lines(clean_orders(raw_orders))
 
 
-def stg_customers(raw_customers: DataFrame) -> DataFrame:
-    """One row per customer_id: latest version, city lower-cased, state upper-cased."""
-    cleaned = raw_customers.select(
+def clean_customers(raw_customers: DataFrame) -> DataFrame:
+    """All customer versions, city lower-cased and state upper-cased."""
+    return raw_customers.select(
         "customer_id",
         "customer_unique_id",
         F.col("customer_zip_code_prefix").cast("string").alias("customer_zip_code_prefix"),
@@ -81,22 +81,30 @@ def stg_customers(raw_customers: DataFrame) -> DataFrame:
         F.col("_ingested_at").cast("timestamp_ntz").alias("ingested_at"),
         F.col("_batch_id").alias("batch_id"),
     )
+
+
+def stg_customers(raw_customers: DataFrame) -> DataFrame:
+    """One row per customer_id: its latest version, cleaned."""
     tiebreak = ("customer_unique_id", "customer_zip_code_prefix", "customer_city",
                 "customer_state", "batch_id")
-    return latest_per_key(cleaned, ("customer_id",), "ingested_at", tiebreak)
+    return latest_per_key(clean_customers(raw_customers), ("customer_id",), "ingested_at", tiebreak)
 
 
-def stg_products(raw_products: DataFrame) -> DataFrame:
-    """One row per product_id: latest version, category trimmed and lower-cased."""
-    cleaned = raw_products.select(
+def clean_products(raw_products: DataFrame) -> DataFrame:
+    """All product versions, category trimmed and lower-cased."""
+    return raw_products.select(
         "product_id",
         F.lower(trim_spaces("product_category_name")).alias("product_category_name"),
         *[F.col(c).cast("int" if c == "product_weight_g" else "short").alias(c) for c in PRODUCT_MEASURES],
         F.col("_ingested_at").cast("timestamp_ntz").alias("ingested_at"),
         F.col("_batch_id").alias("batch_id"),
     )
+
+
+def stg_products(raw_products: DataFrame) -> DataFrame:
+    """One row per product_id: its latest version, cleaned."""
     tiebreak = ("product_category_name", *PRODUCT_MEASURES, "batch_id")
-    return latest_per_key(cleaned, ("product_id",), "ingested_at", tiebreak)
+    return latest_per_key(clean_products(raw_products), ("product_id",), "ingested_at", tiebreak)
 
 
 # Reference SQL (DuckDB) for the staging tables, used by the tests as an

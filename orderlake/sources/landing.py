@@ -94,20 +94,30 @@ def land_parquet(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.option("mergeSchema", "true").parquet(folder)
 
 
+def text_lines(spark: SparkSession, path: str, schema: str = "value string", **options: str) -> DataFrame:
+    """Lines of text files (column `line`), with the place of each in the column `place`."""
+    lines = spark.read.schema(schema).options(lineSep="\n", **options).text(path)
+    return lines.select("*", F.struct("_metadata.file_path", "_metadata.file_block_start",
+                                      F.monotonically_increasing_id().alias("row")).alias("place")).withColumnRenamed("value", "line")
+
+
+def with_line_numbers(lines: DataFrame, *file: str) -> DataFrame:
+    """Number the `text_lines` of each file from 1; the columns `file` tell the files apart.
+
+    Several tasks can read a file, and its lines are never joined into one string.
+    """
+    return lines.withColumn("line_no", F.row_number().over(Window.partitionBy(*file).orderBy("place"))).drop("place")
+
+
 def read_landing_lines(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """Landed files of one entity as a table of lines with file path and line number.
 
-    Each file is read whole (landed batches are bounded) and split into
-    numbered lines, so line numbers are exact; the ingestion date comes
-    from the partition folder.
+    The ingestion date comes from the partition folder.
     """
-    files = (spark.read.text(f"{root.rstrip('/')}/{entity}", wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_path"), "ingestion_date", "value"))
-    lines = files.select("file_path", "ingestion_date",
-                         F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n"))
-                         .alias("_pos", "line"))
-    return lines.select(F.lit(entity).alias("entity"), F.col("ingestion_date").cast("date"),
-                        "file_path", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    lines = text_lines(spark, f"{root.rstrip('/')}/{entity}", recursiveFileLookup="true").withColumn("file_path", F.col("place.file_path"))
+    day = F.regexp_extract("file_path", "/ingestion_date=([0-9-]+)/", 1).cast("date")
+    return with_line_numbers(lines, "file_path").select(
+        F.lit(entity).alias("entity"), day.alias("ingestion_date"), "file_path", "line_no", "line")
 
 
 def _is_one_object(line: Column) -> Column:
