@@ -9,9 +9,10 @@ sparse region is compared from its first value on and a crowded one only at
 the depth that tells its documents apart.  The best neighbours of all trees
 are candidates; links count only after the full sets confirm them.
 
-Copies of one text can fill all places next to each other and hide a link to
-another text.  So the search runs again with neighbours of a document's own
-group left out, until it finds no link between two groups.
+Copies of one text, or texts that are alike but not enough, can fill all places
+next to each other and hide a link.  So the search runs again with neighbours
+of a document's own group left out, no limit to a document's partners and eight
+times the reach in every tree, until it finds no link between two groups.
 """
 
 from __future__ import annotations
@@ -202,6 +203,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         links = stored(_confirmed(rows, pairs, percent), "links")
         if groups is not None and links.isEmpty():
             break
+        window, partners = 8 * window, 16 * window
         groups = stored(components(links if groups is None else links.union(groups)), "groups")
         compared = pairs if compared is None else compared.union(pairs)
         parts = (classes.join(groups, classes["doc"] == groups["id"], "left")
