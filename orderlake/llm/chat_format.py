@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 OPEN, MIDDLE, CLOSE = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: An opening bracket, escapes, and the rest of a control string of common chat templates.
@@ -40,6 +41,8 @@ LAYOUTS = [
     Layout("prompt", {"prompt": 0, "completion": 0}, [("user", "$.prompt"), ("assistant", "$.completion")]),
     Layout("response", {"prompt": 0, "response": 0}, [("user", "$.prompt"), ("assistant", "$.response")]),
 ]
+#: Most bytes of a record in JSON text; Spark cannot parse longer ones.
+LONGEST_JSON = 16_000_000
 #: Names that some layouts use for the two sides.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
@@ -56,17 +59,36 @@ def fingerprint(record: Column) -> Column:
     return F.xxhash64(shape)
 
 
+def _fields(kind: DataType) -> object:
+    """The nesting of a column type, as in Layout.fields."""
+    if isinstance(kind, StructType):
+        return {f.name: _fields(f.dataType) for f in kind}
+    return [_fields(kind.elementType)] if isinstance(kind, ArrayType) else 0
+
+
 def canonical_turns(records: DataFrame, record_col: str = "record", layouts: list[Layout] = LAYOUTS) -> DataFrame:
     """records with `layout` (the name of the one that fits) and `turns` (an array of role and text).
 
-    A record that is null, no JSON or of no declared layout keeps its row with both null.
+    Records are JSON text, or a struct column, whose texts are taken as they
+    are.  JSON text of more than about 16 million characters is an error.  A
+    record that is null, no JSON or of no declared layout keeps its row with both null.
     Null roles and texts become empty.  Input columns named layout, turns or shape are replaced.
     """
     kept = records.drop("layout", "turns", "shape")
-    parsed = kept.withColumn("shape", fingerprint(F.try_parse_json(F.col(record_col))))
+    kind = records.schema[record_col].dataType
+    typed = isinstance(kind, StructType)
+    if typed:
+        own = _shape(_fields(kind))
+        layouts = [layout for layout in layouts if _shape(layout.fields) == own]
+        shape = F.when(F.col(record_col).isNotNull(), F.xxhash64(F.lit(own)))
+    else:
+        too_long = F.raise_error(F.lit("a record is too long for JSON text; pass its fields as a struct")).cast("long")
+        shape = F.when(F.octet_length(record_col) > LONGEST_JSON, too_long).otherwise(fingerprint(F.try_parse_json(F.col(record_col))))
+    parsed = kept.withColumn("shape", shape)
     name, turns = F.lit(None).cast("string"), F.lit(None).cast("array<struct<role:string,text:string>>")
-    value = F.try_parse_json(F.col(record_col))
-    text = lambda path: F.coalesce(F.try_variant_get(value, path, "string"), F.lit(""))
+    value = None if typed else F.try_parse_json(F.col(record_col))
+    get = lambda path, of: F.col(record_col + path[1:]).cast(of) if typed else F.try_variant_get(value, path, of)
+    text = lambda path: F.coalesce(get(path, "string"), F.lit(""))
     turn = lambda role, said: F.struct(role.alias("role"), said.alias("text"))
     plain = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
     canonical = lambda role: F.coalesce(plain[role], role, F.lit(""))
@@ -80,7 +102,7 @@ def canonical_turns(records: DataFrame, record_col: str = "record", layouts: lis
         elif layout.turns[0] == "$":
             found = F.array(turn(canonical(text(f"$.{layout.turns[1]}")), text(f"$.{layout.turns[2]}")))
         else:
-            items = F.try_variant_get(value, layout.turns[0], "array<struct<`{1}`:string,`{2}`:string>>".format(*layout.turns))
+            items = get(layout.turns[0], "array<struct<`{1}`:string,`{2}`:string>>".format(*layout.turns))
             found = F.transform(items, message(*layout.turns[1:]))
         fits = F.col("shape") == F.xxhash64(F.lit(_shape(layout.fields)))
         name, turns = F.when(fits, layout.name).otherwise(name), F.when(fits, found).otherwise(turns)

@@ -135,8 +135,7 @@ def judged_pages(spark: SparkSession, folder: str, rules: DataFrame) -> DataFram
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Format rows of conv_id, turn, role and text, and return digests of what is read back."""
-    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})
-    said = chat_format.canonical_turns(turns.select("conv_id", "turn", record.alias("record")))
+    said = chat_format.canonical_turns(turns.select("conv_id", "turn", F.struct("role", "text").alias("record")))
     said = said.select("conv_id", "turn", F.posexplode("turns").alias("part", "said")).select("conv_id", "turn", "part", "said.*")
     whole = chat_format.format_turns(said, "conv_id", ["turn", "part"])
     read = chat_format.read_turns(F.col("formatted"))
