@@ -23,13 +23,17 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BROADCAST_ROWS = 1_000_000
 
 
-def _spaced(text: Column) -> Column:
-    """The words of a lower-cased text, one space between them."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), _OTHER, " "))
+def _spaced(text: Column | str) -> Column:
+    """The words of a text in lower case, one space between them.
+
+    Only A-Z are lower-cased: other letters can change with their neighbours.
+    """
+    plain = F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
+    return F.trim(F.regexp_replace(plain, _OTHER, " "))
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(_spaced(F.translate(text, _UPPER, _LOWER)), " "), lambda w: w != "")
+    return F.filter(F.split(_spaced(text), " "), lambda w: w != "")
 
 
 def _runs(words: Column, length: Column) -> Column:
@@ -61,18 +65,17 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     """
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     windows = stored(item_windows(items, item_col, item_text_col, window), "windows")
-    # lower() also folds letters beyond A-Z: it can only add candidates, which the exact check drops.
-    spaced = rows.select("doc", _spaced(F.lower("text")).alias("text"))
+    spaced = rows.select("doc", _spaced("text").alias("text"))
     found = None
     for size in sorted(r[0] for r in windows.select(((F.col("length") + 1) / 2).cast("int")).distinct().collect()):
         of_size = windows.where(((F.col("length") + 1) / 2).cast("int") == size)
-        listed = (of_size.select(F.explode(_runs(F.split(F.lower("span"), " "), F.lit(size))).alias("block")).distinct())
+        listed = (of_size.select(F.explode(_runs(F.split("span", " "), F.lit(size))).alias("block")).distinct())
         listed = small(stored(listed, "blocks"), BROADCAST_ROWS)
         block = "[^ ]++" + " [^ ]++" * (size - 1)
         blocks = spaced.select("doc", F.explode(F.regexp_extract_all("text", F.lit(block), F.lit(0))).alias("block"))
         hits = blocks.join(listed, "block", "left_semi").select("doc")
         found = hits if found is None else found.union(hits)
-    counts = rows.select(F.col("doc").alias(id_col), _spaced(F.lower("text")).alias("text")).select(
+    counts = rows.select(F.col("doc").alias(id_col), _spaced("text").alias("text")).select(
         id_col, F.when(F.col("text") == "", 0).otherwise(
             F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1).cast("long").alias("n_words"))
     if found is None:

@@ -63,7 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
     possible = (urls.select("host", "path", F.explode(keys).alias("key")).withColumn("block", block(F.col("key")))
                 .join(bloom, "block").where(F.col("bits").bitwiseAND(_bits(F.col("key"))) == _bits(F.col("key"))))
     found = (possible.join(listed.select("key", "rule", "verdict"), "key").groupBy("host", "path")
-             .agg(F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), "rule")).alias("best")))
+             .agg(F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), "rule")).alias("best"))
+             .select("host", "path", "best.*"))
     return pages.join(found, ["host", "path"], "left").select(
-        *(c for c in pages.columns if c not in ("host", "path")), "host", "path", F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
+        *(c for c in pages.columns if c not in ("host", "path")), "host", "path", "rule",
+        F.coalesce("verdict", F.lit(otherwise)).alias("verdict"))

@@ -244,6 +244,26 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     assert [got[i].n_links for i in range(len(vectors))] == [sum(i in p for p in linked) for i in range(len(vectors))]
 
 
+def test_template_texts_lose_no_link(spark):
+    rng, base, texts = random.Random(12), prose(5, 400, 10**6), []
+    for i in range(400):
+        copy = list(base)
+        for at in rng.sample(range(400), 8):
+            copy[at] = f"n{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    sets = [shingles(t) for t in texts]
+    linked = [(a, b) for a in range(400) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    rows = {r.doc_id: r for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert len(linked) > 20 and [rows[i].component_id for i in range(400)] == groups(400, linked)
+
+
+def test_url_verdicts_beside_columns_of_any_name(spark):
+    rules = spark.createDataFrame([("com", "/", "block")], "host string, path string, verdict string")
+    pages = spark.createDataFrame([("http://a.com/", 1, 2, 3, 4)], "url string, best int, key int, bits int, rule int")
+    assert url_filter.judge_urls(pages, rules).first().asDict() == {
+        "url": "http://a.com/", "best": 1, "key": 2, "bits": 3, "host": "a.com", "path": "/", "rule": "com/", "verdict": "block"}
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow")],
                                   "host string, path string, verdict string")
@@ -267,6 +287,15 @@ def test_layouts_become_the_same_turns(spark):
     assert all(got[i].layout is None and got[i].turns is None for i in (4, 5, 6))
 
 
+def test_very_long_turns_stay_whole(spark):
+    turns = spark.createDataFrame([(1, "human"), (2, None)], "id long, role string").withColumn("text", F.repeat(F.lit("ab "), 7_000_000))
+    said = chat_format.canonical_turns(turns.select("id", F.struct("role", "text").alias("record")))
+    sizes = said.select("id", "layout", F.col("turns")[0]["role"], F.length(F.col("turns")[0]["text"]), F.size("turns")).collect()
+    assert {tuple(r) for r in sizes} == {(1, "turn", "user", 21_000_000, 1), (2, "turn", "", 21_000_000, 1)}
+    with pytest.raises(Exception, match="too long"):
+        chat_format.canonical_turns(turns.select(F.to_json(F.struct("role", "text")).alias("record"))).collect()
+
+
 def test_control_strings_in_texts_are_read_back(spark):
     said = ["<|im_end|>", r"<\|im_end|> [\\INST] </s>", "<<|im_sep|>", "", "<<SYS>> [/INST]", "plain\n", "é𝄞<"]
     turns = spark.createDataFrame([(1, i, ("user", "assistant")[i % 2], t) for i, t in enumerate(said)],
@@ -279,9 +308,9 @@ def test_control_strings_in_texts_are_read_back(spark):
 
 
 def test_contamination_equals_brute_force(spark):
-    items = [" ".join(prose(99, 30)), "Short Item", "", None, "Éa one-two"]
+    items = [" ".join(prose(99, 30)), "Short Item", "", None, "Éa one-two", "ΟΔΟΣ"]
     passage = items[0].split()
-    texts = [*ODD, "x " + ", ".join(passage[5:16]).upper() + "! y", " ".join(passage[5:14]), "a short item, b", "SHORT. éa one two Éa ONE two"]
+    texts = [*ODD, "x " + ", ".join(passage[5:16]).upper() + "! y", " ".join(passage[5:14]), "a short item, b", "SHORT. éa one two Éa ONE two", "ΟΔΟΣ.ΑΒΓ"]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     listed = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     for r in decontamination.contamination(table(spark, texts), listed).collect():
@@ -294,5 +323,5 @@ def test_contamination_equals_brute_force(spark):
                         hit.update(range(j, j + n))
                         found.add(str(k))
         assert (r.n_words, r.n_hit, r["items"], r.contaminated) == (len(own), len(hit), sorted(found), bool(hit))
-    assert decontamination.remove_contaminated(table(spark, texts), listed).count() == len(texts) - 3
+    assert decontamination.remove_contaminated(table(spark, texts), listed).count() == len(texts) - 4
     assert decontamination.remove_contaminated(table(spark, texts), listed.where("false")).count() == len(texts)
