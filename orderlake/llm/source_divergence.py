@@ -2,7 +2,7 @@
 
 Terms are runs of letters.  Only terms in enough documents of a language
 count, and most terms of a large corpus are rare.  So they are found by their
-prefixes: prefixes of four bytes first, then of eight, and so on.  Whatever
+prefixes: prefixes of eight bytes first, then of sixteen, and so on.  Whatever
 begins with a prefix that too few documents hold is dropped before it is
 shuffled, and the search ends when all that remains are complete terms.
 """
@@ -20,45 +20,50 @@ from pyspark.sql import functions as F
 from orderlake.llm.tables import small, stored
 
 #: Length in bytes of the first prefixes; each level doubles it.
-FIRST = 4
+FIRST = 8
 #: Probabilities are whole numbers of this unit, so that all sums are exact.
 UNIT = 1_000_000_000
-_ENTRIES = 400_000
+#: Terms counted before a task passes its counts on.
+_TERMS = 1_500_000
+#: Lower-cases A-Z and turns every other ASCII byte that is no letter into a space.
+_LETTERS = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 _PIECES = re.compile(rb"(?s).{1,1000000}[A-Za-z\x80-\xff]*")
 
 
 def _counts(known: int, length: int):
-    """Counts of terms longer than `known` bytes: whole ones up to `length` bytes, else their prefixes.
+    """Counts of terms longer than `known` bytes: whole ones up to `length` bytes by source, else their prefixes.
 
     `docs` is the number of documents, each of which lies in one row.
     """
-    find = re.compile(rb"[a-z\x80-\xff]{%d,}" % (known + 1)).findall
 
     def rows(docs: dict, times: dict) -> pa.RecordBatch:
-        found = [(lang, source, term, whole, n, times[lang, source][term] if whole else 0)
-                 for (lang, source, whole), counts in docs.items() for term, n in counts.items()]
-        columns = list(zip(*found))
+        found = [(lang, source, term, source is not None, n, times[lang, source][term] if source is not None else 0)
+                 for (lang, source), counts in docs.items() for term, n in counts.items()]
         types = [pa.string(), pa.string(), pa.binary(), pa.bool_(), pa.int64(), pa.int64()]
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found), types)],
                                ["lang", "source", "term", "whole", "docs", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, times = defaultdict(Counter), defaultdict(Counter)
+        docs, times, seen = defaultdict(Counter), defaultdict(Counter), 0
         for batch in batches:
-            for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
-                terms = set()
-                for piece in _PIECES.findall(text):
-                    found = find(piece.lower())
-                    times[lang, source].update(found)
+            for lang, source, text in zip(*batch.columns):
+                key, terms = (lang.as_py(), source.as_py()), set()
+                for piece in _PIECES.findall(text.as_py()):
+                    found = piece.translate(_LETTERS).split()
+                    if known:
+                        found = [t for t in found if len(t) > known]
+                    times[key].update(found)
                     terms.update(found)
                 longer = {t for t in terms if len(t) > length}
-                docs[lang, source, True].update(terms - longer)
-                docs[lang, source, False].update({t[:length] for t in longer})
-            if sum(map(len, docs.values())) + sum(map(len, times.values())) > _ENTRIES:
-                yield rows(docs, times)
-                docs.clear()
-                times.clear()
-        if any(docs.values()):
+                docs[key].update(terms - longer)
+                docs[key[0], None].update({t[:length] for t in longer})
+                seen += len(terms)
+                if seen > _TERMS:
+                    yield rows(docs, times)
+                    docs.clear()
+                    times.clear()
+                    seen = 0
+        if seen:
             yield rows(docs, times)
 
     return run
@@ -76,7 +81,7 @@ def frequent_terms(docs: DataFrame, least: int) -> DataFrame:
                                  "lang string, source string, term binary, whole boolean, docs long, n long")
         if prefixes is not None:
             found = (found.withColumn("prefix", F.substring("term", 1, known))
-                     .join(small(prefixes, 64_000_000 // known), ["lang", "prefix"], "left_semi"))
+                     .join(small(prefixes, 8_000_000 // known), ["lang", "prefix"], "left_semi"))
         level = stored(found.groupBy("lang", "source", "term", "whole")
                        .agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")), "terms")
         kept = stored(level.groupBy("lang", "term", "whole").agg(F.sum("docs").alias("docs"))
