@@ -200,7 +200,7 @@ def predict(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str
             # Texts of similar length go together: they advance word by word, as long as the longest.
             order = sorted(range(len(texts)), key=lambda i: len(texts[i] or ""), reverse=True)
             ordered = [texts[i] for i in order]
-            for a, b in slices(ordered, 4_000_000) if model.languages else ():
+            for a, b in slices(ordered, 2_000_000) if model.languages else ():
                 for i, share in zip(order[a:b], shares(ordered[a:b])):
                     if texts[i] and any(map(str.isalpha, texts[i])):
                         names[i], scores[i] = model.languages[share.argmax()], min(1.0, float(share.max()))

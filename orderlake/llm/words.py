@@ -34,12 +34,12 @@ def _power(base: int, n: int) -> np.ndarray:
         kept = np.full(max(n, 1 << 20), base, _U)
         kept[0] = 1
         np.multiply.accumulate(kept, out=kept)
-        if n <= 1 << 23:
+        if n <= 1 << 22:
             _powers[base] = kept
     return kept[:n]
 
 
-def slices(texts: list[str | None], chars: int = 2_000_000) -> Iterator[tuple[int, int]]:
+def slices(texts: list[str | None], chars: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about `chars` characters each (a longer text stands alone)."""
     start = size = 0
     for i, text in enumerate(texts):
