@@ -1,6 +1,6 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
-Each document becomes its set of distinct five-word shingles and 64 MinHash
+Each document becomes its set of distinct five-word shingles and 128 MinHash
 values of it.  Every tree of the forest sorts all documents by its own
 sequence of these values.  Documents with similar sets share long prefixes
 and so stand next to each other: the neighbours of a document in a tree are
@@ -11,8 +11,8 @@ are candidates; links count only after the full sets confirm them.
 
 Copies of one text, or texts that are alike but not enough, can fill all places
 next to each other and hide a link.  So the search runs again with neighbours
-of a document's own group left out, no limit to a document's partners and eight
-times the reach in every tree, until it finds no link between two groups.
+of a document's own group left out, a choice of partners from every other group
+and eight times the reach in every tree, until it finds no link between groups.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from orderlake.llm.tables import components, small, stored
 from orderlake.llm.words import hash_words, mix, slices
 
 SHINGLE = 5
-VALUES = 64
+VALUES = 128
 DEPTH = 5
 _STEPS = (np.arange(1, SHINGLE + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) | np.uint64(1)
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -80,10 +80,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _neighbours(window: int, partners: int, least: float):
+def _neighbours(window: int, partners: int, least: float, of_each: bool):
     """Pairs of a sorted partition of (tree, prefix, brief, doc, part): near in order, alike in signature.
 
     Each document looks back at the `window` documents before it that are not of its own part.
+    It keeps the `partners` most alike, of each other part if `of_each` is set, else of all.
     """
 
     def pairs(tree, lead, brief, doc, part):
@@ -105,10 +106,11 @@ def _neighbours(window: int, partners: int, least: float):
             return None
         one, two, alike = map(np.concatenate, zip(*found))
         one, other, score = np.concatenate([one, two]), np.concatenate([two, one]), np.concatenate([alike, alike])
-        order = np.lexsort((-score, one))
-        one, other = one[order], other[order]
-        starts = np.searchsorted(one, one)
-        best = np.arange(len(one)) - starts < partners
+        whose = part[other] if of_each else np.zeros(len(other), np.int64)
+        order = np.lexsort((-score, whose, one))
+        one, other, whose = one[order], other[order], whose[order]
+        new = np.flatnonzero(np.concatenate([[True], (one[1:] != one[:-1]) | (whose[1:] != whose[:-1])]))
+        best = np.arange(len(one)) - np.repeat(new, np.diff(np.append(new, len(one)))) < partners
         a, b = doc[one[best]], doc[other[best]]
         return np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
 
@@ -149,7 +151,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc": batch.column(0).slice(a, b - a), "shingles": lists})
 
 
-def candidates(classes: DataFrame, trees: int, window: int, partners: int, least: float) -> DataFrame:
+def candidates(classes: DataFrame, trees: int, window: int, partners: int, least: float, of_each: bool = False) -> DataFrame:
     """Pairs (a, b) of documents of different parts that stand close together in some tree."""
     brief = F.concat(*(F.substring("minhash", 4 * k + 4, 1) for k in range(VALUES)))
     sorted_trees = (
@@ -160,7 +162,7 @@ def candidates(classes: DataFrame, trees: int, window: int, partners: int, least
         .repartitionByRange("tree", "prefix")
         .sortWithinPartitions("tree", "prefix")
     )
-    return sorted_trees.mapInArrow(_neighbours(window, partners, least), "a long, b long").distinct()
+    return sorted_trees.mapInArrow(_neighbours(window, partners, least, of_each), "a long, b long").distinct()
 
 
 def _confirmed(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -185,7 +187,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A null or empty text, or one without words, has an empty set and links
     with nothing.  Equal sets are one class from the start, so a text that
     is repeated any number of times costs one comparison.  Other columns of
-    the input are not read.  `trees` * 5 must not exceed 64.
+    the input are not read.  `trees` * 5 must not exceed 128.
     """
     if not 0 < trees * DEPTH <= VALUES:
         raise ValueError(f"trees must be from 1 to {VALUES // DEPTH}")
@@ -197,13 +199,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .agg(F.min("doc").alias("doc"), F.min("minhash").alias("minhash")), "classes")
     parts, groups, compared = classes.withColumn("part", F.col("doc")), None, None
     while True:
-        # Signatures vary around the true overlap by 0.06; 0.2 below it loses next to none.
-        pairs = candidates(parts, trees, window, partners, percent / 100 - 0.2)
+        # Signatures vary around the true overlap by 0.04; 0.13 below it loses next to none.
+        pairs = candidates(parts, trees, window, partners, percent / 100 - 0.13, groups is not None)
         pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
         links = stored(_confirmed(rows, pairs, percent), "links")
         if groups is not None and links.isEmpty():
             break
-        window, partners = 8 * window, 16 * window
+        window *= 8
         groups = stored(components(links if groups is None else links.union(groups)), "groups")
         compared = pairs if compared is None else compared.union(pairs)
         parts = (classes.join(groups, classes["doc"] == groups["id"], "left")
