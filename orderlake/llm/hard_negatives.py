@@ -24,8 +24,8 @@ from orderlake.llm.tables import stored
 
 #: Segments of a vector on each level, coarse to fine.
 LEVELS = (4, 16)
-#: Most rows and most searches in one block, and the pairs that are bounded at once.
-ROWS, SEARCHES, PAIRS = 65_536, 8_192, 2_000_000
+#: Most rows and most anchors in one block, and the pairs that are bounded at once.
+ROWS, ANCHORS, PAIRS = 16_384, 8_192, 1_000_000
 
 
 def _matrix(column) -> np.ndarray:
@@ -61,71 +61,79 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _best(k: int, same_label: bool):
-    """For each search of a block, the first k rows of a block by score, then id."""
+    """The first k rows of a block by score, then id, for each anchor of a block and each of its ranges."""
 
     def kth(values: np.ndarray) -> np.ndarray:
-        """The k-th highest value of each search, below which no row can be among its first k."""
-        return np.partition(values, -k, 1)[:, -k] if values.shape[1] >= k else np.full(len(values), -np.inf)
-
-    def search(searches: dict, rows: dict, some: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        low, high = searches["low"][some, None], searches["high"][some, None]
-        alive = (searches["label"][some, None] == rows["label"]) == same_label
-        alive &= searches["id"][some, None] != rows["id"]
-        a, x, at = searches["summary"][some], rows["summary"], 0
+        """The k-th highest value for each anchor."""
+        return np.partition(values, -k, 1)[:, -k, None] if values.shape[1] >= k else np.full((len(values), 1), -np.inf)
+
+    def products(pairs: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Inner products of the pairs marked, all at once if they are many."""
+        if 16 * np.count_nonzero(pairs) > pairs.size:
+            return one @ two.T
+        out = np.zeros(pairs.shape)
+        i, j = np.nonzero(pairs)
+        out[i, j] = np.einsum("pd,pd->p", one[i], two[j])
+        return out
+
+    def search(anchors: dict, rows: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        low, high = anchors["low"], anchors["high"]
+        # A row inside the range that all searches of an anchor share counts for each of them.
+        inner_low, inner_high = low.max(1, keepdims=True), high.min(1, keepdims=True)
+        outer_low, outer_high = low.min(1, keepdims=True), high.max(1, keepdims=True)
+        alive = (anchors["label"][:, None] == rows["label"]) == same_label
+        alive &= anchors["id"][:, None] != rows["id"]
+        at = 0
         for segments in LEVELS:
             s = min(segments, rows["vector"].shape[1])
             mean, off = slice(at, at + s), slice(at + s, at + 2 * s)
             at += 2 * s
-            i, j = np.nonzero(alive)
-            least, most = np.full(alive.shape, -np.inf), np.full(alive.shape, -np.inf)
-            if 4 * len(i) > alive.size:
-                middle, width = a[:, mean] @ x[:, mean].T, a[:, off] @ x[:, off].T
-                least[i, j], most[i, j] = (middle - width)[i, j], (middle + width)[i, j]
-            else:
-                middle = np.einsum("ps,ps->p", a[i, mean], x[j, mean])
-                width = np.einsum("ps,ps->p", a[i, off], x[j, off])
-                least[i, j], most[i, j] = middle - width, middle + width
+            middle = products(alive, anchors["summary"][:, mean], rows["summary"][:, mean])
             # Scores are whole numbers, so half a point covers the rounding of the bounds.
-            least, most = least - 0.5, most + 0.5
-            sure = np.where((least >= low) & (most <= high), least, -np.inf)
-            alive &= (most >= low) & (least <= high) & (most >= kth(sure)[:, None])
-        i, j = np.nonzero(alive)
-        score = np.concatenate([np.einsum("pd,pd->p", searches["vector"][some][i[n:n + PAIRS // 16]],
-                                          rows["vector"][j[n:n + PAIRS // 16]]) for n in range(0, len(i) or 1, PAIRS // 16)])
-        fits = (score >= low[i, 0]) & (score <= high[i, 0])
-        i, j, score = i[fits], j[fits], score[fits]
-        order = np.lexsort((rows["id"][j], -score, i))
-        i, j, score = i[order], j[order], score[order]
-        first = np.arange(len(i)) - np.searchsorted(i, i) < k
-        return i[first] + some.start, j[first], score[first]
-
-    def run(searches: pa.Table, rows: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-        if searches.num_rows and rows.num_rows:
+            width = products(alive, anchors["summary"][:, off], rows["summary"][:, off]) + 0.5
+            least, most = middle - width, middle + width
+            sure = alive & (least >= inner_low) & (most <= inner_high)
+            alive &= (most >= outer_low) & (least <= outer_high) & (most >= kth(np.where(sure, least, -np.inf)))
+        scores = products(alive, anchors["vector"], rows["vector"])
+        sure = alive & (scores >= inner_low) & (scores <= inner_high)
+        i, j = np.nonzero(alive & (scores >= kth(np.where(sure, scores, -np.inf))))
+        order = np.lexsort((rows["id"][j], -scores[i, j], i))
+        i, j = i[order], j[order]
+        found = []
+        for n in range(low.shape[1]):
+            fits = (scores[i, j] >= low[i, n]) & (scores[i, j] <= high[i, n])
+            a, b = i[fits], j[fits]
+            first = np.arange(len(a)) - np.searchsorted(a, a) < k
+            a, b = a[first], b[first]
+            found.append((anchors["search"][a, n], anchors["id"][a], rows["id"][b], scores[a, b].astype(np.int64)))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def run(anchors: pa.Table, rows: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64),) * 4]
+        if anchors.num_rows and rows.num_rows:
             # A row that is repeated whole counts once.
             rows = rows.take(np.unique(rows["id"].to_numpy(), return_index=True)[1])
-            lists = ("vector", "summary")
-            searches, rows = ({c: _matrix(t[c]) if c in lists else t[c].to_numpy() for c in t.column_names}
-                              for t in (searches, rows))
+            anchors, rows = ({c: _matrix(t[c]) if pa.types.is_list(t[c].type) else t[c].to_numpy() for c in t.column_names}
+                             for t in (anchors, rows))
             step = max(1, PAIRS // len(rows["id"]))
-            found = [search(searches, rows, slice(n, n + step)) for n in range(0, len(searches["id"]), step)]
-            one, other, score = map(np.concatenate, zip(*found))
-            return pa.table({"search": searches["search"][one], "id": searches["id"][one], "other": rows["id"][other],
-                             "score": score.astype(np.int64)})
-        empty = pa.array([], pa.int64())
-        return pa.table({"search": empty, "id": empty, "other": empty, "score": empty})
+            found += [search({c: v[n:n + step] for c, v in anchors.items()}, rows) for n in range(0, len(anchors["id"]), step)]
+        return pa.table(list(map(np.concatenate, zip(*found))), names=["search", "id", "other", "score"])
 
     return run
 
 
-def _searched(searches: DataFrame, rows: DataFrame, blocks: int, n_searches: int, k: int, same_label: bool) -> DataFrame:
-    """(search, id, other, score, rank): the first k rows for each search over all blocks."""
-    parts = max(1, -(-n_searches // SEARCHES))
+def _searched(anchors: DataFrame, rows: DataFrame, blocks: int, parts: int, k: int, same_label: bool) -> DataFrame:
+    """(search, id, other, score, rank): the first k rows for each search of each anchor over all blocks.
+
+    The lists search, low and high of an anchor say what it searches for, and in which range of scores.
+    """
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    key = ["length", "rows", "searches"]
-    left = searches.withColumn("searches", F.pmod(F.xxhash64("id", "search"), F.lit(parts)).cast("int")).withColumn("rows", numbers(blocks))
+    block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    key = ["length", "rows", "anchors"]
+    left = anchors.withColumn("anchors", block(parts)).withColumn("rows", numbers(blocks))
     # New column ids: both sides come from one table.
-    right = rows.select(*(F.col(c).alias(c) for c in rows.columns)).withColumn("rows", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn("searches", numbers(parts))
+    right = (rows.select(*(F.col(c).alias(c) for c in rows.columns))
+             .withColumn("rows", block(blocks)).withColumn("anchors", numbers(parts)))
     found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(
         _best(k, same_label), "search long, id long, other long, score long").distinct()
     order = Window.partitionBy("id", "search").orderBy(F.desc("score"), "other")
@@ -161,14 +169,19 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "vec_id"
     blocks = max(1, -(-rows.count() // ROWS))
     anchors = rows.where("anchor").drop("anchor").dropDuplicates(["id"])
     rows = rows.drop("anchor")
-    any_score = anchors.withColumns({"search": F.lit(0).cast("long"), "low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
-    found = stored(_searched(any_score, rows, blocks, anchors.count(), positives, True)
+    parts = max(1, -(-anchors.count() // ANCHORS))
+    any_score = anchors.withColumns({"search": F.array(F.lit(0).cast("long")), "low": F.array(F.lit(float("-inf"))),
+                                     "high": F.array(F.lit(float("inf")))})
+    found = stored(_searched(any_score, rows, blocks, parts, positives, True)
                    .select("id", F.col("other").alias("search"), F.col("score").alias("positive_score")), "positives")
     percent = F.col("positive_score").cast("decimal(19,0)")
-    ranges = (anchors.join(found, "id")
-              .withColumns({"low": F.ceil(percent * least / 100).cast("double"), "high": F.floor(percent * most / 100).cast("double")})
-              .where("low <= high").drop("positive_score"))
-    near = _searched(ranges, rows, blocks, found.count(), negatives, False)
+    ranges = found.select("id", F.struct("search", F.ceil(percent * least / 100).cast("double").alias("low"),
+                                         F.floor(percent * most / 100).cast("double").alias("high")).alias("range"))
+    ranges = ranges.where("range.low <= range.high").groupBy("id").agg(F.collect_list("range").alias("range"))
+    # All lists get the same length; an anchor with fewer positives repeats its first search.
+    padded = F.transform(F.sequence(F.lit(0), F.lit(positives - 1)), lambda i: F.coalesce(F.get("range", i), F.get("range", F.lit(0))))
+    ranges = anchors.join(ranges.select("id", padded.alias("range")), "id").select("*", "range.search", "range.low", "range.high")
+    near = _searched(ranges.drop("range"), rows, blocks, parts, negatives, False)
     return near.join(found, ["id", "search"]).select(
         F.col("id").alias("anchor_id"), F.col("search").alias("positive_id"), "rank", F.col("other").alias("negative_id"),
         "positive_score", F.col("score").alias("negative_score"))

@@ -75,7 +75,7 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch):
     table = spark.createDataFrame(rows + rows[:5], "vec_id long, embedding array<double>, label int").withColumn("score", F.lit(1))
     for most in (65_536, 90):  # one block, and many
         monkeypatch.setattr(hard_negatives, "ROWS", most)
-        monkeypatch.setattr(hard_negatives, "SEARCHES", most)
+        monkeypatch.setattr(hard_negatives, "ANCHORS", most)
         got = [tuple(r) for r in hard_negatives.hard_negatives(table, F.col("vec_id") % 10 == 0).collect()]
         assert len(got) == len(set(got)) and set(got) == mined(rows)
     assert hard_negatives.hard_negatives(table.where("false"), F.lit(True)).isEmpty()
