@@ -63,6 +63,7 @@ class ByteEncoder:
         self.kind = "<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4"
         self.tokens = self.library.model.tokenize
         self.kept: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _split(self, text: str) -> list[str]:
         """The pre-tokens of a text; a word with rare characters stays whole.
@@ -92,8 +93,11 @@ class ByteEncoder:
             if text and self.added and self.marks.search(text):
                 parts[i] = [p for s in self.marks.split(text) for p in ([s] if s in self.added else self._split(s))]
         if len(self.kept) > MOST_KEPT:
-            self.kept = {}
-        self._learn(list(set().union(*parts).difference(self.kept)))
+            self.before, self.kept = self.kept, {}
+        new = set().union(*parts).difference(self.kept)
+        again = new.intersection(self.before)
+        self.kept.update(zip(again, map(self.before.__getitem__, again)))
+        self._learn(list(new - again))
         last = np.array([end], self.kind).tobytes()
         return [b"".join(map(self.kept.__getitem__, p)) + last for p in parts]
 
