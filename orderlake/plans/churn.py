@@ -52,21 +52,6 @@ def churn_from_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def churn_from_pairs_join(pairs: DataFrame) -> DataFrame:
-    """The same churn as `churn_from_pairs`, written as an anti join of each month's
-    customers against the next month's (the relational form of the definition)."""
-    prior = pairs.select("customer_id", F.add_months("month", 1).alias("cohort_month"))
-    present = pairs.select("customer_id", F.col("month").alias("cohort_month"))
-    churned = prior.join(present, ["customer_id", "cohort_month"], "left_anti") \
-        .groupBy("cohort_month").agg(F.count(F.lit(1)).alias("churned_customers"))
-    counts = prior.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("active_customers_prior"))
-    joined = counts.join(churned, "cohort_month", "left")
-    churned_n = F.coalesce("churned_customers", F.lit(0).cast("long"))
-    return joined.select("cohort_month", "active_customers_prior", churned_n.alias("churned_customers"),
-                         F.coalesce(ratio_half_up(churned_n, "active_customers_prior", 4), F.lit(0.0))
-                         .alias("churn_rate"))
-
-
 def churn_monthly(activity: DataFrame) -> DataFrame:
     """Churn as the source models code it, from each customer's last active month."""
     pairs = (activity.select("customer_id", F.col("last_active_month").alias("month"))

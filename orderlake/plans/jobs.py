@@ -17,8 +17,6 @@ log = logging.getLogger(__name__)
 
 STAGING_TABLES = ("stg_orders", "stg_customers", "stg_products")
 
-# The churn mart is stored under its warehouse table name but reported by its job name.
-MART_LABELS = {"mart_customer_churn_monthly": "churn_monthly"}
 
 
 class DataTestFailed(RuntimeError):
@@ -40,9 +38,8 @@ def build_marts(spark: SparkSession, model: RetailModel, target_root: str) -> Da
     counts = []
     for table, df in staged.marts().items():
         df.write.mode("overwrite").parquet(f"{target_root}/{table}")
-        label = MART_LABELS.get(table, table)
         counts.append(spark.read.parquet(f"{target_root}/{table}").agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(label).alias("mart"), "rows"))
+                      .select(F.lit(table).alias("mart"), "rows"))
     failing = quality.check_non_negative(spark.read.parquet(f"{target_root}/mart_revenue_daily"))
     if not failing.isEmpty():
         raise DataTestFailed("mart_revenue_daily has days with negative gross revenue")

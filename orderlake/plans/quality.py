@@ -94,7 +94,7 @@ def reconcile_revenue(stg_orders: DataFrame, daily: DataFrame,
     """
     source = (stg_orders.where(F.col("order_status").isin(list(statuses)))
               .groupBy(F.col("order_purchase_timestamp").cast("date").alias("order_date"))
-              .agg(F.count(F.lit(1)).alias("source_lines"),
+              .agg(F.count("order_item_id").alias("source_lines"),
                    F.sum("price_cents").cast("long").alias("source_cents")))
     mart = daily.select(F.col("order_date").alias("m_date"),
                         F.col("total_items").alias("mart_items"),
@@ -149,7 +149,7 @@ where order_status is not null and order_status not in ({accepted}) group by 1
 """
 
 RECONCILE_REVENUE_SQL_TEMPLATE = """
-with s as (select cast(order_purchase_timestamp as date) as order_date, count(*) as source_lines,
+with s as (select cast(order_purchase_timestamp as date) as order_date, count(order_item_id) as source_lines,
                   cast(sum(price_cents) as bigint) as source_cents
            from ({stg_orders}) where order_status in ({statuses}) group by 1),
      m as (select order_date, total_items as mart_items,

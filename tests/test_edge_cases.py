@@ -1,6 +1,7 @@
 """Hand-computed cases for staging, marts, churn and data tests."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
@@ -170,17 +171,24 @@ def test_order_totals_take_header_from_lowest_item(spark):
 def test_reconcile_finds_nothing_on_a_consistent_mart(spark):
     m = model(spark, [order(), order(order_id="o2", purchased=T0 + dt.timedelta(days=3))])
     assert quality.reconcile_revenue(m.stg_orders, m.mart_revenue_daily).count() == 0
+    unnumbered = model(spark, [order(), order(item=None)])
+    assert quality.reconcile_revenue(unnumbered.stg_orders, unnumbered.mart_revenue_daily).count() == 0
     broken = m.mart_revenue_daily.withColumn("total_items", F.col("total_items") + 1)
     assert quality.reconcile_revenue(m.stg_orders, broken).count() == 2
 
 
-def test_window_and_join_forms_of_churn_agree(spark, sf001):
+def test_churn_equals_sets_of_customers(spark, sf001):
     from orderlake import entrypoints
     lines = entrypoints.model(spark, sf001).lines
     pairs = churn.activity_months(lines)
     window_form = sorted(tuple(r) for r in churn.churn_from_pairs(pairs).collect())
-    join_form = sorted(tuple(r) for r in churn.churn_from_pairs_join(pairs).select(*churn.CHURN_COLUMNS).collect())
-    assert window_form == join_form
+    months = {}
+    for r in pairs.collect():
+        months.setdefault(r.month, set()).add(r.customer_id)
+    following = lambda month: (month + dt.timedelta(days=32)).replace(day=1)
+    lost = {following(month): (len(known), len(known - months.get(following(month), set()))) for month, known in months.items()}
+    by_hand = sorted((month, n, gone, math.floor(10**4 * gone / n + 0.5) / 10**4) for month, (n, gone) in lost.items())
+    assert window_form == by_hand
 
 
 def test_orphan_policies(spark):

@@ -93,7 +93,7 @@ def test_build_marts_counts_and_rebuild(spark, sf001):
     first = {r.mart: r.rows for r in jobs.build_marts(spark, m, root).collect()}
     assert first["mart_order_lines"] == m.stg_orders.count()
     assert first["mart_revenue_daily"] == m.mart_revenue_daily.count()
-    assert first["churn_monthly"] == m.churn_monthly.count()
+    assert first["mart_customer_churn_monthly"] == m.churn_monthly.count()
     again = {r.mart: r.rows for r in jobs.build_marts(spark, m, root).collect()}
     assert again == first
 
