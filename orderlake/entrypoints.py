@@ -15,12 +15,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions import month_start
-from orderlake.operators import checks, lookup, orphans
+from orderlake.functions import month_start, ntz_literal
+from orderlake.operators import checks, difference, lookup, orphans
 from orderlake.plans import (
     baskets,
     carts,
     churn,
+    customers,
+    demand,
     extract,
     history,
     incremental,
@@ -35,7 +37,7 @@ from orderlake.plans import (
 )
 from orderlake.plans.model import DEFAULT_AS_OF, RetailModel
 from orderlake.session import checkpointed, scratch_dir
-from orderlake.sources import api, landing
+from orderlake.sources import api, gaps, landing
 from orderlake.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -246,7 +248,8 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_suite(model(spark, folder).materialized())
+    """Run all data tests and store their failing rows; negative daily revenue stops the run."""
+    return quality.run_quality_suite(model(spark, folder).materialized(), scratch_dir(spark, "failing_rows"))
 
 
 def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,7 +325,16 @@ def extract_entities(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_dir(spark, "extract")
     result = extract.extract_entities(Tables(spark, folder).api_pages, f"{root}/landing", f"{root}/quarantine",
                                       run_date=BATCH_TIME.date(), ingested_at=BATCH_TIME)
-    return result.summary
+    summary = checkpointed(result.summary)
+    extract.summary_with_total(summary).write.parquet(f"{root}/run_summary")
+    return summary
+
+
+def extract_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of records that no recorded page delivered; stores the page requests that would fill them."""
+    missing = checkpointed(gaps.extract_gaps(Tables(spark, folder).api_pages))
+    gaps.page_requests(missing).write.parquet(scratch_dir(spark, "page_requests"))
+    return missing
 
 
 def scan_json(spark: SparkSession, folder: str, entity: str = "orders") -> DataFrame:
@@ -448,3 +460,29 @@ def cart_demand(spark: SparkSession, folder: str) -> DataFrame:
 def extract_to_marts(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return jobs.extract_to_marts(spark, t.api_pages, t.landing_records, scratch_dir(spark, "extract-to-marts"), RUN_TIME)
+
+
+def customer_persons(spark: SparkSession, folder: str) -> DataFrame:
+    m = model(spark, folder)
+    return customers.customer_persons(m.raw_customers, m.stg_orders)
+
+
+def city_names(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.city_names(model(spark, folder).stg_customers)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected lines of every product in each of the next eight weeks; logs the error on held-out weeks."""
+    m = model(spark, folder)
+    result = demand.demand_forecast(m.stg_orders, m.stg_products, m.as_of)
+    log.warning("mean squared error on held-out weeks: %s; of repeating the last week: %s",
+                result.holdout_error, result.repeated_error)
+    return result.forecast
+
+
+def mart_diff(spark: SparkSession, folder: str, loaded_before: dt.datetime = dt.datetime(2024, 12, 1)) -> DataFrame:
+    """How the customer mart changed since it was built from the rows loaded before a given time."""
+    t = Tables(spark, folder)
+    raw = (t.raw_orders, t.raw_customers, t.raw_products)
+    earlier = [df.where(F.col("_ingested_at") < ntz_literal(loaded_before)) for df in raw]
+    return difference.table_difference(RetailModel(*earlier).mart_customers, RetailModel(*raw).mart_customers, ["customer_id"])

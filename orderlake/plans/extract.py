@@ -84,7 +84,7 @@ def extract_entities(api_pages: DataFrame, landing_root: str, quarantine_root: s
 
 
 def summary_with_total(summary: DataFrame) -> DataFrame:
-    """The extract summary plus a TOTAL row, as printed at the end of a run."""
+    """The extract summary plus a TOTAL row, as a run stores it."""
     total = summary.agg(*[F.sum(c).alias(c) for c in SUMMARY_COLUMNS[1:]]).select(
         F.lit("TOTAL").alias("entity"), *SUMMARY_COLUMNS[1:])
     return summary.unionByName(total)

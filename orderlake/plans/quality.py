@@ -65,19 +65,30 @@ def quality_tests(model) -> dict[str, DataFrame]:
     }
 
 
-def quality_suite(model) -> DataFrame:
+def summarise_tests(tests: dict[str, DataFrame]) -> DataFrame:
     """One row per test with its number of failing rows and a pass flag."""
     counts = [df.agg(F.count(F.lit(1)).alias("failing_rows")).select(F.lit(name).alias("test_name"),
                                                                       "failing_rows")
-              for name, df in quality_tests(model).items()]
+              for name, df in tests.items()]
     return reduce(DataFrame.unionAll, counts).withColumn("passed", F.col("failing_rows") == 0)
 
 
+def quality_suite(model) -> DataFrame:
+    """The summary of all tests, without storing their failing rows."""
+    return summarise_tests(quality_tests(model))
+
+
 def run_quality_suite(model, store_root: str, blocking: Sequence[str] = ("revenue_non_negative",)) -> DataFrame:
-    """Store each test's failing rows under store_root/<test> and fail on blocking tests."""
+    """Store each test's failing rows under store_root/<test>, then summarise what was stored.
+
+    Each test runs once.  Raises an error, after all rows are stored, if a
+    blocking test fails.
+    """
+    kept = {}
     for name, df in quality_tests(model).items():
         df.write.mode("overwrite").parquet(f"{store_root}/{name}")
-    summary = quality_suite(model)
+        kept[name] = df.sparkSession.read.schema(df.schema).parquet(f"{store_root}/{name}")
+    summary = summarise_tests(kept)
     failed = [r["test_name"] for r in summary.where(~F.col("passed") & F.col("test_name").isin(list(blocking)))
               .select("test_name").collect()]
     if failed:

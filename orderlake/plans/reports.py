@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.topk import top_n
 from orderlake.plans import metrics
+from orderlake.session import checkpointed
 
 REPORT_COLUMNS = ("section", "position", "label", "value")
 
@@ -126,9 +127,12 @@ def analytics_report(model) -> DataFrame:
     mart_counts = table_row_counts(dict(sorted(model.marts().items())))
     mart_section = _section(mart_counts, "mart_rows", F.col("table_name"), F.col("rows"),
                             position=F.row_number().over(Window.orderBy("table_name")))
-    first = revenue_first_days(model.mart_revenue_daily, 5).where(F.col("position") > 0)
-    first_section = _section(first, "first_days", F.date_format("order_date", "yyyy-MM-dd"),
-                             F.col("gross_revenue_dollars"))
+    first = checkpointed(revenue_first_days(model.mart_revenue_daily, 5))
+    is_total = F.col("position") == 0
+    first_section = _section(first, "first_days",
+                             F.when(is_total, "total").otherwise(F.date_format("order_date", "yyyy-MM-dd")),
+                             F.col("gross_revenue_dollars"),
+                             position=F.when(is_total, F.lit(first.count())).otherwise(F.col("position")))
     customers_section = _section(top_customers(model.mart_customers, 5), "top_customers",
                                  F.col("customer_id"), F.col("lifetime_total_dollars"))
     categories = top_categories(metrics.category_performance(model.mart_order_lines), 3)

@@ -80,8 +80,10 @@ def test_report_sections_and_batch_audit_total(m):
     for r in rep:
         sections.setdefault(r.section, []).append(r.position)
     assert {k: sorted(v) for k, v in sections.items()} == {
-        "entity_counts": [1, 2, 3, 4], "mart_rows": [1, 2, 3, 4, 5], "first_days": [1, 2, 3, 4, 5],
+        "entity_counts": [1, 2, 3, 4], "mart_rows": [1, 2, 3, 4, 5], "first_days": [1, 2, 3, 4, 5, 6],
         "top_customers": [1, 2, 3, 4, 5], "top_categories": [1, 2, 3], "recent_churn": [1, 2, 3]}
+    days = {r.position: r for r in rep if r.section == "first_days"}
+    assert days[6].label == "total" and days[6].value == pytest.approx(sum(days[i].value for i in range(1, 6)))
     audit = reports.batch_audit(m.raw_orders, m.raw_customers, m.raw_products)
     total = audit.where(F.col("_source") == "TOTAL").first().records
     assert total == audit.where(F.col("_source") != "TOTAL").agg(F.sum("records")).first()[0]

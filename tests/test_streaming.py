@@ -53,3 +53,14 @@ def test_landing_stream_loads_each_line_once(spark, sf001):
     want = type_landed_lines(lines, "orders").checkpoint().where(F.col("err_reason").isNull()).count()
     assert rows.count() == want
     assert rows.select("file_path", "line_no").distinct().count() == want
+
+
+def test_a_second_stream_adds_to_the_sink_of_the_first(spark):
+    line = '{"order_id": "%s", "order_item_id": 1, "order_status": "shipped"}'  # made up for the test
+    sink = tempfile.mkdtemp(prefix="sink-")
+    for order_id in ("first", "second"):
+        src = tempfile.mkdtemp(prefix="landed-") + "/orders"
+        (spark.createDataFrame([(line % order_id, "2024-01-01")], "line string, ingestion_date string")
+         .write.partitionBy("ingestion_date").text(src))
+        landing_ingest.start_landing_ingest(spark, src, sink, tempfile.mkdtemp(prefix="ckpt-")).awaitTermination()
+    assert sorted(r.order_id for r in landing_ingest.ingested_rows(spark, sink).collect()) == ["first", "second"]
