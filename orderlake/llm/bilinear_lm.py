@@ -1,13 +1,15 @@
 """Score texts with a log-bilinear language model and a unigram baseline.
 
-Counts of all words come from the whole training part of the corpus.  The
-most frequent words are classes of their own and the rest share one.  The
-model predicts a class from the word before it: its logits are the product
-of a context vector and an output vector per class.  It is trained in numpy by
-noise-contrastive estimation on the pair counts of the whole training part,
-which one bounded matrix holds.  One matrix product then gives the normalised
-log-probabilities of every pair, so scoring a token is a look-up.  A word of the shared
-class also pays for its place among the rare words, by smoothed counts.
+The vocabulary is what the training part of the corpus holds, and every word
+has a class.  Frequent words are classes of their own, more of them the more
+distinct words there are.  Words that occur less often join the class whose
+neighbours are most like theirs, and words seen once share a class with unseen ones.
+The model predicts the class of a word from the class before it: its logits
+are the product of a context vector and an output vector per class.  It is
+trained in numpy by noise-contrastive estimation on the pair counts of the
+whole training part.  One matrix product then gives the normalised
+log-probabilities of every pair, and the word's share of its class, by
+counts, completes the probability of a token.
 """
 
 from __future__ import annotations
@@ -25,19 +27,34 @@ from orderlake.llm.words import hash_words, slices
 
 #: Hash that stands for the end of a text, which counts as a token.
 END = np.uint64(1)
-#: Words whose counts every task gets; the counts of all others are joined.
+#: Words whose counts and classes every task gets; the counts of all others are joined.
 HEAD = 1 << 18
-CLASSES = 511
+#: Tokens whose vectors are summed at once.
+CHUNK = 1 << 17
 
 
-class Counts(NamedTuple):
-    words: np.ndarray  # the most frequent words' hashes, sorted
-    counts: np.ndarray
-    classes: np.ndarray  # class of each, CLASSES for the shared one
-    tokens: int
+class Head(NamedTuple):
+    """The most frequent words.  A word's place is its rank by frequency."""
+
+    words: np.ndarray  # hashes, sorted
+    places: np.ndarray  # place of each of these
+    counts: np.ndarray  # by place
+    tokens: int  # of the whole training part
     distinct: int
 
 
+class Vectors(NamedTuple):
+    context: np.ndarray
+    output: np.ndarray
+    bias: np.ndarray
+
+    def log_probabilities(self) -> np.ndarray:
+        """Normalised natural log-probabilities of each class after each class."""
+        logits = self.context @ self.output.T + self.bias
+        peak = logits.max(1, keepdims=True)
+        return logits - peak - np.log(np.exp(logits - peak).sum(1, keepdims=True))
+
+
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts with an END after each, and where each text begins."""
     words, first = hash_words(texts)
@@ -57,7 +74,7 @@ def count_words(training: DataFrame) -> DataFrame:
     return training.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _head(counts: DataFrame) -> Counts:
+def _head(counts: DataFrame) -> Head:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     # Words by the size of their count tell from which size on at most HEAD words remain.
     size = F.floor(16 * F.log2("n"))
@@ -70,49 +87,69 @@ def _head(counts: DataFrame) -> Counts:
     top = counts.where(size >= least if least is not None else F.lit(False)).toPandas()
     top = top.sort_values(["n", "word"], ascending=[False, True])
     words = top["word"].to_numpy(np.int64).view(np.uint64)
-    classes = np.minimum(np.arange(len(words)), CLASSES)
     order = np.argsort(words)
-    return Counts(words[order], top["n"].to_numpy(np.int64)[order], classes[order], total["n"], total["v"])
+    return Head(words[order], order.astype(np.int32), top["n"].to_numpy(np.int64), total["n"], total["v"])
 
 
-def _look_up(tokens: np.ndarray, head: Counts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Whether each token is in the head, its place there, and its class."""
-    if not len(head.words):
-        return np.zeros(len(tokens), bool), np.zeros(len(tokens), np.int64), np.full(len(tokens), CLASSES)
-    at = np.minimum(np.searchsorted(head.words, tokens), len(head.words) - 1)
-    known = head.words[at] == tokens
-    return known, at, np.where(known, head.classes[at], CLASSES)
+def _placed(rows: DataFrame, head: Head, kind: str) -> DataFrame:
+    """(doc, held_out, places, others): each token's place in the head, and the hashes of those not in it.
 
+    Their place is the length of the head.  Later passes read these numbers
+    in place of the texts.
+    """
 
-def _before(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Class before each token; CLASSES + 1 at the start of a text."""
-    before = np.concatenate([[CLASSES + 1], classes[:-1]])
-    before[first[:-1]] = CLASSES + 1
-    return before
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            for a, b in slices(texts):
+                tokens, first = _tokens(texts[a:b])
+                places = np.full(len(tokens), len(head.words), np.int32)
+                if len(head.words):
+                    at = np.minimum(np.searchsorted(head.words, tokens), len(head.words) - 1)
+                    places = np.where(head.words[at] == tokens, head.places[at], places)
+                other = places == len(head.words)
+                others = np.concatenate([[0], np.cumsum(other)])[first].astype(np.int32)
+                yield pa.record_batch({
+                    "doc": batch.column(0).slice(a, b - a), "held_out": batch.column(2).slice(a, b - a),
+                    "places": pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(places)),
+                    "others": pa.ListArray.from_arrays(pa.array(others), pa.array(tokens[other].view(np.int64)))})
+
+    return stored(rows.mapInArrow(run, f"doc {kind}, held_out boolean, places array<int>, others array<long>"), "placed")
 
 
-def pair_counts(training: DataFrame, head: Counts) -> np.ndarray:
-    """Counts of (class before, class) over all training texts, as a matrix of fixed size."""
+def _classes(places: pa.ListArray, classes: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place, class and class before of every token (`start` for the first of a text), and where texts begin."""
+    flat = places.flatten().to_numpy(zero_copy_only=False)
+    first = places.offsets.to_numpy() - places.offsets[0].as_py()
+    own = classes[flat]
+    before = np.empty_like(own)
+    before[1:] = own[:-1]
+    before[first[:-1]] = start
+    return flat, own, before, first
+
+
+def pair_counts(training: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
+    """Counts of (class before, class) over all training texts: size + 1 rows, the last for the start, and size columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CLASSES + 2) * (CLASSES + 1), np.int64)
+        total = np.zeros((size + 1) * size, np.int64)
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for a, b in slices(texts):
-                tokens, first = _tokens(texts[a:b])
-                classes = _look_up(tokens, head)[2]
-                total += np.bincount(_before(classes, first) * (CLASSES + 1) + classes, minlength=len(total))
+            if batch.num_rows:
+                _, own, before, _ = _classes(batch.column(0), classes, size)
+                for i in range(0, len(own), 8 * CHUNK):
+                    cells, n = np.unique(before[i:i + 8 * CHUNK].astype(np.int64) * size + own[i:i + 8 * CHUNK], return_counts=True)
+                    total[cells] += n
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": pa.array(cells), "n": pa.array(total[cells])})
 
-    cells = training.select("text").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    matrix = np.zeros((CLASSES + 2) * (CLASSES + 1))
+    cells = training.select("places").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    matrix = np.zeros((size + 1) * size)
     matrix[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(np.float64)
-    return matrix.reshape(CLASSES + 2, CLASSES + 1)
+    return matrix.reshape(size + 1, size)
 
 
-def train(pairs: np.ndarray, size: int = 24, steps: int = 400, noise: int = 10, seed: int = 5) -> np.ndarray:
-    """Normalised natural log-probabilities of each class after each class.
+def train(pairs: np.ndarray, size: int = 24, steps: int = 400, noise: int = 10, seed: int = 5) -> Vectors:
+    """Vectors of each class as context and as output.
 
     The gradient of noise-contrastive estimation is taken in expectation over
     all observed pairs and over noise words drawn by their frequency.
@@ -134,9 +171,71 @@ def train(pairs: np.ndarray, size: int = 24, steps: int = 400, noise: int = 10,
             squares[i] = 0.99 * squares[i] + 0.01 * grad * grad
             rate = 0.03 * (1 - step / (steps + 1))
             params[i] = params[i] + rate * (means[i] / (1 - 0.9**step)) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-9)
-    logits = params[0] @ params[1].T + params[2]
-    peak = logits.max(1, keepdims=True)
-    return logits - peak - np.log(np.exp(logits - peak).sum(1, keepdims=True))
+    return Vectors(*params)
+
+
+def _learn_classes(training: DataFrame, head: Head) -> tuple[np.ndarray, int]:
+    """Class of each place of the head and of all other words (the last entry), and the number of classes.
+
+    A first model knows the most frequent words alone.  Its log-probability
+    of a word's neighbours, were the word one of those it knows, is linear
+    in the sums of the neighbours' vectors, so these sums suffice to find
+    the likeliest class of every further word.
+    """
+    repeated = int((head.counts > 1).sum())
+    own = min(repeated, int(40 * head.distinct ** 0.25))
+    groups = own // 2  # led by the least frequent of the words with a class of their own
+    classes = np.minimum(np.arange(len(head.counts) + 1), own).astype(np.int32)
+    if repeated == own or not groups:
+        return classes, own + 1
+    pairs = pair_counts(training, classes, own + 1)
+    model = train(pairs, steps=150)
+    wide = model.output.shape[1]
+    context, output = model.context.astype(np.float32), model.output.astype(np.float32)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((repeated - own, 2 * wide), np.float32)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            places, known, before, _ = _classes(batch.column(0), classes, own + 1)
+            tokens = np.flatnonzero((places >= own) & (places < repeated))
+            for i in range(0, len(tokens), CHUNK):
+                at = tokens[i:i + CHUNK]
+                at = at[np.argsort(places[at], kind="stable")]
+                word, first = np.unique(places[at], return_index=True)
+                after = known[np.minimum(at + 1, len(known) - 1)]
+                total[word - own, :wide] += np.add.reduceat(context[before[at]], first)
+                total[word - own, wide:] += np.add.reduceat(output[after], first)
+        found = np.flatnonzero(total.any(1))
+        for i in range(0, len(found), 10_000):
+            part = found[i:i + 10_000]
+            yield pa.record_batch([pa.array((part + own).astype(np.int32)), *(pa.array(c) for c in total[part].T.copy())],
+                                  ["place", *(f"s{k}" for k in range(2 * wide))])
+
+    leaders = np.arange(own - groups, own)
+    logits = model.context[leaders] @ model.output.T + model.bias
+    peak = logits.max(1)
+    # What each occurrence adds for a leader, whatever the neighbours are.
+    each = (model.bias[leaders] - np.log((pairs.sum(0)[leaders] + 0.5) / pairs.sum())
+            - peak - np.log(np.exp(logits - peak[:, None]).sum(1)))
+    weights = np.concatenate([model.output[leaders], model.context[leaders]], 1).T
+    counts = head.counts
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(0).to_numpy()
+            seen = np.stack([c.to_numpy() for c in batch.columns[1:]], 1)
+            likeliest = (seen @ weights + counts[place][:, None] * each).argmax(1) if len(place) else place
+            yield pa.record_batch({"place": batch.column(0), "group": pa.array(likeliest.astype(np.int32))})
+
+    columns = [f"s{k}" for k in range(2 * wide)]
+    summed = training.select("places").mapInArrow(sums, "place int, " + ", ".join(f"{c} float" for c in columns)).groupBy(
+        "place").agg(*[F.sum(c).alias(c) for c in columns])
+    chosen = summed.mapInArrow(choose, "place int, group int").toPandas()
+    classes[own:] = own + groups
+    classes[chosen["place"].to_numpy(np.int64)] = own + chosen["group"].to_numpy(np.int32)
+    return classes, own + groups + 1
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -150,41 +249,39 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     rows = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = rows.where("not held_out")
-    counts = stored(count_words(training), "word_counts")
+    counts = stored(count_words(rows.where("not held_out")), "word_counts")
     head = _head(counts)
-    after = train(pair_counts(training, head)) / np.log(10)
-    logs = np.log10(head.counts + 1.0)
-    own = head.classes < CLASSES
-    rare_tokens, rare_distinct = head.tokens - int(head.counts[own].sum()), head.distinct - int(own.sum())
+    kind = docs.schema[id_col].dataType.simpleString()
+    placed = _placed(rows, head, kind)
+    training = placed.where("not held_out")
+    classes, size = _learn_classes(training, head)
+    after = train(pair_counts(training, classes, size)).log_probabilities() / np.log(10)
+
+    # A word's share of its class; unseen words take part in the last class.
+    in_class = np.bincount(classes[:-1], head.counts, size)
+    in_class[-1] = head.tokens - in_class[:-1].sum() + head.distinct - (classes[:-1] < size - 1).sum() + 1
+    logs = np.append(np.log10(head.counts + 1.0), 0.0)
+    share = np.append(np.log10(head.counts + (classes[:-1] == size - 1)), 0.0) - np.log10(np.maximum(in_class, 1))[classes]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in slices(texts):
-                tokens, first = _tokens(texts[a:b])
-                known, at, classes = _look_up(tokens, head)
-                log_count = np.where(known, logs[at], 0.0) if len(logs) else np.zeros(len(tokens))
-                rare = classes == CLASSES
-                each = np.stack([known, log_count, rare, log_count * rare, after[_before(classes, first), classes]], 1)
-                sums = np.add.reduceat(each, first[:-1], axis=0)
-                tail = np.concatenate([[0], np.cumsum(~known)])[first]
-                yield pa.record_batch({
-                    "doc": batch.column(0).slice(a, b - a), "held_out": batch.column(2).slice(a, b - a),
-                    "n_tokens": pa.array(np.diff(first)), "known": pa.array(sums[:, 0].astype(np.int64)),
-                    **{n: pa.array(np.ascontiguousarray(sums[:, i])) for i, n in enumerate(("logs", "rare", "rare_logs", "model"), 1)},
-                    "tail": pa.ListArray.from_arrays(pa.array(tail.astype(np.int32)), pa.array(tokens[~known].view(np.int64)))})
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    scored = stored(rows.mapInArrow(run, f"doc {kind}, held_out boolean, n_tokens long, known long, logs double, rare double, "
-                                         "rare_logs double, model double, tail array<long>"), "scored")
-    tail = (scored.select("doc", F.explode("tail").alias("word")).join(counts, "word")
-            .groupBy("doc").agg(F.sum(F.log10(F.col("n") + 1)).alias("tail_logs"), F.count("*").alias("tail_known")))
-    more = F.coalesce("tail_logs", F.lit(0.0))
-    return scored.drop("tail").join(tail, "doc", "left").select(
+            if not batch.num_rows:
+                continue
+            places, own, before, first = _classes(batch.column(2), classes, size)
+            total = lambda values: pa.array(np.add.reduceat(values, first[:-1]))
+            yield pa.record_batch({
+                "doc": batch.column(0), "held_out": batch.column(1), "n_tokens": pa.array(np.diff(first).astype(np.int64)),
+                "known": total((places < len(logs) - 1).astype(np.int64)), "logs": total(logs[places]),
+                "model": total(after[before, own] + share[places])})
+
+    scored = placed.select("doc", "held_out", "places").mapInArrow(
+        run, f"doc {kind}, held_out boolean, n_tokens long, known long, logs double, model double")
+    others = (placed.select("doc", F.explode("others").alias("word")).join(counts, "word")
+              .groupBy("doc").agg(F.sum(F.log10(F.col("n") + 1)).alias("other_logs"), F.count("*").alias("other_known")))
+    more = F.coalesce("other_logs", F.lit(0.0))
+    return scored.join(others, "doc", "left").select(
         F.col("doc").alias(id_col), "held_out", "n_tokens",
-        (F.col("known") + F.coalesce("tail_known", F.lit(0))).alias("n_known"),
+        (F.col("known") + F.coalesce("other_known", F.lit(0))).alias("n_known"),
         F.lit(head.tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + more - F.col("n_tokens") * float(np.log10(head.tokens + head.distinct + 1))).alias("base_score"),
-        (F.col("model") + F.col("rare_logs") + more
-         - F.col("rare") * float(np.log10(rare_tokens + rare_distinct + 1))).alias("score"))
+        (F.col("model") + more).alias("score"))

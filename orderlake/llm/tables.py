@@ -1,22 +1,14 @@
-"""Intermediate tables, size-checked broadcasts and connected components."""
+"""Size-checked broadcasts, beside the library's stored tables and connected components."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.session import scratch_dir
+from orderlake.operators.components import components
+from orderlake.session import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """df written once to the shared scratch folder and read back.
-
-    This cuts the lineage: later jobs survive lost executors by rereading the
-    files, and nothing before them runs again.
-    """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["components", "small", "stored"]
 
 
 def small(df: DataFrame, most_rows: int) -> DataFrame:
@@ -25,30 +17,3 @@ def small(df: DataFrame, most_rows: int) -> DataFrame:
     Rows must have a bounded width.  Counting reads df, so pass a stored table.
     """
     return F.broadcast(df) if df.count() <= most_rows else df
-
-
-def components(links: DataFrame) -> DataFrame:
-    """(id, component) for every id in the links (a, b): the smallest id reachable from it.
-
-    Each round points every node at the neighbour that comes first in an
-    order by hash and merges the two, which leaves a fraction of the nodes
-    whatever the shape of the graph, so long chains take few rounds.  Only
-    joins and partial aggregates run; a node with very many links is no
-    group that one task must hold.
-    """
-    both = links.select("a", "b").where("a <> b")
-    edges = stored(both.union(both.select("b", "a")).distinct(), "edges")
-    nodes = stored(edges.select(F.col("a").alias("id"), F.col("a").alias("at")).distinct(), "nodes")
-    turn = 0
-    while not edges.isEmpty():
-        turn += 1
-        rank = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("h"), F.col(c).alias("id"))  # noqa: B023
-        first = edges.groupBy("a").agg(F.min(rank("b")).alias("b"))
-        to = stored(first.select("a", F.least(rank("a"), F.col("b"))["id"].alias("to")), "merged")
-        nodes = stored(nodes.join(to, nodes["at"] == to["a"], "left")
-                       .select("id", F.coalesce("to", "at").alias("at")), "nodes")
-        ends = to.select(F.col("a").alias("b"), F.col("to").alias("to_b"))
-        edges = stored(edges.join(to, "a").join(ends, "b").where("to <> to_b")
-                       .select(F.col("to").alias("a"), F.col("to_b").alias("b")).distinct(), "edges")
-    least = nodes.groupBy("at").agg(F.min("id").alias("component"))
-    return nodes.join(least, "at").select("id", "component")

@@ -155,7 +155,7 @@ def test_language_model_counts_and_beats_word_frequencies(spark):
 
 def test_class_probabilities_sum_to_one():
     pairs = np.random.default_rng(0).integers(0, 9, (6, 5)).astype(float)
-    assert np.allclose(np.exp(bilinear_lm.train(pairs, steps=50)).sum(1), 1)
+    assert np.allclose(np.exp(bilinear_lm.train(pairs, steps=50).log_probabilities()).sum(1), 1)
 
 
 PII = "a.b@c.de_x@y.com +49 (30) 1234-5678 1.2.3.4.5.6.7.8 4111 1111 1111 1111 é𝄞 256.1.1.1 001.2.3.4 x@y @a.b +1+22222222 a@b.c@d.e"
