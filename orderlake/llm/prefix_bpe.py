@@ -30,6 +30,8 @@ from orderlake.llm.words import slices
 
 #: Most pieces of text whose ids a Python worker keeps for later batches.
 MOST_KEPT = 600_000
+#: Longer words share too few prefixes to be worth a trie: each is walked by itself.
+LONG_WORD = 256
 _NEVER = 1 << 60
 
 
@@ -98,13 +100,17 @@ class PrefixEncoder:
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """The ids of each distinct word, as 32-bit integers, by one walk over their trie."""
         root: dict = {}
+        done = {}
         for word in words:
+            if len(word) > LONG_WORD:
+                done[word] = self._encode_long(word)
+                continue
             node = root
             for c in word:
                 node = node[c] if c in node else node.setdefault(c, {})
             node[""] = None
         # lasts[n] is the last token of the encoding of the first n characters of the path.
-        done, lasts, size = {}, [0], self.size
+        lasts = [0]
         walk = [(c, node) for c, node in root.items() if c]
         while walk:
             path, node = walk.pop()
@@ -113,16 +119,10 @@ class PrefixEncoder:
                 children = len(node)
                 if "" in node:
                     children -= 1
-                    k, token = self._last_token(path, lasts, self.last)
-                    ids = [token]
-                    while k:
-                        ids.append(lasts[k])
-                        k -= size[lasts[k]]
-                    ids.reverse()
-                    done[path] = array("i", ids).tobytes()
+                    done[path] = self._ids(path, lasts)
                 if not children:
                     break
-                lasts.append(self._last_token(path, lasts, self.inner)[1])
+                lasts.append(self._last_token(path, len(path), lasts, self.inner)[1])
                 if children > 1:
                     walk += [(path + c, child) for c, child in node.items() if c]
                     break
@@ -132,11 +132,27 @@ class PrefixEncoder:
                         break
         return done
 
-    def _last_token(self, path: str, lasts: list[int], tokens: dict[str, int]) -> tuple[int, int]:
-        """Where the last token of the path begins, and the token; most tokens are short."""
-        n, fits = len(path), self.fits_kept
+    def _encode_long(self, word: str) -> bytes:
+        lasts = [0]
+        for n in range(1, len(word)):
+            lasts.append(self._last_token(word, n, lasts, self.inner)[1])
+        return self._ids(word, lasts)
+
+    def _ids(self, word: str, lasts: list[int]) -> bytes:
+        """The ids of a word, from the last token of each of its prefixes."""
+        k, token = self._last_token(word, len(word), lasts, self.last)
+        ids = [token]
+        while k:
+            ids.append(lasts[k])
+            k -= self.size[lasts[k]]
+        ids.reverse()
+        return array("i", ids).tobytes()
+
+    def _last_token(self, word: str, n: int, lasts: list[int], tokens: dict[str, int]) -> tuple[int, int]:
+        """Where the last token of the first n characters begins, and the token; most tokens are short."""
+        fits = self.fits_kept
         for k in range(n - 1, max(0, n - self.longest) - 1, -1):
-            part = path[k:]
+            part = word[k:n]
             if part in tokens:
                 token = tokens[part]
                 if not k:

@@ -6,6 +6,7 @@ All texts, addresses, numbers and chat turns here are made up for the tests.
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -153,6 +154,20 @@ def test_language_model_counts_and_beats_word_frequencies(spark):
     assert bilinear_lm.score_texts(table(spark, texts).where("false"), F.lit(False)).isEmpty()
 
 
+def test_very_long_words_take_time_by_their_length():
+    text = vocabulary("word_bpe_49k.json")
+    encoder, rng = prefix_bpe.PrefixEncoder(text), random.Random(3)
+    word = "".join(rng.choices("etaoinsrhld", k=1_000_000))
+    encoder.encode([word[:1000]])
+    seconds = []
+    for n in (100_000, 1_000_000):
+        began = time.process_time()
+        ids, _ = encoder.encode([word[:n]])
+        seconds.append(time.process_time() - began)
+        assert ids.tolist() == Tokenizer.from_str(text).encode(word[:n], add_special_tokens=False).ids
+    assert seconds[1] < 30 * max(seconds[0], 0.1)
+
+
 def test_class_probabilities_sum_to_one():
     pairs = np.random.default_rng(0).integers(0, 9, (6, 5)).astype(float)
     assert np.allclose(np.exp(bilinear_lm.train(pairs, steps=50).log_probabilities()).sum(1), 1)
