@@ -84,11 +84,11 @@ def _head(counts: DataFrame) -> Head:
         if taken > HEAD:
             break
         least = row["size"]
-    top = counts.where(size >= least if least is not None else F.lit(False)).toPandas()
-    top = top.sort_values(["n", "word"], ascending=[False, True])
-    words = top["word"].to_numpy(np.int64).view(np.uint64)
+    top = counts.where(size >= least if least is not None else F.lit(False)).toArrow()
+    top = top.sort_by([("n", "descending"), ("word", "ascending")])
+    words = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    return Head(words[order], order.astype(np.int32), top["n"].to_numpy(np.int64), total["n"], total["v"])
+    return Head(words[order], order.astype(np.int32), top["n"].to_numpy(), total["n"], total["v"])
 
 
 def _placed(rows: DataFrame, head: Head, kind: str) -> DataFrame:
@@ -142,9 +142,9 @@ def pair_counts(training: DataFrame, classes: np.ndarray, size: int) -> np.ndarr
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": pa.array(cells), "n": pa.array(total[cells])})
 
-    cells = training.select("places").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = training.select("places").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     matrix = np.zeros((size + 1) * size)
-    matrix[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(np.float64)
+    matrix[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return matrix.reshape(size + 1, size)
 
 
@@ -189,7 +189,7 @@ def _learn_classes(training: DataFrame, head: Head) -> tuple[np.ndarray, int]:
     if repeated == own or not groups:
         return classes, own + 1
     pairs = pair_counts(training, classes, own + 1)
-    model = train(pairs, steps=150)
+    model = train(pairs, size=10, steps=150)
     wide = model.output.shape[1]
     context, output = model.context.astype(np.float32), model.output.astype(np.float32)
 
@@ -232,9 +232,9 @@ def _learn_classes(training: DataFrame, head: Head) -> tuple[np.ndarray, int]:
     columns = [f"s{k}" for k in range(2 * wide)]
     summed = training.select("places").mapInArrow(sums, "place int, " + ", ".join(f"{c} float" for c in columns)).groupBy(
         "place").agg(*[F.sum(c).alias(c) for c in columns])
-    chosen = summed.mapInArrow(choose, "place int, group int").toPandas()
+    chosen = summed.mapInArrow(choose, "place int, group int").toArrow()
     classes[own:] = own + groups
-    classes[chosen["place"].to_numpy(np.int64)] = own + chosen["group"].to_numpy(np.int32)
+    classes[chosen["place"].to_numpy()] = own + chosen["group"].to_numpy()
     return classes, own + groups + 1
 
 
