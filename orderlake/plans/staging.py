@@ -31,10 +31,11 @@ STG_ORDERS_COLUMNS = (
 )
 
 # Tie-break after the ingestion time: the documented columns first, then the
-# rest so that only identical rows can still tie.
+# rest so that only identical rows can still tie.  The customer comes last:
+# erasing one must not change which version counts as revenue.
 ORDER_TIEBREAK = (
     "product_id", "seller_id", "price_cents", "order_status",
-    "customer_id", *ORDER_TIMESTAMPS, "freight_value_cents", "batch_id",
+    *ORDER_TIMESTAMPS, "freight_value_cents", "batch_id", "customer_id",
 )
 
 PRODUCT_MEASURES = (
@@ -117,11 +118,11 @@ from (
   select *, row_number() over (
       partition by order_id, order_item_id
       order by ingested_at desc nulls last, product_id asc nulls last, seller_id asc nulls last,
-               price_cents asc nulls last, order_status asc nulls last, customer_id asc nulls last,
+               price_cents asc nulls last, order_status asc nulls last,
                order_purchase_timestamp asc nulls last, order_approved_at asc nulls last,
                order_delivered_carrier_date asc nulls last, order_delivered_customer_date asc nulls last,
                order_estimated_delivery_date asc nulls last, freight_value_cents asc nulls last,
-               batch_id asc nulls last) as rn
+               batch_id asc nulls last, customer_id asc nulls last) as rn
   from (
     select order_id, customer_id, lower(trim(order_status, ' ')) as order_status,
            order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,

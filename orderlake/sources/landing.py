@@ -120,7 +120,7 @@ def read_landing_lines(spark: SparkSession, root: str, entity: str) -> DataFrame
         F.lit(entity).alias("entity"), day.alias("ingestion_date"), "file_path", "line_no", "line")
 
 
-def _is_one_object(line: Column) -> Column:
+def is_json_object(line: Column) -> Column:
     """Whether a line is exactly one JSON object: inside brackets it is a list with one object."""
     listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     return F.coalesce(F.schema_of_variant(listed).startswith("ARRAY<OBJECT"), F.lit(False)) \
@@ -141,7 +141,7 @@ def load_raw_refresh(spark: SparkSession, landing_root: str, target_root: str,
         path = f"{landing_root.rstrip('/')}/{entity}"
         found = spark.read.option("mode", "PERMISSIVE").json(path).schema
         fields = StructType([f for f in found if f.name not in ("_corrupt_record", "ingestion_date")])
-        records = spark.read.text(path).where(_is_one_object(F.col("value")))
+        records = spark.read.text(path).where(is_json_object(F.col("value")))
         df = records.select(F.from_json("value", fields).alias("r"), "ingestion_date").select("r.*", "ingestion_date")
         target = f"{target_root.rstrip('/')}/raw_{entity}"
         (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
