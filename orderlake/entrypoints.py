@@ -166,7 +166,8 @@ def seller_delivery_sla(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.revenue_by_state_month(model(spark, folder).mart_orders)
+    m = model(spark, folder)
+    return metrics.revenue_by_state_month(m.stg_orders, m.stg_customers)
 
 
 def delivery_performance_monthly(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from orderlake.functions import (
     cents_to_dollars,
     dollars_from_cent_sum,
     mean_dollars,
+    month_start,
     period_start,
     sum_cents,
 )
@@ -102,15 +103,16 @@ def seller_delivery_sla(order_lines: DataFrame) -> DataFrame:
     ).withColumn("trend", F.when(now > before, "up").when(now < before, "down").when(now == before, "flat"))
 
 
-def revenue_by_state_month(mart_orders: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
-    """Monthly revenue by customer state from the star-joined lines."""
-    qualifying = mart_orders.where(F.col("order_status").isin(list(statuses))
-                                   & F.col("order_month").isNotNull())
-    cents = F.round(F.col("price_dollars") * 100).cast("long")
-    return (qualifying.groupBy("customer_state", "order_month")
+def revenue_by_state_month(lines: DataFrame, stg_customers: DataFrame,
+                           statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
+    """Monthly revenue by customer state; lines of unknown customers count under a NULL state."""
+    sold = (lines.where(F.col("order_status").isin(list(statuses)) & F.col("order_purchase_timestamp").isNotNull())
+            .select("customer_id", "order_id", "price_cents", month_start("order_purchase_timestamp").alias("order_month")))
+    return (sold.join(stg_customers.select("customer_id", "customer_state"), "customer_id", "left")
+            .groupBy("customer_state", "order_month")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.countDistinct("order_id").alias("orders"),
-                 dollars_from_cent_sum(cents).alias("gross_revenue_dollars")))
+                 dollars_from_cent_sum("price_cents").alias("gross_revenue_dollars")))
 
 
 def delivery_performance_monthly(order_lines: DataFrame) -> DataFrame:
@@ -306,11 +308,13 @@ def repeat_purchase_rate(lines: DataFrame, window_days: int = 90) -> DataFrame:
     `window_days` of their first purchase, and the share.
 
     A second order is a different order_id purchased after the first
-    purchase time.  Work per customer is two aggregates, no self-join.
+    purchase time; of orders placed at that very time the smallest id is the
+    first.  `window_passed` is false for cohorts whose window runs beyond the
+    newest purchase: their rate can still rise.
     """
     valid = lines.where(F.col("customer_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
-    first = valid.groupBy("customer_id").agg(F.min_by("order_id", "order_purchase_timestamp").alias("first_order"),
-                                             F.min("order_purchase_timestamp").alias("first_at"))
+    first = valid.groupBy("customer_id").agg(F.min(F.struct("order_purchase_timestamp", "order_id")).alias("first")) \
+        .select("customer_id", F.col("first.order_purchase_timestamp").alias("first_at"), F.col("first.order_id").alias("first_order"))
     later = (valid.join(first, "customer_id")
              .where((F.col("order_purchase_timestamp") > F.col("first_at"))
                     & (F.col("order_id") != F.col("first_order"))
@@ -318,9 +322,13 @@ def repeat_purchase_rate(lines: DataFrame, window_days: int = 90) -> DataFrame:
                        <= F.lit(window_days)))
              .select("customer_id").distinct().withColumn("_again", F.lit(True)))
     per_customer = first.join(later, "customer_id", "left")
+    newest = valid.agg(F.max(F.col("order_purchase_timestamp").cast("date")).alias("newest"))
     return (per_customer.groupBy(F.trunc(F.col("first_at").cast("date"), "month").alias("cohort_month"))
             .agg(F.count(F.lit(1)).alias("customers"), F.count("_again").alias("repeat_customers"))
-            .withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers")))
+            .withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))
+            .join(F.broadcast(newest))  # one row
+            .withColumn("window_passed", F.date_add(F.last_day("cohort_month"), window_days) <= F.col("newest"))
+            .drop("newest"))
 
 
 CATEGORY_MONTHLY_REVENUE_SQL_TEMPLATE = """
@@ -337,12 +345,14 @@ from m window w as (partition by product_category_name order by order_month)
 
 REPEAT_PURCHASE_RATE_SQL_TEMPLATE = """
 with v as (select * from ({lines}) where customer_id is not null and order_purchase_timestamp is not null),
-     f as (select customer_id, arg_min(order_id, order_purchase_timestamp) as first_order,
+     f as (select customer_id, arg_min(order_id, (order_purchase_timestamp, order_id)) as first_order,
                   min(order_purchase_timestamp) as first_at from v group by 1),
      a as (select distinct v.customer_id from v join f using (customer_id)
            where v.order_purchase_timestamp > f.first_at and v.order_id <> f.first_order
              and datediff('day', cast(f.first_at as date), cast(v.order_purchase_timestamp as date)) <= {window_days})
 select cast(date_trunc('month', f.first_at) as date) as cohort_month, count(*) as customers,
-       count(a.customer_id) as repeat_customers, count(a.customer_id) / count(*) as repeat_rate
+       count(a.customer_id) as repeat_customers, count(a.customer_id) / count(*) as repeat_rate,
+       last_day(cast(date_trunc('month', f.first_at) as date)) + {window_days}
+         <= (select cast(max(order_purchase_timestamp) as date) from v) as window_passed
 from f left join a using (customer_id) group by 1
 """

@@ -57,12 +57,6 @@ def mart_orders() -> str:
         stg_orders=stg_orders(), stg_customers=stg_customers(), stg_products=stg_products())
 
 
-def mart_customers() -> str:
-    return marts.MART_CUSTOMERS_SQL_TEMPLATE.format(
-        stg_customers=stg_customers(), customer_orders=customer_orders(),
-        customer_activity=customer_activity())
-
-
 def mart_products() -> str:
     return ("select product_id, product_category_name, product_name_length, product_description_length, "
             "product_photos_qty, product_weight_g, product_length_cm, product_height_cm, product_width_cm "
@@ -144,7 +138,7 @@ def revenue_latest_days() -> str:
 
 
 def top_customers() -> str:
-    return reports.TOP_CUSTOMERS_SQL_TEMPLATE.format(mart_customers=mart_customers(), n=5)
+    return reports.TOP_CUSTOMERS_SQL_TEMPLATE.format(stg_customers=stg_customers(), customer_orders=customer_orders(), n=5)
 
 
 def top_categories() -> str:
@@ -157,7 +151,7 @@ def churn_recent() -> str:
 
 def table_row_counts() -> str:
     return reports.TABLE_ROW_COUNTS_SQL_TEMPLATE.format(
-        mart_order_lines=mart_order_lines(), mart_orders=mart_orders(), mart_customers=mart_customers(),
+        mart_order_lines=mart_order_lines(), mart_orders=mart_orders(), mart_customers=stg_customers(),
         mart_revenue_daily=mart_revenue_daily(), churn_monthly=churn_monthly())
 
 
@@ -259,7 +253,6 @@ STATEMENTS = {
     "customer_activity": customer_activity,
     "mart_order_lines": mart_order_lines,
     "mart_orders": mart_orders,
-    "mart_customers": mart_customers,
     "mart_products": mart_products,
     "mart_revenue_daily": mart_revenue_daily,
     "order_totals": order_totals,

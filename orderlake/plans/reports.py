@@ -178,8 +178,8 @@ from ({mart_revenue_daily}) where order_date is not null order by order_date des
 TOP_CUSTOMERS_SQL_TEMPLATE = """
 select cast(row_number() over (order by lifetime_total_dollars desc nulls last, customer_id asc nulls last)
             as integer) as position,
-       customer_id, total_orders, lifetime_total_dollars, avg_order_value_dollars, last_active_at
-from ({mart_customers}) order by lifetime_total_dollars desc nulls last, customer_id asc nulls last limit {n}
+       customer_id, total_orders, lifetime_total_dollars, avg_order_value_dollars, last_order_at as last_active_at
+from ({customer_orders}) where customer_id in (select customer_id from ({stg_customers})) order by lifetime_total_dollars desc nulls last, customer_id asc nulls last limit {n}
 """
 
 TOP_CATEGORIES_SQL_TEMPLATE = """

@@ -9,10 +9,10 @@ of partitions bounds the concurrency against the API.
 Options: base_url, entity, limit (100), paging ("skip" sends ?skip=&limit=,
 "page" sends ?page=&limit=), records_key (default: the entity, falling back
 to "data"), api_key, timeout (30 s), max_attempts (5), backoff_seconds (2),
-pages_per_partition (10), on_error ("fail" or "skip": a page that still
+pages_per_partition (10), and on_error ("fail" or "skip": a page that still
 fails after its retries either fails the read or is reported in
-fetch_error), and transport ("http", or "recorded:<folder>" to replay
-recorded responses offline).
+fetch_error).  base_url may be a file: URL that all executors can read, with
+saved pages named like their requests, for instance orders?skip=0&limit=100.
 
 Retry rules: 429 and 5xx responses, timeouts, connection errors and
 unparseable bodies are retried, waiting backoff * 2^(attempt-1) seconds (an
@@ -22,13 +22,10 @@ at once.
 
 from __future__ import annotations
 
-import glob
 import json
 import math
-import os
 import time
 import urllib.error
-import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 
@@ -54,66 +51,24 @@ class Response:
 
 
 class HttpTransport:
-    """Plain HTTP(S) GET with an API-key header."""
+    """Plain GET with an API-key header."""
 
-    def __init__(self, api_key: str | None, timeout: float):
-        self.api_key = api_key
-        self.timeout = timeout
+    def __init__(self, options: dict):
+        self.api_key = options.get("api_key")
+        self.timeout = float(options.get("timeout", 30))
 
     def get(self, url: str, attempt: int) -> Response:
         request = urllib.request.Request(url, headers={"X-API-Key": self.api_key} if self.api_key else {})
         try:
             with urllib.request.urlopen(request, timeout=self.timeout) as resp:
-                return Response(resp.status, dict(resp.headers), resp.read().decode("utf-8"))
+                status = 200 if resp.status is None else resp.status  # files have no status
+                return Response(status, dict(resp.headers), resp.read().decode("utf-8"))
         except urllib.error.HTTPError as err:
             return Response(err.code, dict(err.headers or {}), None)
         except (urllib.error.URLError, TimeoutError, OSError):
             return Response(None, {}, None)
 
 
-class RecordedTransport:
-    """Replays recorded responses: <folder>/entity=<e>/page_skip=<s>/*.json, one JSON
-    object per attempt with fields attempt, http_status, body.  Attempt k of a page
-    returns the k-th recording (the last one once they run out); a page that was
-    never recorded answers 404."""
-
-    def __init__(self, folder: str):
-        parsed = urllib.parse.urlparse(folder)
-        self.folder = parsed.path if parsed.scheme == "file" else folder
-        self._cache: dict[tuple[str, int], list[dict]] = {}
-
-    def _recordings(self, entity: str, skip: int) -> list[dict]:
-        key = (entity, skip)
-        if key not in self._cache:
-            rows = []
-            for path in glob.glob(os.path.join(self.folder, f"entity={entity}", f"page_skip={skip}", "*.json")):
-                with open(path, encoding="utf-8") as fh:
-                    rows += [json.loads(line) for line in fh if line.strip()]
-            self._cache[key] = sorted(rows, key=lambda r: r.get("attempt") or 0)
-        return self._cache[key]
-
-    def get(self, url: str, attempt: int) -> Response:
-        parsed = urllib.parse.urlparse(url)
-        entity = parsed.path.rstrip("/").rsplit("/", 1)[-1]
-        query = urllib.parse.parse_qs(parsed.query)
-        limit = int(query.get("limit", ["100"])[0])
-        skip = int(query["skip"][0]) if "skip" in query else (int(query.get("page", ["1"])[0]) - 1) * limit
-        recordings = self._recordings(entity, skip)
-        if not recordings:
-            return Response(404, {}, None)
-        rec = recordings[min(attempt, len(recordings)) - 1]
-        return Response(rec.get("http_status"), {}, rec.get("body"))
-
-
-def make_transport(options: dict):
-    kind = options.get("transport", "http")
-    if kind.startswith("recorded:"):
-        return RecordedTransport(kind[len("recorded:"):])
-    if kind == "http":
-        return HttpTransport(options.get("api_key"), float(options.get("timeout", 30)))
-    raise ValueError(f"unknown transport {kind!r}")
-
-
 def page_url(options: dict, skip: int) -> str:
     limit = int(options.get("limit", 100))
     base = f"{options['base_url'].rstrip('/')}/{options['entity']}"
@@ -170,7 +125,7 @@ class RestPagesReader(DataSourceReader):
 
     def partitions(self):
         limit, attempts, backoff = self._settings()
-        first = fetch_page(make_transport(self.options), page_url(self.options, 0), attempts, backoff)
+        first = fetch_page(HttpTransport(self.options), page_url(self.options, 0), attempts, backoff)
         total = first.get("total") if isinstance(first, dict) else None
         pages = 1 if total is None else max(1, math.ceil(int(total) / limit))
         per = int(self.options.get("pages_per_partition", 10))
@@ -178,7 +133,7 @@ class RestPagesReader(DataSourceReader):
 
     def read(self, partition: PageRange):
         limit, attempts, backoff = self._settings()
-        transport = make_transport(self.options)
+        transport = HttpTransport(self.options)
         entity = self.options["entity"]
         for p in range(partition.pages):
             skip = partition.first_skip + p * limit

@@ -1,8 +1,6 @@
 """The REST page source: paging, retries and a multi-partition offline read."""
 
 import json
-import os
-import tempfile
 
 import pytest
 
@@ -47,41 +45,33 @@ def test_server_errors_back_off_then_give_up():
     assert waits == [2.0, 4.0, 8.0, 16.0]
 
 
-def record(folder, entity, skip, attempts):
-    path = os.path.join(folder, f"entity={entity}", f"page_skip={skip}")
-    os.makedirs(path, exist_ok=True)
-    with open(os.path.join(path, "part-0.json"), "w") as fh:
-        for i, (status, body) in enumerate(attempts, 1):
-            fh.write(json.dumps({"attempt": i, "http_status": status, "body": body}) + "\n")
-
-
-def test_paged_read_splits_pages_across_partitions(spark):
-    folder = tempfile.mkdtemp(prefix="recorded-")
-    total = 250
-    for skip in (0, 100, 200):
-        recs = [{"id": i} for i in range(skip, min(skip + 100, total))]
-        attempts = [(503, None), (200, json.dumps({"widgets": recs, "total": total}))] if skip == 100 else \
-            [(200, json.dumps({"widgets": recs, "total": total}))]
-        record(folder, "widgets", skip, attempts)
-    df = rest.read_entity(spark, "https://api.example/v1", "widgets", transport=f"recorded:{folder}",
-                          backoff_seconds=0, pages_per_partition=1)
+def saved(folder, **pages):
+    """Save made-up pages by request; returns the URL to read them from."""
+    for request, body in pages.items():
+        (folder / request).write_text(json.dumps(body))
+    return folder.as_uri()
+
+
+def test_paged_read_splits_pages_across_partitions(spark, tmp_path):
+    url = saved(tmp_path, **{f"widgets?skip={skip}&limit=100": {"widgets": [{"id": i} for i in range(skip, min(skip + 100, 250))], "total": 250}
+                             for skip in (0, 100, 200)})
+    df = rest.read_entity(spark, url, "widgets", pages_per_partition=1)
     assert df.rdd.getNumPartitions() == 3
-    ids = sorted(json.loads(r.record)["id"] for r in df.collect())
-    assert ids == list(range(total))
+    assert sorted(json.loads(r.record)["id"] for r in df.collect()) == list(range(250))
+
+
+def test_missing_page_is_reported(spark, tmp_path):
+    url = saved(tmp_path, **{"widgets?skip=0&limit=1": {"widgets": [{"id": 1}], "total": 2}})
+    rows = rest.read_entity(spark, url, "widgets", limit=1, backoff_seconds=0, on_error="skip").collect()
+    assert [(r.page_skip, r.record_index, r.fetch_error is None) for r in rows] == [(0, 0, True), (1, None, False)]
 
 
-def test_no_total_means_one_page(spark):
-    folder = tempfile.mkdtemp(prefix="recorded-")
-    record(folder, "widgets", 0, [(200, json.dumps({"data": [{"id": 1}, {"id": 2}]}))])
-    df = rest.read_entity(spark, "https://api.example/v1", "widgets", transport=f"recorded:{folder}",
-                          backoff_seconds=0)
-    assert df.count() == 2
+def test_no_total_means_one_page(spark, tmp_path):
+    url = saved(tmp_path, **{"widgets?skip=0&limit=100": {"data": [{"id": 1}, {"id": 2}]}})
+    assert rest.read_entity(spark, url, "widgets").count() == 2
 
 
-def test_page_numbered_endpoints(spark):
-    folder = tempfile.mkdtemp(prefix="recorded-")
-    record(folder, "orders", 0, [(200, json.dumps({"data": [{"id": 1}], "total": 2, "page": 1}))])
-    record(folder, "orders", 1, [(200, json.dumps({"data": [{"id": 2}], "total": 2, "page": 2}))])
-    df = rest.read_entity(spark, "https://api.example/v1", "orders", transport=f"recorded:{folder}",
-                          paging="page", limit=1, backoff_seconds=0)
+def test_page_numbered_endpoints(spark, tmp_path):
+    url = saved(tmp_path, **{f"orders?page={n}&limit=1": {"data": [{"id": n}], "total": 2, "page": n} for n in (1, 2)})
+    df = rest.read_entity(spark, url, "orders", paging="page", limit=1)
     assert sorted(json.loads(r.record)["id"] for r in df.collect()) == [1, 2]
