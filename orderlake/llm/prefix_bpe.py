@@ -3,9 +3,9 @@
 The encoding of a text is fixed by its last token and the encoding of what
 stands before it, and two tokens may stand side by side exactly if no merge
 would join them across their border.  So each prefix of a word needs one
-value, the last token of its encoding.  The distinct words of a batch go
-into a trie and a depth-first walk carries these values down: words that
-share a prefix share its encoding.
+value, the last token of its encoding.  The distinct words of a batch are
+walked in sorted order, which visits their trie depth-first and carries these
+values down: words that share a prefix share its encoding.
 
 The vocabulary is a file of the tokenizers library with word-end tokens.
 That library normalises and splits unusual words; merging happens here.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import gc
 import json
 import re
+import unicodedata
 from array import array
 from collections.abc import Iterator
 
@@ -30,9 +31,18 @@ from orderlake.llm.words import slices
 
 #: Most pieces of text whose ids a Python worker keeps for later batches.
 MOST_KEPT = 600_000
-#: Longer words share too few prefixes to be worth a trie: each is walked by itself.
-LONG_WORD = 256
 _NEVER = 1 << 60
+#: Stands for the token before the first one of a word.
+_START = -1
+
+#: Visible characters of Latin scripts that stay within this range when lower-cased, and need no composing.
+_LATIN = re.compile("[!-~\u00a1-\u012f\u0131-\u017f]+")
+_L, _N = ("".join(chr(i) for i in range(0x180) if unicodedata.category(chr(i))[0] == kind) for kind in "LN")
+#: Clitics stand alone, and so does every digit.
+_WORDS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{_L}]+|[{_N}]|[^\s{_L}{_N}]+")
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+#: Vocabularies write the other bytes as the characters from 256 on, in order.
+_VISIBLE = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 
 
 class PrefixEncoder:
@@ -74,6 +84,9 @@ class PrefixEncoder:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens stay apart when their joined text is encoded."""
+        if left == _START:
+            self.fits_kept[left << 32 | right] = self.stands(right)
+            return self.stands(right)
         if left not in self.right_edge:
             self.right_edge[left] = self._edge(left, 1)
         if right not in self.left_edge:
@@ -98,75 +111,49 @@ class PrefixEncoder:
         return known
 
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of each distinct word, as 32-bit integers, by one walk over their trie."""
-        root: dict = {}
+        """The ids of each distinct word, as 32-bit integers.
+
+        Sorted words follow each other as in a depth-first walk over their trie.
+        """
         done = {}
-        for word in words:
-            if len(word) > LONG_WORD:
-                done[word] = self._encode_long(word)
-                continue
-            node = root
-            for c in word:
-                node = node[c] if c in node else node.setdefault(c, {})
-            node[""] = None
-        # lasts[n] is the last token of the encoding of the first n characters of the path.
-        lasts = [0]
-        walk = [(c, node) for c, node in root.items() if c]
-        while walk:
-            path, node = walk.pop()
-            del lasts[len(path):]
-            while True:
-                children = len(node)
-                if "" in node:
-                    children -= 1
-                    done[path] = self._ids(path, lasts)
-                if not children:
+        # lasts[n] is the last token of the encoding of the first n characters.
+        lasts, before, find, inner, size = [_START], "", self._last_token, self.inner, self.size
+        for word in sorted(words):
+            same = 0
+            for a, b in zip(before, word):
+                if a != b:
                     break
-                lasts.append(self._last_token(path, len(path), lasts, self.inner)[1])
-                if children > 1:
-                    walk += [(path + c, child) for c, child in node.items() if c]
-                    break
-                for c, child in node.items():  # an only child is visited at once
-                    if c:
-                        path, node = path + c, child
-                        break
+                same += 1
+            del lasts[same + 1:]
+            for n in range(len(lasts), len(word)):
+                lasts.append(find(word, n, lasts, inner)[1])
+            k, token = find(word, len(word), lasts, self.last)
+            ids = [token]
+            while k:
+                token = lasts[k]
+                ids.append(token)
+                k -= size[token]
+            ids.reverse()
+            done[word] = array("i", ids).tobytes()
+            before = word
         return done
 
-    def _encode_long(self, word: str) -> bytes:
-        lasts = [0]
-        for n in range(1, len(word)):
-            lasts.append(self._last_token(word, n, lasts, self.inner)[1])
-        return self._ids(word, lasts)
-
-    def _ids(self, word: str, lasts: list[int]) -> bytes:
-        """The ids of a word, from the last token of each of its prefixes."""
-        k, token = self._last_token(word, len(word), lasts, self.last)
-        ids = [token]
-        while k:
-            ids.append(lasts[k])
-            k -= self.size[lasts[k]]
-        ids.reverse()
-        return array("i", ids).tobytes()
-
     def _last_token(self, word: str, n: int, lasts: list[int], tokens: dict[str, int]) -> tuple[int, int]:
         """Where the last token of the first n characters begins, and the token; most tokens are short."""
-        fits = self.fits_kept
+        known, find = self.fits_kept.get, tokens.get
         for k in range(n - 1, max(0, n - self.longest) - 1, -1):
-            part = word[k:n]
-            if part in tokens:
-                token = tokens[part]
-                if not k:
-                    if self.stands(token):
-                        return k, token
-                else:
-                    pair = lasts[k] << 32 | token
-                    if fits[pair] if pair in fits else self.fits(lasts[k], token):
-                        return k, token
+            token = find(word[k:n])
+            if token is not None:
+                apart = known(lasts[k] << 32 | token)
+                if self.fits(lasts[k], token) if apart is None else apart:
+                    return k, token
         raise ValueError("the vocabulary lacks a single byte")
 
     def _split(self, piece: str) -> list[str]:
         if piece.isascii() and piece.isprintable():
             return self.ascii_words.findall(piece.lower())
+        if _LATIN.fullmatch(piece):
+            return [w.encode().decode("latin-1").translate(_VISIBLE) for w in _WORDS.findall(piece.lower())]
         return [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(piece))]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +168,7 @@ class PrefixEncoder:
         new = set().union(*parts).difference(self.pieces)
         split = {p: self._split(p) for p in new if p not in self.added}
         collects = gc.isenabled()
-        gc.disable()  # a trie is many small dicts without cycles
+        gc.disable()  # many small lists without cycles
         try:
             words = {w for words in split.values() for w in words}
             # A lower-case ASCII word that stood alone before is known already.

@@ -168,6 +168,14 @@ def test_very_long_words_take_time_by_their_length():
     assert seconds[1] < 30 * max(seconds[0], 0.1)
 
 
+def test_latin_words_need_no_call_of_the_library():
+    text = vocabulary("word_bpe_49k.json")
+    words = "Zürich's ÉCOLE naïve-ŒUVRE x²½ «Ŀł» ŉa Ÿ¿9ª"
+    library, encoder = Tokenizer.from_str(text), prefix_bpe.PrefixEncoder(text)
+    encoder.library = None
+    assert encoder.encode([words])[0].tolist() == library.encode(words, add_special_tokens=False).ids
+
+
 def test_class_probabilities_sum_to_one():
     pairs = np.random.default_rng(0).integers(0, 9, (6, 5)).astype(float)
     assert np.allclose(np.exp(bilinear_lm.train(pairs, steps=50).log_probabilities()).sum(1), 1)
