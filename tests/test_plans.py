@@ -62,3 +62,8 @@ def test_dedupe_over_a_bucketed_raw_table_needs_no_shuffle(spark, sf001):
     assert "Exchange" not in plan(stg)
     assert stg.count() == staging.stg_orders(read_table(spark, sf001, "raw_orders")).count()
     spark.sql("DROP TABLE raw_orders_bucketed")
+
+
+def test_drift_never_sorts_lines(spark, sf001):
+    text = plan(entrypoints.schema_drift(spark, sf001))
+    assert "HashAggregate" in text and "ObjectHashAggregate" not in text
