@@ -1,12 +1,13 @@
 """The physical plans keep the properties the jobs are designed around."""
 
 import datetime as dt
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from orderlake import entrypoints
-from orderlake.plans import incremental
+from orderlake.plans import baskets, incremental
 
 
 def plan(df) -> str:
@@ -67,3 +68,10 @@ def test_dedupe_over_a_bucketed_raw_table_needs_no_shuffle(spark, sf001):
 def test_drift_never_sorts_lines(spark, sf001):
     text = plan(entrypoints.schema_drift(spark, sf001))
     assert "HashAggregate" in text and "ObjectHashAggregate" not in text
+
+
+def test_recommendation_candidates_are_never_shuffled(spark, sf001):
+    m = entrypoints.model(spark, sf001)
+    text = plan(baskets.product_recommendations(m.stg_orders, m.stg_customers, m.stg_products, m.as_of))
+    moved = re.findall(r"Exchange hashpartitioning\(customer_id#\d+, (?:product_id|place)#", text)
+    assert len(moved) == 1  # the distinct purchases
