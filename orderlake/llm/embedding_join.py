@@ -4,9 +4,10 @@ On unit vectors a cosine of at least c is a distance of at most
 r = sqrt(2 - 2c).  Pivots, drawn from the vectors, divide the space into cells
 of their nearest vectors.  By the triangle inequality a vector x of another
 cell can have a partner in the cell of pivot p only if
-d(x, p) <= d(x, own pivot) + 2r; such vectors are copied into that cell, and
-every cell is joined on its own.  Of two cells only the lower-numbered one gets
-copies, so each pair is compared once.
+d(x, p) <= d(x, own pivot) + 2r.  Each cell is cut into blocks of vectors, and
+a block knows the lower-numbered cells that one of its vectors can reach.  Blocks
+are stored once; tasks read the pairs of them that can hold partners, so the disk
+in use follows the number of vectors and not that of the pairs.
 
 The work follows how far the vectors form clusters.  Without any, in many
 dimensions, most cells are within reach of each other and an exact join
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.tables import components, stored
 
-#: Vectors for each pivot, the most pivots, and the most vectors of one side that a task compares.
+#: Vectors for each pivot, the most pivots, and about how many vectors a block holds.
 PER_CELL, MOST_PIVOTS, BLOCK = 8192, 2048, 4096
 
 
@@ -37,43 +38,49 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _cells(pivots: np.ndarray, reach: float):
-    """Send each vector to its own cell and, as a guest, to lower cells within reach."""
+def _cells(pivots: np.ndarray):
+    """Add the cell of each vector, that of its nearest pivot."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            far = np.sqrt(np.maximum(0, 2 - 2 * _unit(_matrix(batch.column(2))) @ pivots.T))
-            own = far.argmin(1)
-            near = far <= far.min(1, keepdims=True) + 2 * reach + 1e-9
-            row, cell = np.nonzero(near & (np.arange(len(pivots)) <= own[:, None]))
-            sent = batch.take(pa.array(row))
-            yield pa.record_batch([pa.array(cell), pa.array(cell != own[row]), *sent.columns],
-                                  ["cell", "guest", *batch.schema.names])
+            if batch.num_rows:
+                own = (_unit(_matrix(batch.column(2))) @ pivots.T).argmax(1)
+                yield pa.record_batch([pa.array(own), *batch.columns], ["cell", *batch.schema.names])
 
     return run
 
 
-def _links(least: float):
-    """Link counts of the vectors of one pair of blocks, and for each its smallest partner."""
+def _block(pivots: np.ndarray, reach: float):
+    """One row for all vectors of a block, with the lower cells that they can reach."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        names = ("vec", "copies", "guest", "block", "left", "right")
-        vec, copies, guest, block, left, right = (table[n].to_numpy() for n in names)
         vectors = _unit(_matrix(table["vector"].combine_chunks()))
-        coarse, n = vectors.astype(np.float32), np.zeros(len(vec), np.int64)
-        ones, others = np.flatnonzero(block == left[0]), np.flatnonzero(block == right[0])
-        same, found = left[0] == right[0], []
-        for start in range(0, len(ones), 512):
-            some = ones[start:start + 512]
-            i, j = np.nonzero(coarse[some] @ coarse[others].T >= least - 1e-5)
-            i, j = some[i], others[j]
-            keep = ~(guest[i] & guest[j]) & ((i < j) if same else True)
-            i, j = i[keep], j[keep]
-            keep = np.einsum("ij,ij->i", vectors[i], vectors[j]) >= least
-            i, j = i[keep], j[keep]
+        cell = table["cell"][0].as_py()
+        far = np.sqrt(np.maximum(0, 2 - 2 * vectors @ pivots.T))
+        near = (far <= far.min(1, keepdims=True) + 2 * reach + 1e-9).any(0)
+        return pa.table({"cell": [cell], "block": [table["block"][0].as_py()],
+                         "near": pa.array([np.flatnonzero(near[:cell])], pa.list_(pa.int64())),
+                         "vecs": [table["vec"].to_numpy().tobytes()], "copies": [table["copies"].to_numpy().tobytes()],
+                         "vectors": [vectors.tobytes()]})
+
+    return run
+
+
+def _links(least: float):
+    """Link counts of the vectors of each pair of blocks, and for each its smallest partner."""
+
+    def linked(same: bool, *sides: bytes) -> pa.RecordBatch:
+        one, two = ((np.frombuffer(v, np.int64), np.frombuffer(c, np.int64), np.frombuffer(x).reshape(len(v) // 8, -1))
+                    for v, c, x in (sides[:3], sides[3:]))
+        vec, copies = np.concatenate([one[0], two[0]]), np.concatenate([one[1], two[1]])
+        coarse, n, found = two[2].astype(np.float32).T, np.zeros(len(vec), np.int64), []
+        for start in range(0, len(one[0]), 512):
+            i, j = np.nonzero(one[2][start:start + 512].astype(np.float32) @ coarse >= least - 1e-5)
+            i += start
+            if same:
+                i, j = i[i < j], j[i < j]
+            keep = np.einsum("ij,ij->i", one[2][i], two[2][j]) >= least
+            i, j = i[keep], j[keep] + (0 if same else len(one[0]))
             n += np.bincount(i, copies[j], len(vec)).astype(np.int64) + np.bincount(j, copies[i], len(vec)).astype(np.int64)
             found.append((i, j))
         # A spanning set of the links is enough to connect what they connect.
@@ -88,7 +95,12 @@ def _links(least: float):
             if (to == before).all():
                 break
         some = np.flatnonzero(n)
-        return pa.table({"vec": vec[some], "n": n[some], "to": vec[to[some]]})
+        return pa.record_batch({"vec": vec[some], "n": n[some], "to": vec[to[some]]})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield linked(*(c[i].as_py() for c in batch.columns))
 
     return run
 
@@ -117,15 +129,18 @@ def embedding_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col:
         n_pivots = min(MOST_PIVOTS, -(-count // PER_CELL))
         chosen = of_size.orderBy(F.xxhash64("vec"), "vec").limit(n_pivots).select("vector").collect()
         pivots = _unit(np.array([r[0] for r in chosen]))
-        placed = stored(of_size.mapInArrow(_cells(pivots, float(np.sqrt(max(0.0, 2 - 2 * least)))),
-                                           "cell long, guest boolean, vec long, copies long, vector array<double>"), "cells")
+        placed = stored(of_size.mapInArrow(_cells(pivots), "cell long, vec long, copies long, vector array<double>"), "cells")
         sizes = F.create_map(*(F.lit(x) for c, n in placed.groupBy("cell").count().collect() for x in (c, -(-n // BLOCK))))
-        # A large cell is cut into blocks, and each pair of blocks is a group of its own.
-        blocks = placed.withColumn("blocks", sizes[F.col("cell")]).withColumn("block", F.pmod(F.xxhash64("vec"), "blocks"))
-        pairs = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1))).select(
-            "cell", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-            "block", "vec", "copies", "guest", "vector")
-        some = pairs.groupBy("cell", "left", "right").applyInArrow(_links(least), schema)
+        blocks = stored(placed.withColumn("block", F.pmod(F.xxhash64("vec"), sizes[F.col("cell")])).groupBy("cell", "block").applyInArrow(
+            _block(pivots, float(np.sqrt(max(0.0, 2 - 2 * least)))),
+            "cell long, block long, near array<long>, vecs binary, copies binary, vectors binary"), "blocks")
+        one, two = blocks.alias("one"), blocks.drop("near").alias("two")
+        same_cell = F.col("one.cell") == F.col("two.cell")
+        pairs = one.join(two.hint("shuffle_replicate_nl"), F.array_contains("one.near", F.col("two.cell"))
+                         | (same_cell & (F.col("one.block") <= F.col("two.block"))))
+        some = pairs.select((same_cell & (F.col("one.block") == F.col("two.block"))).alias("same"),
+                            *(F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("one", "two") for c in ("vecs", "copies", "vectors"))
+                            ).mapInArrow(_links(least), schema)
         linked = some if linked is None else linked.union(some)
     if linked is None:
         linked = vectors.sparkSession.createDataFrame([], schema)

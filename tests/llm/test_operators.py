@@ -9,6 +9,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -267,6 +268,15 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     assert [got[i].n_links for i in range(len(vectors))] == [sum(i in p for p in linked) for i in range(len(vectors))]
 
 
+def test_each_vector_is_placed_once():
+    vectors = np.random.default_rng(1).normal(size=(100, 8))
+    pivots = vectors[:20] / np.linalg.norm(vectors[:20], axis=1, keepdims=True)
+    batch = pa.record_batch({"vec": np.arange(100), "copies": np.ones(100, np.int64), "vector": vectors.tolist()})
+    placed = pa.Table.from_batches(embedding_join._cells(pivots)(iter([batch])))
+    assert placed["vec"].to_pylist() == list(range(100))
+    assert placed["cell"].to_pylist()[:20] == list(range(20))
+
+
 def test_template_texts_lose_no_link(spark):
     rng, base, texts = random.Random(12), prose(5, 400, 10**6), []
     for i in range(400):
