@@ -290,6 +290,23 @@ def test_template_texts_lose_no_link(spark):
     assert len(linked) > 20 and [rows[i].component_id for i in range(400)] == groups(400, linked)
 
 
+def test_alike_texts_do_not_multiply_rows(spark, monkeypatch):
+    rng, base, texts, sizes = random.Random(4), prose(6, 400, 10**6), [], []
+    for i in range(600):
+        copy = list(base)
+        for at in rng.sample(range(400), 8):
+            copy[at] = f"n{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+
+    def counted(df, name, store=near_duplicates.stored):
+        sizes.append((kept := store(df, name)).count())
+        return kept
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    near_duplicates.near_duplicates(table(spark, texts)).collect()
+    assert max(sizes) < 50 * len(texts)
+
+
 def test_url_verdicts_beside_columns_of_any_name(spark):
     rules = spark.createDataFrame([("com", "/", "block")], "host string, path string, verdict string")
     pages = spark.createDataFrame([("http://a.com/", 1, 2, 3, 4)], "url string, best int, key int, bits int, rule int")
