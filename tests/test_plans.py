@@ -75,3 +75,11 @@ def test_recommendation_candidates_are_never_shuffled(spark, sf001):
     text = plan(baskets.product_recommendations(m.stg_orders, m.stg_customers, m.stg_products, m.as_of))
     moved = re.findall(r"Exchange hashpartitioning\(customer_id#\d+, (?:product_id|place)#", text)
     assert len(moved) == 1  # the distinct purchases
+
+
+def test_checkpoints_are_read_by_column(spark):
+    from orderlake.session import checkpointed
+
+    kept = checkpointed(spark.range(5).selectExpr("id", "repeat('x', 100) AS text"))
+    assert kept.inputFiles() and sorted(r.id for r in kept.select("id").collect()) == list(range(5))
+    assert "ReadSchema: struct<id:bigint>" in plan(kept.select("id"))
