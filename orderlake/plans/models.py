@@ -2,8 +2,8 @@
 
 Feature tables are DataFrame aggregations (one row per customer or line);
 training and scoring are distributed Spark ML pipelines.  Training tables
-are persisted (memory, spilling to disk) for the duration of a fit, since
-every pipeline stage and optimizer iteration passes over them again.  Each
+are stored, and persisted (memory, spilling to disk) for the duration of a fit,
+since every pipeline stage and optimizer iteration passes over them again.  Each
 training function returns the fitted model together with a held-out
 metric, so a caller can refuse a model that does not beat chance.
 """
@@ -38,6 +38,20 @@ def holdout_split(df: DataFrame, keys: list[str], share: float = 0.2, seed: int
     return df.where(~held), df.where(held)
 
 
+#: Partitions of a training table for each core.
+PARTS_PER_CORE = 3
+
+
+def persisted_for_fit(table: DataFrame) -> DataFrame:
+    """A stored table, persisted in a few partitions for each core of the cluster.
+
+    A fit runs hundreds of stages over its rows, and every task reports to the
+    driver.  So the number of tasks follows the cluster and not the table.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.coalesce(PARTS_PER_CORE * cores).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 @dataclass
 class TrainedModel:
     model: PipelineModel
@@ -72,7 +86,7 @@ def customer_segments_kmeans(lines: DataFrame, as_of: dt.date, k: int = 4, seed:
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=30),
     ])
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    feats = persisted_for_fit(checkpointed(feats))
     model = pipeline.fit(feats)
     scores = model.transform(feats).select("customer_id", F.col("segment").cast("int").alias("segment"),
                                            "recency_days", "frequency", "monetary")
@@ -129,7 +143,7 @@ def churn_propensity_model(lines: DataFrame, customers: DataFrame, as_of: dt.dat
         StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = persisted_for_fit(checkpointed(labelled))
     train, test = holdout_split(labelled, ["customer_id"], 0.2, seed)
     model = pipeline.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test)) \
@@ -236,10 +250,11 @@ def late_delivery_model(enriched: DataFrame, customers: DataFrame, seed: int = 1
     """
     hashed = lambda c: F.pmod(F.xxhash64(c), F.lit(max_bins // 2)).cast("string")
     feats = delivery_features(enriched, customers)
-    feats = feats.withColumns({f"{c}_hash": hashed(c) for c in ("customer_state", "product_category_name")})
-    delivered = feats.where(F.col("order_delivered_customer_date").isNotNull()
-                            & F.col("order_estimated_delivery_date").isNotNull()) \
-        .withColumn("label", (~F.col("delivered_on_time")).cast("double"))
+    delivered = F.col("order_delivered_customer_date").isNotNull()
+    feats = checkpointed(feats.where(F.col("order_estimated_delivery_date").isNotNull()).select(
+        "order_id", "order_item_id", *LATE_NUMERIC,
+        *(hashed(c).alias(f"{c}_hash") for c in ("customer_state", "product_category_name")),
+        delivered.alias("delivered"), (~F.col("delivered_on_time")).cast("double").alias("label")))
     pipeline = Pipeline(stages=[
         Imputer(inputCols=list(LATE_NUMERIC), outputCols=[f"{c}_i" for c in LATE_NUMERIC]),
         StringIndexer(inputCols=["customer_state_hash", "product_category_name_hash"],
@@ -249,14 +264,13 @@ def late_delivery_model(enriched: DataFrame, customers: DataFrame, seed: int = 1
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, maxBins=max_bins,
                       seed=seed),
     ])
-    delivered = delivered.persist(StorageLevel.MEMORY_AND_DISK)
-    train, test = holdout_split(delivered, ["order_id", "order_item_id"], 0.2, seed)
+    known = persisted_for_fit(feats.where("delivered").drop("delivered"))
+    train, test = holdout_split(known, ["order_id", "order_item_id"], 0.2, seed)
     model = pipeline.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test)) \
         if not test.isEmpty() else None
-    delivered.unpersist()
-    to_score = feats.where(F.col("order_estimated_delivery_date").isNotNull())
-    scores = model.transform(to_score).select(
+    known.unpersist()
+    scores = model.transform(feats).select(
         "order_id", "order_item_id", vector_to_array("probability")[1].alias("late_probability"),
         (F.col("prediction") == 1.0).alias("predicted_late"))
     return TrainedModel(model, auc, scores)

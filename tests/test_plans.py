@@ -83,3 +83,12 @@ def test_checkpoints_are_read_by_column(spark):
     kept = checkpointed(spark.range(5).selectExpr("id", "repeat('x', 100) AS text"))
     assert kept.inputFiles() and sorted(r.id for r in kept.select("id").collect()) == list(range(5))
     assert "ReadSchema: struct<id:bigint>" in plan(kept.select("id"))
+
+
+def test_training_tables_have_few_partitions(spark):
+    from orderlake.plans.models import PARTS_PER_CORE, persisted_for_fit
+
+    table = persisted_for_fit(spark.range(0, 1000, 1, 90))
+    assert table.rdd.getNumPartitions() == PARTS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert table.count() == 1000
+    table.unpersist()
