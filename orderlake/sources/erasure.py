@@ -20,8 +20,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.session import checkpointed
 from orderlake.sources.landing import is_json_object
 
+#: Most ids that are sent to every task; more are joined by a shuffle.
+MOST_SENT = 2_000_000
 REMOVED, EMPTIED = "removed", "emptied"
 _ID_FIELD = r'("customer_id"\s*+:\s*+)'
 _ANY_VALUE = r'(?:"(?:[^"\\]++|\\.)*+"|[^\s,}]++)'
@@ -40,15 +43,24 @@ class Store:
 
 
 def create_store(rows: DataFrame, table: str, file_format: str, root: str, by: list[str]) -> Store:
-    """Write rows to partition folders under `root` and name them as a catalog table."""
+    """Write rows to partition folders under `root` and name them as a catalog table.
+
+    Each task writes a file to every partition it has rows of, so bring the
+    rows of small partitions together first.
+    """
     spark, first = rows.sparkSession, f"{root}/{uuid.uuid4().hex}"
-    rows.repartition(*by).write.format(file_format).partitionBy(*by).save(first)
+    _write(rows, file_format, by, first)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     spark.sql(f"CREATE TABLE {table} ({columns}) USING {file_format} PARTITIONED BY ({', '.join(by)}) LOCATION '{first}'")
     spark.catalog.recoverPartitions(table)
     return Store(table, file_format, root)
 
 
+def _write(rows: DataFrame, file_format: str, by: list[str], folder: str) -> None:
+    codec = "gzip" if file_format == "text" else "zstd"
+    rows.write.format(file_format).option("compression", codec).partitionBy(*by).save(folder)
+
+
 def requested_ids(requests: DataFrame) -> DataFrame:
     """The ids of customers to erase (column erased_id), each once; NULL and blank ones ask for nothing."""
     asked = requests.where((F.col("entity") == "customers") & F.col("requested_key").rlike(r"\S"))
@@ -125,7 +137,11 @@ def erase_from(spark: SparkSession, store: Store, judge: Callable[[DataFrame, Da
 
     `remove` is called with the URL of each folder that no partition uses any
     more.  It belongs to the owner of the files, and may meet a folder twice.
+    Up to MOST_SENT ids go to every task, so that table rows stay where they are read.
     """
+    few = ids.count() <= MOST_SENT
+    if few:
+        ids = F.broadcast(ids)
     by = [c.name for c in spark.catalog.listColumns(store.table) if c.isPartition]
     name = F.concat_ws("/", *(F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in by))
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
@@ -140,8 +156,10 @@ def erase_from(spark: SparkSession, store: Store, judge: Callable[[DataFrame, Da
         new = f"{store.root}/{uuid.uuid4().hex}"
         old = table.where(name.isin([p["name"] for p in touched])).select("*", place.alias("place"))
         cleaned = judge(old, ids).where(~F.col("outcome").eqNullSafe(REMOVED))
-        (cleaned.repartitionByRange(*by, "place").sortWithinPartitions(*by, "place").drop("place", "outcome")
-         .write.format(store.format).partitionBy(*by).save(new))
+        # Landed lines may be joined by their text, which moves them.
+        if not few or judge is judged_lines:
+            cleaned = cleaned.repartitionByRange(*by, "place")
+        _write(cleaned.sortWithinPartitions(*by, "place").drop("place", "outcome"), store.format, by, new)
         expected = sum(p["rows"] - p[REMOVED] for p in touched)
         written = spark.read.format(store.format).schema(table.schema).load(new).count() if expected else 0
         if written != expected:
@@ -166,7 +184,7 @@ def erase_customers(spark: SparkSession, requests: DataFrame, landing: Store, cu
     run brings nobody back.  Running again finishes what a stopped run began,
     and then changes nothing.  Rebuild the marts afterwards.
     """
-    ids = requested_ids(requests)
+    ids = checkpointed(requested_ids(requests))
     stores = (("landing_records", landing, judged_lines), ("raw_customers", customers, judged_customers),
               ("raw_orders", orders, judged_orders))
     return spark.createDataFrame([(name, *erase_from(spark, store, judge, ids, remove)) for name, store, judge in stores],

@@ -116,3 +116,15 @@ def test_revenue_stays_and_nobody_returns(spark, odd):
     assert revenue(after) == revenue(RetailModel(t.raw_orders, t.raw_customers, t.raw_products))
     assert not ids & {r.customer_id for r in after.mart_customers.select("customer_id").collect()}
     assert not ids & {r.customer_id for r in after.mart_orders.select("customer_id").collect()}
+
+
+def test_few_ids_erase_without_moving_rows(spark, monkeypatch):
+    orders = frames(spark, [order(customer_id=c, order_id=f"o-{c}") for c in ("c1", "c2", "c3")])[0].withColumn("month", F.lit("2024-01"))
+    ids = spark.createDataFrame([("c2",)], "erased_id string")
+    moved = []
+    monkeypatch.setattr(type(orders), "repartitionByRange", lambda df, *by: moved.append(by) or df.repartition(*by))
+    for most, moves in ((1, 0), (0, 1)):
+        monkeypatch.setattr(erasure, "MOST_SENT", most)
+        kept = store(orders, "parquet", ["month"])
+        assert erasure.erase_from(spark, kept, erasure.judged_orders, ids, lambda folder: None) == (0, 1, 3)
+        assert len(moved) == moves and spark.table(kept.table).where("customer_id IS NULL").count() == 1
