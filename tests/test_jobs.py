@@ -7,8 +7,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake import session
 from orderlake.operators import checks
-from orderlake.plans import extract, jobs, quality
+from orderlake.plans import extract, jobs, model, quality
 from orderlake.plans.model import RetailModel
 from orderlake.sources import api
 from orderlake.sources.tables import Tables
@@ -132,6 +133,18 @@ def test_quality_suite_matches_the_individual_checks(spark, odd):
     assert got["customer_id_not_null"] == m.stg_orders.where("customer_id is null").count()
 
 
+def test_staged_lines_are_ranked_in_tasks_of_bounded_size(spark, sf001, monkeypatch):
+    used = []
+    setting = "spark.sql.shuffle.partitions"
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    monkeypatch.setattr(model, "checkpointed", lambda df: used.append(int(spark.conf.get(setting))) or df)
+    raw, before = Tables(spark, sf001).raw_orders, spark.conf.get(setting)
+    tables = Tables(spark, sf001)
+    RetailModel(raw, tables.raw_customers, tables.raw_products).materialized()
+    assert used and used[0] >= raw.count() / 1000 > int(before)
+    assert spark.conf.get(setting) == before
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_unnest_and_validation_per_record_match_plain_python(spark, request, which):
     pages = Tables(spark, request.getfixturevalue(which)).api_pages
