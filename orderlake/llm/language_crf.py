@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.tables import freeing
 from orderlake.llm.words import hash_words, slices, split_words
 
 BUCKETS = 1 << 17
@@ -208,4 +209,4 @@ def predict(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str
 
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string"))
     kind = docs.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{id_col}` {kind}, lang_pred string, score double")
+    return rows.mapInArrow(freeing(run), f"`{id_col}` {kind}, lang_pred string, score double")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import components, small, stored
+from orderlake.llm.tables import components, freeing, small, stored
 from orderlake.llm.words import hash_words, mix, slices
 
 SHINGLE = 5
@@ -239,7 +239,7 @@ def candidates(classes: DataFrame, trees: int, window: int, partners: int, least
         .repartitionByRange("tree", "prefix")
         .sortWithinPartitions("tree", "prefix")
     )
-    return sorted_trees.mapInArrow(_neighbours(window, partners, least), "a long, b long, tree int").distinct()
+    return sorted_trees.mapInArrow(freeing(_neighbours(window, partners, least)), "a long, b long, tree int").distinct()
 
 
 def crowded_links(rows: DataFrame, classes: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
@@ -266,19 +266,19 @@ def crowded_links(rows: DataFrame, classes: DataFrame, crowded: DataFrame, perce
     places = stored(spots.join(small(stored(mixed.select("place"), "mixed_places"), 1_000_000), "place", "left_semi")
                     .groupBy("doc", "part").agg(F.collect_set("place").alias("places")), "places")
     texts = rows.join(small(places.select("doc"), 1_000_000), "doc", "left_semi")
-    sketches = texts.mapInArrow(_sketches, "doc long, n_shingles long, sketch binary").dropDuplicates(["doc"])
+    sketches = texts.mapInArrow(freeing(_sketches), "doc long, n_shingles long, sketch binary").dropDuplicates(["doc"])
     together = (
         sketches.join(places, "doc")
         .select(F.explode("places").alias("place"), "doc", "part", "n_shingles", "sketch")
         .repartition("place").sortWithinPartitions("place")
     )
-    return together.mapInArrow(_compared(percent), "a long, b long").distinct()
+    return together.mapInArrow(freeing(_compared(percent)), "a long, b long").distinct()
 
 
 def _confirmed(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap by `percent` of their union or more."""
     wanted = stored(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct(), "wanted")
-    sets = stored(rows.join(small(wanted, 1_000_000), "doc", "left_semi").mapInArrow(_sets, "doc long, shingles array<long>")
+    sets = stored(rows.join(small(wanted, 1_000_000), "doc", "left_semi").mapInArrow(freeing(_sets), "doc long, shingles array<long>")
                   .dropDuplicates(["doc"]), "sets")
     both = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("set_b")), "b"))
@@ -303,7 +303,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         raise ValueError(f"trees must be from 1 to {VALUES // DEPTH}")
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     signed = stored(rows.mapInArrow(
-        _signatures, "doc long, n_shingles long, print_a long, print_b long, minhash binary"), "signatures")
+        freeing(_signatures), "doc long, n_shingles long, print_a long, print_b long, minhash binary"), "signatures")
     key = ["print_a", "print_b", "n_shingles"]
     classes = stored(signed.where("n_shingles > 0").groupBy(*key)
                      .agg(F.min("doc").alias("doc"), F.min("minhash").alias("minhash")), "classes")

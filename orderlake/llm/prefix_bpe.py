@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from orderlake.llm.tables import freeing
 from orderlake.llm.words import slices
 
 #: Most pieces of text whose ids a Python worker keeps for later batches.
@@ -219,7 +220,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
                 yield pa.record_batch([batch.column(0).slice(a, b - a), lists], [id_col, "ids"])
 
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string"))
-    return rows.mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
+    return rows.mapInArrow(freeing(run), f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> DataFrame:
@@ -237,4 +238,4 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> DataFra
             words = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), table.take(ids.flatten()))
             yield pa.record_batch([*batch.columns, pc.binary_join(words, " ")], [*names_in, "decoded"])
 
-    return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("decoded", StringType())]))
+    return encoded.mapInArrow(freeing(run), StructType([*encoded.schema, StructField("decoded", StringType())]))

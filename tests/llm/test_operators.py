@@ -7,6 +7,8 @@ import os
 import random
 import re
 import time
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from orderlake.llm import (
     token_files,
     url_filter,
 )
-from orderlake.llm.tables import components
+from orderlake.llm.tables import components, freeing
 from orderlake.session import scratch_dir
 
 ODD = [None, "", " ", "\n\t ", "a", "One two", "é à ü ß", "x" * 5000, "word " * 3000, "it's  WE'LL\n\n go", "日本 ½ x² ١٢٣",
@@ -375,3 +377,26 @@ def test_contamination_equals_brute_force(spark):
         assert (r.n_words, r.n_hit, r["items"], r.contaminated) == (len(own), len(hit), sorted(found), bool(hit))
     assert decontamination.remove_contaminated(table(spark, texts), listed).count() == len(texts) - 4
     assert decontamination.remove_contaminated(table(spark, texts), listed.where("false")).count() == len(texts)
+
+
+def _held(task) -> float:
+    """MB that this process holds after a task with a large batch."""
+
+    def work(batches):
+        for batch in batches:
+            made = [pa.array(np.random.default_rng(i).random(100_000)).cast(pa.string()) for i in range(60)]
+            yield pa.record_batch({"n": pa.array([len(made)] * batch.num_rows)})
+            del made
+
+    for _ in (freeing(work) if task == "freeing" else work)(iter([pa.record_batch({"id": pa.array([1])})])):
+        pass
+    with open("/proc/self/statm") as f:
+        return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+
+def test_workers_give_memory_back_after_a_task():
+    held = {}
+    for task in ("plain", "freeing"):
+        with ProcessPoolExecutor(1, mp_context=get_context("spawn")) as fresh:
+            held[task] = fresh.submit(_held, task).result()
+    assert held["freeing"] < held["plain"] - 30
